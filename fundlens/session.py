@@ -8,6 +8,8 @@ executor never forces a recomputation of a whole load.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every run should have: adaptive execution (partition coalescing,
@@ -44,33 +46,41 @@ def local_session(
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    ensure_checkpoint_dir(spark)
+    if checkpoint_dir:
+        ensure_checkpoint_dir(spark)
     return spark
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared scratch folder, from ``spark.checkpoint.dir``."""
+    """The cluster's shared scratch folder, from ``spark.checkpoint.dir``.
+
+    A local session (``local[...]`` master) without the setting gets a new
+    folder of its own; a cluster session without it is an error, because a
+    folder on one machine is not visible to the executors.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="fundlens-")
+        spark.sparkContext.setCheckpointDir(folder)
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
     )
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
-    """Make the context checkpoint into ``spark.checkpoint.dir`` when it is set."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured and not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(configured)
+    """Make the context checkpoint into ``spark.checkpoint.dir``."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
     return spark.sparkContext.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into reliable storage and return a frame reading it back."""
-    if not ensure_checkpoint_dir(df.sparkSession):
-        shared_dir(df.sparkSession)
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
