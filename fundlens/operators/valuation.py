@@ -222,3 +222,29 @@ def market_value(
         .withColumn("weight", safe_div("mkt_value_usd", "fund_aum"))
         .select(*VALUATION_COLUMNS)
     )
+
+
+def price_waterfall(
+    t,
+    priority: Iterable[int] = config.WATERFALL_DEFAULT,
+    price_type_id: int = config.PRICE_LAST,
+    start=None,
+    end=None,
+) -> DataFrame:
+    """One price per security and date from the first source in ``priority`` that has one.
+
+    Sources are ranked by their place in the list and the price of the lowest
+    rank wins (``min_by``), an aggregate Spark combines before the shuffle.
+    """
+    order = list(priority)
+    rank = lookup({s: i for i, s in enumerate(order)}, "source_id")
+    px = t.prices.where(
+        F.col("source_id").isin(order)
+        & (F.col("price_type_id") == price_type_id)
+        & F.col("price").isNotNull()
+        & _in_range("date", start, end)
+    )
+    best = px.groupBy("security_id", "date").agg(
+        F.min_by(F.struct("price", "source_id"), rank).alias("b")
+    )
+    return best.select("security_id", "date", "b.price", "b.source_id")
