@@ -98,7 +98,7 @@ def security_lookup(t, values: DataFrame | Iterable[str], by: str = "issuer_id")
     prof = _profiles(t)
     if isinstance(values, DataFrame):
         keys = values.select(F.col(values.columns[0]).alias(by)).distinct()
-        return prof.join(keys, by, "left_semi")
+        return prof.join(keys, by, "left_semi").select(*PROFILE_COLUMNS)
     vals = sorted({v for v in values if v is not None})
     if not vals:
         return prof.limit(0)
