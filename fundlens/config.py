@@ -130,6 +130,10 @@ LOAD_COUNT_TOL_PCT = 10.0
 FX_MOVE_TOL_PCT = 10.0
 GSCORE_HIGH = 0.75
 
+# Fixed recipients of every non-empty daily change report; a placeholder the
+# desk replaces with its own distribution list.
+REPORT_RECIPIENTS = ("risk-desk@example.com",)
+
 # Bond funds whose book values are quoted per 100 nominal in the AUM summary.
 PER_HUNDRED_FUNDS = [18, 19, 20, 21]
 

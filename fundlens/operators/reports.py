@@ -70,13 +70,28 @@ def change_direction(t) -> DataFrame:
     return tr.unionByName(im)
 
 
+def newest_coverage(coverage: DataFrame, analysts: DataFrame) -> DataFrame:
+    """The newest coverage row of each issuer with its analyst's name and mail,
+    whether or not the analyst is still active."""
+    newest = latest_per_key(
+        coverage.select("issuer_id", "row_id", "analyst_id", "date_in"), ["issuer_id"],
+        ["date_in", "row_id"],
+    )
+    names = analysts.select("analyst_id", "analyst_name", "mail", "date_out")
+    return newest.join(names, "analyst_id", "left").select(
+        "issuer_id", "analyst_id", "analyst_name", "mail", "date_in", "date_out"
+    )
+
+
 def new_securities(t, load_log: DataFrame, on_date, coverage: DataFrame,
                    analysts: DataFrame) -> DataFrame:
-    """Profiles of the securities logged on ``on_date``, with the issuer's newest coverage."""
+    """Profiles of the securities logged on ``on_date``, each with the newest
+    coverage row of its issuer (analyst, start date, and end date if the analyst left)."""
     logged = load_log.where(F.col("date") == F.lit(on_date).cast("date")).select("security_id")
     profiles = master.security_lookup(t, logged, by="security_id")
-    cover = master.current_coverage(coverage, analysts)
-    return profiles.join(cover, "issuer_id", "left")
+    return profiles.join(newest_coverage(coverage, analysts), "issuer_id", "left").select(
+        *master.PROFILE_COLUMNS, "analyst_id", "analyst_name", "date_in", "date_out"
+    )
 
 
 def external_migrations(migrations: DataFrame, coverage: DataFrame, analysts: DataFrame) -> DataFrame:
@@ -117,6 +132,19 @@ def report_recipients(reports: dict[str, DataFrame], coverage: DataFrame, analys
     return out.distinct()
 
 
+def daily_recipients(t, coverage: DataFrame, analysts: DataFrame, load_log: DataFrame,
+                     on_date, fixed: Iterable[str]) -> DataFrame:
+    """Recipients of the three daily reports: the target and rating reports go
+    to the fixed list and the covering analysts, new securities to the fixed list."""
+    tgt = target_report(t)
+    mig = internal_migrations(t)
+    new = new_securities(t, load_log, on_date, coverage, analysts)
+    return report_recipients(
+        {"target_report": tgt, "internal_migrations": mig, "new_securities": new},
+        coverage, analysts, fixed, analyst_routed=["target_report", "internal_migrations"],
+    )
+
+
 def change_reports(t, coverage: DataFrame, analysts: DataFrame, load_log: DataFrame,
                    on_date, fixed: Iterable[str]) -> DataFrame:
     """The daily change reports as one long table with routing.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundlens.operators import checks
 from fundlens.plans.context import REVIEW_SQL, review
+from fundlens.plans.loads import check_pending_targets
 from fundlens.plans.valuation import FX_ALL_CTE, VALUATION_CTE
 from fundlens.sources.tables import Tables
 
@@ -35,6 +36,30 @@ check_vendor_prices = _run(checks.check_vendor_prices)
 vendor_price_fault_counts = _run(checks.vendor_price_fault_counts)
 
 
+def check_rating_runs(spark: SparkSession, root: str, end=None,
+                      run_log: DataFrame | None = None) -> DataFrame:
+    """Whether the rating run log (``rating_runs`` table unless passed) has one entry on ``end``."""
+    t = Tables(spark, root)
+    if run_log is None:
+        run_log = t.read("rating_runs")
+    return checks.check_rating_runs(run_log, end or review(spark, root).end)
+
+
+def load_report(spark: SparkSession, root: str, end=None,
+                run_log: DataFrame | None = None) -> DataFrame:
+    """Every daily load check as one table of results.
+
+    The rating-run check is included when a run log is passed or a
+    ``rating_runs`` table is under ``root``.
+    """
+    t = Tables(spark, root)
+    day = end or review(spark, root).end
+    if run_log is None and t.has("rating_runs"):
+        run_log = t.rating_runs
+    pending = check_pending_targets(spark, root, day)
+    return checks.load_report(t, day, pending_targets=pending, run_log=run_log)
+
+
 # ---------------------------------------------------------------- cross-check SQL (DuckDB)
 
 _EXPECTED = "(1, 2, 3, 4, 5, 6, 7, 14, 15, 16, 17, 18, 19, 25, 26, 27)"

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +38,18 @@ SCHEMAS = {
     "gscores": "row_id bigint, issuer_id string, g_score double, date date",
     "estimates": "estimate_id string, issuer_id string, account_id int, current int, "
     "forecast_date date, estimates array<struct<period:string,value:string>>",
+    # Inputs kept outside the master by many desks; a job that needs one reads
+    # it from the same root when it is present.
+    "analysts": "analyst_id int, analyst_name string, date_out date, mail string",
+    "coverage": "row_id bigint, issuer_id string, analyst_id int, date_in date",
+    "esg_forms": "issuer_id string, date date, original_score double, data array<string>",
+    "gscore_upload": "issuer_id string, g_score double, date date",
+    "security_log": "security_id string, date date",
+    "rating_runs": "date date",
+    "rating_migrations": "security_id string, grade_new int, grade_old int, "
+    "rating_new string, rating_old string",
+    "equity_volumes": "security_id string, date date, volume_usd double",
+    "bond_volumes": "security_id string, date date, volume_usd double",
 }
 
 
@@ -55,6 +68,16 @@ class Tables:
     def delta_path(self, name: str) -> str | None:
         return f"{self.delta_root}/{name}" if self.delta_root else None
 
+    def has(self, name: str) -> bool:
+        """Whether the table exists under the root (or has appended rows)."""
+        if name in self._frames:
+            return True
+        try:
+            self.read(name)
+        except AnalysisException:
+            return False
+        return True
+
     def read(self, name: str) -> DataFrame:
         """The table as one DataFrame: base rows plus any appended rows."""
         if name not in self._frames:
@@ -91,6 +114,8 @@ def _has_data_files(path: str) -> bool:
     if "://" in path and not path.startswith("file://"):
         return True
     local = path[len("file://"):] if path.startswith("file://") else path
+    if os.path.isfile(local):
+        return local.endswith(".parquet")
     if not os.path.isdir(local):
         return False
     for _dirpath, _dirs, files in os.walk(local):
