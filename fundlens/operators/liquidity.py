@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fundlens import config
 from fundlens.functions.columns import as_date, asset_class, safe_div, weekday_only
-from fundlens.operators.valuation import market_value
+from fundlens.operators.valuation import valuation_of
 
 VARIANTS = ("adtv", "adtv_ex_own")
 
@@ -78,7 +78,7 @@ def adtv(t, accounts: Sequence[str], end, horizon: str = "3M") -> DataFrame:
 
 def _book(t, accounts: Sequence[str], end, horizon: str) -> DataFrame:
     """Holdings on end summed per security, with both ADTV variants."""
-    val = market_value(t, end, end, accounts)
+    val = valuation_of(t, end, end, accounts)
     per_sec = val.groupBy("security_id").agg(F.sum("mkt_value_usd").alias("value"))
     return per_sec.join(adtv(t, accounts, end, horizon), "security_id", "left")
 

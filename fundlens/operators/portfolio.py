@@ -15,7 +15,7 @@ from fundlens import config
 from fundlens.functions.columns import as_date, asset_class, safe_div
 from fundlens.functions.grouping import latest_per_key
 from fundlens.operators import master
-from fundlens.operators.valuation import fx_usd, market_value
+from fundlens.operators.valuation import fx_usd, valuation_of
 
 SNAPSHOT_COLUMNS = [
     "snapshot", "fund_id", "account", "security_id", "issuer_id", "date",
@@ -34,7 +34,7 @@ def portfolio_snapshots(
     than one label.
     """
     lo = min(as_date_py(start), as_date_py(past))
-    main = market_value(t, lo, end, accounts).where(
+    main = valuation_of(t, lo, end, accounts).where(
         F.col("date").between(as_date(start), as_date(end)) | (F.col("date") == as_date(past))
     )
     labels = F.array(
@@ -43,7 +43,7 @@ def portfolio_snapshots(
         F.when(F.col("date") == as_date(past), F.lit("past")),
     )
     main = main.withColumn("snapshot", F.explode(F.filter(labels, lambda x: x.isNotNull())))
-    peer = market_value(t, end, end, peers).withColumn("snapshot", F.lit("peer"))
+    peer = valuation_of(t, end, end, peers).withColumn("snapshot", F.lit("peer"))
     return main.select(*SNAPSHOT_COLUMNS).unionByName(peer.select(*SNAPSHOT_COLUMNS))
 
 
@@ -109,8 +109,8 @@ def overlap(t, accounts: Sequence[str], peers: Sequence[str], past, end) -> Data
     account keeps its own AUM. Issuers held only by peers appear with null
     portfolio columns; a peer not holding an issuer has weight 0.
     """
-    now = _issuer_book(market_value(t, end, end, accounts).where(F.col("issuer_id").isNotNull()))
-    before = _issuer_book(market_value(t, past, past, accounts).where(F.col("issuer_id").isNotNull()))
+    now = _issuer_book(valuation_of(t, end, end, accounts).where(F.col("issuer_id").isNotNull()))
+    before = _issuer_book(valuation_of(t, past, past, accounts).where(F.col("issuer_id").isNotNull()))
     trades = net_trades(t, accounts, past, end)
     book = (
         now.select("issuer_id", F.col("value").alias("v_end"), F.col("units").alias("u_end"),
@@ -138,7 +138,7 @@ def overlap(t, accounts: Sequence[str], peers: Sequence[str], past, end) -> Data
         (F.coalesce("w_end", F.lit(0.0)) - F.coalesce("w_past", F.lit(0.0))).alias("diff_weight"),
         (F.coalesce("u_end", F.lit(0.0)) - F.coalesce("u_past", F.lit(0.0))).alias("diff_position"),
     )
-    peer_val = market_value(t, end, end, peers).where(F.col("issuer_id").isNotNull())
+    peer_val = valuation_of(t, end, end, peers).where(F.col("issuer_id").isNotNull())
     peer_w = (
         peer_val.groupBy("issuer_id", "account", "fund_aum")
         .agg(F.sum("mkt_value_usd").alias("value"))
@@ -177,7 +177,7 @@ def month_label(d) -> F.Column:
 
 def turnover(t, accounts: Sequence[str], start, end) -> DataFrame:
     """Monthly min(buys, sells) over the month's mean daily AUM."""
-    val = market_value(t, start, end, accounts)
+    val = valuation_of(t, start, end, accounts)
     daily = val.groupBy("date").agg(F.sum("mkt_value_usd").alias("aum")).where(
         F.col("aum").isNotNull()
     )
@@ -211,8 +211,8 @@ def review_triggers(
 ) -> DataFrame:
     """Holdings whose contribution past..end is a large loss or an outlier in their fund."""
     cols = ["fund_id", "security_id", "position", "mkt_value_usd", "weight"]
-    p = market_value(t, past, past, accounts).where(F.col("mkt_value_usd").isNotNull()).select(*cols)
-    e = market_value(t, end, end, accounts).where(F.col("mkt_value_usd").isNotNull()).select(*cols)
+    p = valuation_of(t, past, past, accounts).where(F.col("mkt_value_usd").isNotNull()).select(*cols)
+    e = valuation_of(t, end, end, accounts).where(F.col("mkt_value_usd").isNotNull()).select(*cols)
     both = p.alias("p").join(e.alias("e"), ["fund_id", "security_id"])
     ret = safe_div(
         safe_div(F.col("e.mkt_value_usd"), F.col("e.position")),
@@ -252,7 +252,7 @@ def upside_vs_quality(t, accounts: Sequence[str], on_date) -> DataFrame:
     take the newest target among the issuer's other securities, unadjusted.
     Other holdings without a target drop.
     """
-    val = market_value(t, on_date, on_date, accounts).select(
+    val = valuation_of(t, on_date, on_date, accounts).select(
         "fund_id", "security_id", "issuer_id", "price"
     )
     latest = master.latest_targets(t).select("security_id", "row_id", "target_price", "date")
@@ -322,7 +322,7 @@ def exposure_trend(t, accounts: Sequence[str], start, end, by: str = "issuer_id"
     """Daily USD value and weight of a portfolio grouped by issuer, sector or country."""
     if by not in EXPOSURE_GROUPS:
         raise ValueError(f"by must be one of {EXPOSURE_GROUPS}, not {by!r}")
-    val = market_value(t, start, end, accounts).select("date", "issuer_id", "mkt_value_usd")
+    val = valuation_of(t, start, end, accounts).select("date", "issuer_id", "mkt_value_usd")
     if by != "issuer_id":
         val = val.join(t.issuers.select("issuer_id", by), "issuer_id", "left")
     grouped = val.groupBy("date", F.col(by).cast("string").alias("group_value")).agg(

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens import config
@@ -216,14 +216,67 @@ def market_value(
             "mkt_value_usd", safe_div(F.col("position") * F.col("price"), F.col("fx_rate"))
         )
     )
-    aum = valued.groupBy("fund_id", "date").agg(F.sum("mkt_value_usd").alias("fund_aum"))
+    # A (fund, date) group is one fund's holdings on one day, so the window
+    # stays small however large the table; it also values the rows once,
+    # where an aggregate joined back would compute the whole plan twice.
+    fund_day = Window.partitionBy("fund_id", "date")
     return (
-        valued.join(aum, ["fund_id", "date"], "left")
+        valued.withColumn("fund_aum", F.sum("mkt_value_usd").over(fund_day))
         .withColumn("weight", safe_div("mkt_value_usd", "fund_aum"))
         .select(*VALUATION_COLUMNS)
     )
 
 
+class ValuedTables:
+    """Tables plus one valuation computed up front for several reports.
+
+    ``book`` is :func:`market_value` of ``accounts`` over ``start``..``end``.
+    Operators that value holdings through :func:`valuation_of` slice it
+    instead of valuing again, as long as the dates and accounts they ask for
+    lie inside it. Every other attribute is the underlying table.
+    """
+
+    def __init__(self, t, book: DataFrame, start, end, accounts: Iterable[str]):
+        self._t = t
+        self.book = book
+        self.start, self.end = _py_date(start), _py_date(end)
+        self.accounts = frozenset(accounts)
+
+    def __getattr__(self, name):
+        return getattr(self._t, name)
+
+    def covers(self, start, end, accounts) -> bool:
+        if accounts is None or not set(accounts) <= self.accounts:
+            return False
+        return self.start <= _py_date(start) and _py_date(end) <= self.end
+
+
+def _py_date(value):
+    import datetime as dt
+
+    if isinstance(value, dt.date):
+        return value
+    return dt.date.fromisoformat(str(value))
+
+
+def with_valuation(t, start, end, accounts: Iterable[str], keep=None) -> ValuedTables:
+    """Value ``accounts`` once over ``start``..``end``; ``keep`` (such as a
+    checkpoint) decides how the valuation is stored for reuse."""
+    accounts = sorted(set(accounts))
+    book = market_value(t, start, end, accounts)
+    if keep is not None:
+        book = keep(book)
+    return ValuedTables(t, book, start, end, accounts)
+
+
+def valuation_of(t, start, end, accounts: Iterable[str] | None = None) -> DataFrame:
+    """:func:`market_value`, or the matching slice of a valuation computed earlier."""
+    if isinstance(t, ValuedTables) and t.covers(start, end, accounts):
+        rows = t.book.where(F.col("date").between(as_date(start), as_date(end)))
+        return rows.where(F.col("account").isin(sorted(set(accounts))))
+    return market_value(t, start, end, accounts)
+
+
 def price_waterfall(
     t,
     priority: Iterable[int] = config.WATERFALL_DEFAULT,

@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens import config
 from fundlens.operators import liquidity, portfolio, returns as rets
+from fundlens.operators.valuation import with_valuation
 from fundlens.plans.context import REVIEW_SQL, review
 from fundlens.plans.valuation import FX_ALL_CTE, VALUATION_CTE
+from fundlens.session import materialize
 from fundlens.sources.tables import Tables
 
 
+def _day(value) -> dt.date:
+    return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
+
+
 def _setup(spark: SparkSession, root: str):
     return Tables(spark, root), review(spark, root)
 
@@ -111,9 +119,13 @@ def committee_pack(spark: SparkSession, root: str, accounts=None, peers=None, st
     review triggers. Each section is its own distributed query; the union is
     a report of a few rows per holding.
     """
-    t, r = _setup(spark, root)
+    base, r = _setup(spark, root)
     acc, prs = accounts or r.accounts, peers or r.peers
     s, e, p = start or r.start, end or r.end, past or r.past
+    # Every section values the same funds; value them once over the whole
+    # span, keep the result in reliable storage, and let the sections slice it.
+    lo = min(_day(s), _day(p))
+    t = with_valuation(base, lo, e, [*acc, *prs], keep=materialize)
 
     def long(df: DataFrame, section: str, item, metrics: list[str]) -> DataFrame:
         return df.select(

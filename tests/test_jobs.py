@@ -74,3 +74,28 @@ def test_daily_valuation_rerun_replaces_and_resumes(spark, data_dir):
     assert stored.select(F.max("date")).first()[0] >= dt.date(2022, 6, 16)
     assert stored.count() > n1
     assert stored.select("fund_id", "security_id", "date").distinct().count() == stored.count()
+
+
+def test_sections_from_one_valuation_equal_separate_runs(spark, data_dir):
+    from fundlens.operators import liquidity, portfolio
+    from fundlens.operators.valuation import with_valuation
+    from fundlens.plans.context import review
+    from fundlens.sources.tables import Tables
+
+    root = os.path.join(data_dir, "sf0.001")
+    r = review(spark, root)
+    t = Tables(spark, root)
+    lo = min(r.start, r.past)
+    vt = with_valuation(t, lo, r.end, [*r.accounts, *r.peers])
+
+    def same(a, b):
+        assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
+
+    same(portfolio.overlap(t, r.accounts, r.peers, r.past, r.end),
+         portfolio.overlap(vt, r.accounts, r.peers, r.past, r.end))
+    same(portfolio.turnover(t, r.accounts, r.start, r.end),
+         portfolio.turnover(vt, r.accounts, r.start, r.end))
+    same(portfolio.review_triggers(t, r.accounts, r.past, r.end),
+         portfolio.review_triggers(vt, r.accounts, r.past, r.end))
+    same(liquidity.liquidation_curve(t, r.accounts, r.end),
+         liquidity.liquidation_curve(vt, r.accounts, r.end))
