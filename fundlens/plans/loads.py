@@ -71,9 +71,13 @@ def _rating_load(spark: SparkSession, root: str, delta_root: str | None, dry_run
 
 def rating_load(spark: SparkSession, root: str, delta_root: str | None = None,
                 dry_run: bool = False) -> DataFrame:
-    """Internal-rating changes appended to ``ratings`` with new row ids; returns the rows."""
-    _, stored_rows = _rating_load(spark, root, delta_root, dry_run)
-    return stored_rows.select("row_id", *changes.RATING_ROW_COLUMNS)
+    """Internal-rating changes shaped as ``ratings`` rows, one per change.
+
+    The rows not stored yet are appended to ``ratings`` with new row ids
+    (unless ``dry_run``); the result is the change set without ids.
+    """
+    rows, _ = _rating_load(spark, root, delta_root, dry_run)
+    return rows.select(*changes.RATING_ROW_COLUMNS)
 
 
 def internal_rating_load(spark: SparkSession, root: str, delta_root: str | None = None,
@@ -360,6 +364,14 @@ SELECT security_id, issuer_id, 3 AS source_id, 30 AS country_id,
 FROM changed
 """
 
+RATING_LOAD_SQL = f"""
+WITH {_scale_cte()}, {_RATING_CHANGES_CTE}
+SELECT security_id, 3 AS source_id, 30 AS country_id, CAST(score AS DOUBLE) AS grade_min,
+       CAST(NULL AS DOUBLE) AS grade_avg, CAST(NULL AS DOUBLE) AS grade_max,
+       CAST(NULL AS INTEGER) AS outlook_id, forecast_date AS date
+FROM changed
+"""
+
 _TARGET_CHANGES_CTE = f"""
 ft AS ({FEED_TARGETS_SQL}),
 lt AS (
