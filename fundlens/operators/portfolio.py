@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens import config
 from fundlens.functions.columns import as_date, asset_class, safe_div
 from fundlens.functions.grouping import latest_per_key
 from fundlens.operators import master
-from fundlens.operators.valuation import fx_usd, valuation_of
+from fundlens.operators.valuation import fx_usd, valuation_of, valuation_on
 
 SNAPSHOT_COLUMNS = [
     "snapshot", "fund_id", "account", "security_id", "issuer_id", "date",
@@ -94,12 +94,16 @@ def net_trades(t, accounts: Sequence[str], past, end) -> DataFrame:
 
 
 def _issuer_book(valuation: DataFrame) -> DataFrame:
-    """Value and units per issuer, with the issuer's share of the portfolio total."""
-    per_issuer = valuation.groupBy("issuer_id").agg(
+    """Value and units per (date, issuer), with the issuer's share of that day's total.
+
+    The total is a window over the per-issuer rows of one day, a few thousand
+    rows at most, so the holdings themselves are aggregated only once.
+    """
+    per_issuer = valuation.where(F.col("issuer_id").isNotNull()).groupBy("date", "issuer_id").agg(
         F.sum("mkt_value_usd").alias("value"), F.sum("position").alias("units")
     )
-    total = valuation.agg(F.sum("mkt_value_usd").alias("total"))
-    return per_issuer.withColumn("weight", safe_div(F.col("value"), total.scalar()))
+    total = F.sum("value").over(Window.partitionBy("date"))
+    return per_issuer.withColumn("weight", safe_div(F.col("value"), total))
 
 
 def overlap(t, accounts: Sequence[str], peers: Sequence[str], past, end) -> DataFrame:
@@ -107,10 +111,13 @@ def overlap(t, accounts: Sequence[str], peers: Sequence[str], past, end) -> Data
 
     Main-portfolio weights are taken over all its funds together; each peer
     account keeps its own AUM. Issuers held only by peers appear with null
-    portfolio columns; a peer not holding an issuer has weight 0.
+    portfolio columns; a peer not holding an issuer has weight 0. The
+    portfolio and its peers are valued in one plan, on the two days only.
     """
-    now = _issuer_book(valuation_of(t, end, end, accounts).where(F.col("issuer_id").isNotNull()))
-    before = _issuer_book(valuation_of(t, past, past, accounts).where(F.col("issuer_id").isNotNull()))
+    valued = valuation_on(t, [past, end], [*accounts, *peers])
+    book_days = _issuer_book(valued.where(F.col("account").isin(list(accounts))))
+    now = book_days.where(F.col("date") == as_date(end))
+    before = book_days.where(F.col("date") == as_date(past))
     trades = net_trades(t, accounts, past, end)
     book = (
         now.select("issuer_id", F.col("value").alias("v_end"), F.col("units").alias("u_end"),
@@ -138,7 +145,10 @@ def overlap(t, accounts: Sequence[str], peers: Sequence[str], past, end) -> Data
         (F.coalesce("w_end", F.lit(0.0)) - F.coalesce("w_past", F.lit(0.0))).alias("diff_weight"),
         (F.coalesce("u_end", F.lit(0.0)) - F.coalesce("u_past", F.lit(0.0))).alias("diff_position"),
     )
-    peer_val = valuation_of(t, end, end, peers).where(F.col("issuer_id").isNotNull())
+    peer_val = valued.where(
+        F.col("account").isin(list(peers)) & (F.col("date") == as_date(end))
+        & F.col("issuer_id").isNotNull()
+    )
     peer_w = (
         peer_val.groupBy("issuer_id", "account", "fund_aum")
         .agg(F.sum("mkt_value_usd").alias("value"))
@@ -211,8 +221,9 @@ def review_triggers(
 ) -> DataFrame:
     """Holdings whose contribution past..end is a large loss or an outlier in their fund."""
     cols = ["fund_id", "security_id", "position", "mkt_value_usd", "weight"]
-    p = valuation_of(t, past, past, accounts).where(F.col("mkt_value_usd").isNotNull()).select(*cols)
-    e = valuation_of(t, end, end, accounts).where(F.col("mkt_value_usd").isNotNull()).select(*cols)
+    both_days = valuation_on(t, [past, end], accounts).where(F.col("mkt_value_usd").isNotNull())
+    p = both_days.where(F.col("date") == as_date(past)).select(*cols)
+    e = both_days.where(F.col("date") == as_date(end)).select(*cols)
     both = p.alias("p").join(e.alias("e"), ["fund_id", "security_id"])
     ret = safe_div(
         safe_div(F.col("e.mkt_value_usd"), F.col("e.position")),

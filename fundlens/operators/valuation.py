@@ -269,6 +269,17 @@ def with_valuation(t, start, end, accounts: Iterable[str], keep=None) -> ValuedT
     return ValuedTables(t, book, start, end, accounts)
 
 
+def valuation_on(t, days: Iterable, accounts: Iterable[str]) -> DataFrame:
+    """The valuation of ``accounts`` on a few given days, in one plan.
+
+    The day filter sits above the fund-day window and the joins, so Catalyst
+    pushes it down to the scans: only those days are read and valued.
+    """
+    days = sorted({_py_date(d) for d in days})
+    rows = valuation_of(t, days[0], days[-1], accounts)
+    return rows.where(F.col("date").isin(days))
+
+
 def valuation_of(t, start, end, accounts: Iterable[str] | None = None) -> DataFrame:
     """:func:`market_value`, or the matching slice of a valuation computed earlier."""
     if isinstance(t, ValuedTables) and t.covers(start, end, accounts):
