@@ -53,10 +53,10 @@ def security_search(spark: SparkSession, root: str, terms=DEFAULT_SEARCH_TERMS,
 
 
 def security_holders(spark: SparkSession, root: str, terms=DEFAULT_SEARCH_TERMS, by: str = "issuer_name", on_date=None) -> DataFrame:
-    """Search matches held on a date (default the review end), one row per account."""
+    """Search matches held on a date (default the review start), one row per account."""
     t = Tables(spark, root)
     matched = ops.security_search(t, terms, by)
-    return ops.security_holders(t, matched, on_date or review(spark, root).end)
+    return ops.security_holders(t, matched, on_date or review(spark, root).start)
 
 
 def equity_characteristics(spark: SparkSession, root: str, security_ids=None) -> DataFrame:
@@ -164,7 +164,7 @@ matched AS ({SECURITY_SEARCH_SQL})
 SELECT DISTINCT m.security_id, m.issuer_id, m.issuer_name, f.account
 FROM matched m JOIN positions p ON p.security_id = m.security_id
 JOIN funds f ON f.fund_id = p.fund_id, review r
-WHERE p.date = r.end_date AND p.position IS NOT NULL
+WHERE p.date = r.start_date AND p.position IS NOT NULL
 """
 
 EQUITY_CHARACTERISTICS_SQL = f"""
