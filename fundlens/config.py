@@ -127,6 +127,8 @@ REVIEW_Z_THRESHOLD = 1.645
 LIQUIDATION_DAYS = 126
 PARTICIPATION = 0.25
 LOAD_COUNT_TOL_PCT = 10.0
+# Days before the check date searched first for the two newest load dates.
+CHECK_LOOKBACK_DAYS = 31
 FX_MOVE_TOL_PCT = 10.0
 GSCORE_HIGH = 0.75
 

@@ -2,12 +2,13 @@
 
 Each check returns rows (the exceptions or the measured counts) rather than
 text, so the report is a table that can be filtered, stored and exported.
-The "two newest dates" of a check are scalar subqueries, computed once by
-Spark and used as literals in the filters that follow.
+The "two newest dates" of a check are found first, in a recent window of the
+history, and used as literals in the filters that follow.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -28,12 +29,39 @@ def _one_row(t, *cols: Column) -> DataFrame:
     return _spark(t).range(1).select(*cols)
 
 
-def _two_newest(dates: DataFrame, end) -> tuple[Column, Column]:
-    """The newest and the previous distinct date of ``dates`` on or before ``end``."""
-    upto = dates.where(F.col("date") <= as_date(end))
-    newest = upto.agg(F.max("date")).scalar()
-    previous = upto.where(F.col("date") < newest).agg(F.max("date")).scalar()
-    return newest, previous
+def _two_newest(dates: DataFrame, end,
+                lookback_days: int = config.CHECK_LOOKBACK_DAYS) -> tuple[Column, Column]:
+    """The newest and the previous distinct date of ``dates`` on or before ``end``.
+
+    The search reads only the ``lookback_days`` before ``end`` first, so
+    partition pruning and Parquet statistics skip the older history; only
+    when that window holds fewer than two dates is the whole history read.
+    The two dates come back as literals.
+    """
+    if isinstance(end, Column):
+        upto = dates.where(F.col("date") <= end)
+        newest = upto.agg(F.max("date")).scalar()
+        return newest, upto.where(F.col("date") < newest).agg(F.max("date")).scalar()
+    day = _py_date(end)
+
+    def two(frame: DataFrame) -> list:
+        top = frame.select("date").distinct().orderBy(F.col("date").desc()).limit(2)
+        return [r[0] for r in top.collect()]
+
+    found = two(dates.where(F.col("date").between(
+        F.lit(day - dt.timedelta(days=lookback_days)), F.lit(day))))
+    if len(found) < 2:
+        found = two(dates.where(F.col("date") <= F.lit(day)))
+    found += [None, None]
+    return F.lit(found[0]).cast("date"), F.lit(found[1]).cast("date")
+
+
+def _py_date(value) -> dt.date:
+    if isinstance(value, dt.datetime):
+        return value.date()
+    if isinstance(value, dt.date):
+        return value
+    return dt.date.fromisoformat(str(value))
 
 
 # ---------------------------------------------------------------- FX

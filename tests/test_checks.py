@@ -36,3 +36,12 @@ def test_rating_runs_needs_exactly_one_entry(spark):
     log = spark.createDataFrame([(D0,), (D1,), (D1,)], "date date")
     assert checks.check_rating_runs(log, D0).collect()[0].passed is True
     assert checks.check_rating_runs(log, D1).collect()[0].passed is False
+
+
+def test_previous_date_found_beyond_the_recent_window(tables):
+    old = dt.date(2022, 1, 3)  # months before the check date
+    rows = [(c, d, 20.0) for c in config.EXPECTED_FX_FEED_IDS for d in (old, D1)]
+    fresh = checks.check_fx_fresh(tables(fx_rates=rows), D1).collect()[0]
+    assert (fresh.newest, fresh.previous, fresh.passed) == (D1, old, True)
+    only_one = checks.check_fx_fresh(tables(fx_rates=[(14, D0, 1.0)]), D1).collect()[0]
+    assert (only_one.newest, only_one.previous, only_one.passed) == (D0, None, False)
