@@ -170,8 +170,9 @@ def vendor_price_load(spark: SparkSession, root: str, start=None, end=None,
                       rejects_out: str | None = None) -> DataFrame:
     """Append the vendor vector's price rows that are not stored yet; returns them.
 
-    Quotes that cannot be loaded are written to ``rejects_out`` (or a
-    ``vendor_rejects`` folder beside the appended rows) partitioned by reason.
+    Quotes that cannot be loaded are appended to ``rejects_out`` (or a
+    ``vendor_rejects`` folder beside the appended rows) partitioned by reason,
+    stamped with the load time.
     """
     r = review(spark, root)
     delta = _delta(spark, delta_root)
@@ -181,8 +182,10 @@ def vendor_price_load(spark: SparkSession, root: str, start=None, end=None,
     append(rows.select(*changes.PRICE_KEY, "price",
                        F.current_timestamp().cast("timestamp_ntz").alias("loaded_at")),
            t.delta_path("prices"))
-    rejects = changes.vendor_rejects(t, lo, hi)
-    rejects.write.mode("overwrite").partitionBy("reason").parquet(
+    rejects = changes.vendor_rejects(t, lo, hi).withColumn(
+        "loaded_at", F.current_timestamp().cast("timestamp_ntz")
+    )
+    rejects.write.mode("append").partitionBy("reason").parquet(
         rejects_out or f"{delta}/vendor_rejects"
     )
     return rows

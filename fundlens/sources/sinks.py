@@ -47,9 +47,16 @@ def append_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 300, **op
     return n
 
 
-def export_exceptions(df: DataFrame, path: str, fmt: str = "parquet", by: str = "check") -> None:
-    """Save the rows that failed a check, one folder per value of ``by``."""
-    writer = df.write.mode("overwrite").partitionBy(by).format(fmt)
+def export_exceptions(df: DataFrame, path: str, fmt: str = "parquet", by: str = "check",
+                      mode: str = "errorifexists") -> None:
+    """Save the rows that failed a check, one folder per value of ``by``.
+
+    By default the folder must not exist yet; ``mode="append"`` adds to it.
+    Existing exports are never replaced.
+    """
+    if mode not in ("errorifexists", "append"):
+        raise ValueError("exports are written new or appended, never replaced")
+    writer = df.write.mode(mode).partitionBy(by).format(fmt)
     if fmt == "csv":
         writer = writer.option("header", "true")
     writer.save(path)

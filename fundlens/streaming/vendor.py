@@ -52,7 +52,9 @@ def load_vendor_batch(spark: SparkSession, root: str, delta_root: str, quotes: D
                     F.current_timestamp().cast("timestamp_ntz").alias("loaded_at")),
         t.delta_path("prices"),
     )
-    rejects = changes.vendor_rejects(batch)
+    rejects = changes.vendor_rejects(batch).withColumn(
+        "loaded_at", F.current_timestamp().cast("timestamp_ntz")
+    )
     rejects.write.mode("append").partitionBy("reason").parquet(f"{t.delta_root}/vendor_rejects")
     return written
 
