@@ -60,7 +60,7 @@ def test_covariance_pairwise_complete(tables, block_size):
     assert cov[(a, b)] == pytest.approx(cov[(b, a)])
 
 
-def test_momentum_reference_formula(tables):
+def test_momentum_monthly_growth_formula(tables):
     # Month growth: G(M) = 1.10, G(M-1) = 1.00, G(M-13) = 0.80.
     a = "US000001EQ00001"
     p = [(dt.date(2021, 4, 30), 100.0), (dt.date(2021, 5, 3), 80.0),
