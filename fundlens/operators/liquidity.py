@@ -98,33 +98,34 @@ def liquidation_curve(
     """
     book = _book(t, accounts, end, horizon)
     is_cash = asset_class("security_id") == config.CLASS_CASH
-    totals = book.agg(
-        F.sum("value").alias("aum"),
-        F.coalesce(F.sum(F.when(is_cash, F.col("value"))), F.lit(0.0)).alias("cash"),
-    )
-    aum = totals.select("aum").scalar()
-    cash = totals.select("cash").scalar()
-    long = book.where(~is_cash & F.col("value").isNotNull()).select(
-        "security_id",
+    # One pass over the book: each holding is repeated for every (variant,
+    # day), and AUM, cash and the amount sold come out of one aggregation.
+    per_day = book.select(
         "value",
+        is_cash.alias("is_cash"),
         F.explode(
             F.array(
                 F.struct(F.lit("adtv").alias("variant"), F.col("adtv").alias("rate")),
                 F.struct(F.lit("adtv_ex_own").alias("variant"), F.col("adtv_ex_own").alias("rate")),
             )
         ).alias("v"),
-    ).select("value", "v.variant", "v.rate").where(F.col("rate").isNotNull())
-    sched = long.select(
-        "variant", "value", "rate", F.explode(F.sequence(F.lit(1), F.lit(days))).alias("day")
+    ).select(
+        "value", "is_cash", "v.variant", "v.rate",
+        F.explode(F.sequence(F.lit(1), F.lit(days))).alias("day"),
     )
     left = F.col("value") - F.col("day") * F.lit(participation) * F.col("rate")
     remaining = F.when(left < 0, F.lit(0.0)).otherwise(left)
-    sold = sched.groupBy("variant", "day").agg(F.sum(F.col("value") - remaining).alias("sold"))
+    sells = ~F.col("is_cash") & F.col("value").isNotNull() & F.col("rate").isNotNull()
+    totals = per_day.groupBy("variant", "day").agg(
+        F.sum("value").alias("aum"),
+        F.coalesce(F.sum(F.when(F.col("is_cash"), F.col("value"))), F.lit(0.0)).alias("cash"),
+        F.sum(F.when(sells, F.col("value") - remaining)).alias("sold"),
+    )
     grid = _variant_days(t.securities.sparkSession, days)
-    return grid.join(sold, ["variant", "day"], "left").select(
+    return grid.join(totals, ["variant", "day"], "left").select(
         "variant",
         "day",
-        (safe_div(cash, aum) + F.coalesce(safe_div(F.col("sold"), aum), F.lit(0.0)))
+        (safe_div("cash", "aum") + F.coalesce(safe_div(F.col("sold"), F.col("aum")), F.lit(0.0)))
         .alias("fund_perc_liquidated"),
     )
 

@@ -236,12 +236,15 @@ def review_triggers(
         ret.alias("ret"),
         (ret * F.col("p.weight")).alias("contribution"),
     )
-    stats = rows.groupBy("fund_id").agg(
-        F.avg("contribution").alias("mu"), F.stddev_samp("contribution").alias("sd")
+    # A fund's rows are its holdings kept from past to end, so the window is
+    # one fund's book; the rows are computed once.
+    fund = Window.partitionBy("fund_id")
+    stats = rows.withColumn("mu", F.avg("contribution").over(fund)).withColumn(
+        "sd", F.stddev_samp("contribution").over(fund)
     )
     sd = F.when(F.col("sd") != 0, F.col("sd"))
     z = F.try_divide(F.col("contribution") - F.col("mu"), sd)
-    flagged = rows.join(stats, "fund_id").where(
+    flagged = stats.where(
         (F.col("contribution") <= -tol_bp / 10000.0) | (z < -z_threshold)
     )
     funds = t.funds.select("fund_id", F.col("fund_name").alias("account"))
