@@ -46,26 +46,37 @@ def internal_migrations(t) -> DataFrame:
     )
 
 
-def change_direction(t) -> DataFrame:
-    """Up, down or neither for every row of the target and internal-rating reports.
+DIRECTION_COLUMNS = ("price_direction", "recommendation_direction", "rating_direction")
 
-    A higher target or recommendation is up; a lower rating score is up
-    (lower is better). An old rating of −1 (not rated) or none gives null.
-    """
-    tr = target_report(t).select(
-        F.lit("target").alias("kind"),
-        "security_id",
-        changes.direction(F.col("new_target_price"), F.col("old_target_price")).alias("price_direction"),
-        changes.direction(F.col("_new_rec"), F.col("_old_rec")).alias("recommendation_direction"),
-        F.lit(None).cast("string").alias("rating_direction"),
-    )
+
+def with_target_directions(report: DataFrame) -> DataFrame:
+    """Target report lines with their direction columns: a higher target or
+    recommendation (−1 < 0 < 1) is up; no rating direction."""
+    return report.withColumns({
+        "price_direction": changes.direction(F.col("new_target_price"), F.col("old_target_price")),
+        "recommendation_direction": changes.direction(F.col("_new_rec"), F.col("_old_rec")),
+        "rating_direction": F.lit(None).cast("string"),
+    })
+
+
+def with_rating_directions(report: DataFrame) -> DataFrame:
+    """Rating migration lines with their direction columns: a lower score is up
+    (lower is better); an old score of −1 (not rated) or none gives null."""
     old = F.when(F.col("old_score") != -1, F.col("old_score"))
-    im = internal_migrations(t).select(
-        F.lit("rating").alias("kind"),
-        "security_id",
-        F.lit(None).cast("string").alias("price_direction"),
-        F.lit(None).cast("string").alias("recommendation_direction"),
-        changes.direction(F.col("new_score"), old, lower_is_up=True).alias("rating_direction"),
+    return report.withColumns({
+        "price_direction": F.lit(None).cast("string"),
+        "recommendation_direction": F.lit(None).cast("string"),
+        "rating_direction": changes.direction(F.col("new_score"), old, lower_is_up=True),
+    })
+
+
+def change_direction(t) -> DataFrame:
+    """Up, down or neither for every row of the target and internal-rating reports."""
+    tr = with_target_directions(target_report(t)).select(
+        F.lit("target").alias("kind"), "security_id", *DIRECTION_COLUMNS
+    )
+    im = with_rating_directions(internal_migrations(t)).select(
+        F.lit("rating").alias("kind"), "security_id", *DIRECTION_COLUMNS
     )
     return tr.unionByName(im)
 
@@ -146,36 +157,38 @@ def daily_recipients(t, coverage: DataFrame, analysts: DataFrame, load_log: Data
 
 
 def change_reports(t, coverage: DataFrame, analysts: DataFrame, load_log: DataFrame,
-                   on_date, fixed: Iterable[str]) -> DataFrame:
+                   on_date, fixed: Iterable[str], keep=None) -> DataFrame:
     """The daily change reports as one long table with routing.
 
     One row per report line: the report name, the security, its issuer, a
     JSON rendering of the line and its direction columns, with the covering
-    analyst's mail.
+    analyst's mail and the report's recipients. Each report is computed once;
+    ``keep`` (such as a checkpoint) stores it for the lines and the routing.
     """
-    directions = change_direction(t)
-    tgt = target_report(t).drop("_old_rec", "_new_rec")
-    mig = internal_migrations(t)
-    new = new_securities(t, load_log, on_date, coverage, analysts)
+    keep = keep or (lambda df: df)
+    tgt = keep(with_target_directions(target_report(t)))
+    mig = keep(with_rating_directions(internal_migrations(t)))
+    new = keep(new_securities(t, load_log, on_date, coverage, analysts))
     cover = master.current_coverage(coverage, analysts).select("issuer_id", "mail")
 
-    def shaped(df: DataFrame, report: str, kind: str | None) -> DataFrame:
-        line = df.select(
+    def shaped(df: DataFrame, report: str, hidden=()) -> DataFrame:
+        shown = [c for c in df.columns if c not in hidden and c not in DIRECTION_COLUMNS]
+        directions = [
+            F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c)
+            for c in DIRECTION_COLUMNS
+        ]
+        return df.select(
             F.lit(report).alias("report"),
             "security_id",
             issuer_of("security_id").alias("issuer_id"),
-            F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("line"),
+            F.to_json(F.struct(*[F.col(c) for c in shown])).alias("line"),
+            *directions,
         )
-        if kind is None:
-            return line.select("*", *[F.lit(None).cast("string").alias(c) for c in
-                                      ("price_direction", "recommendation_direction", "rating_direction")])
-        d = directions.where(F.col("kind") == kind).drop("kind")
-        return line.join(d, "security_id", "left")
 
     out = (
-        shaped(tgt, "target_report", "target")
-        .unionByName(shaped(mig, "internal_migrations", "rating"))
-        .unionByName(shaped(new, "new_securities", None))
+        shaped(tgt, "target_report", hidden=("_old_rec", "_new_rec"))
+        .unionByName(shaped(mig, "internal_migrations"))
+        .unionByName(shaped(new, "new_securities"))
     )
     recipients = report_recipients(
         {"target_report": tgt, "internal_migrations": mig, "new_securities": new},
@@ -185,12 +198,3 @@ def change_reports(t, coverage: DataFrame, analysts: DataFrame, load_log: DataFr
     return out.join(cover, "issuer_id", "left").withColumnRenamed("mail", "analyst_mail").join(
         routed, "report", "left"
     )
-
-
-def latest_coverage_per_security(t, coverage: DataFrame) -> DataFrame:
-    """The newest coverage row of each security's issuer."""
-    newest = latest_per_key(
-        coverage.select("issuer_id", "row_id", "analyst_id", "date_in"), ["issuer_id"],
-        ["date_in", "row_id"],
-    )
-    return t.securities.select("security_id", "issuer_id").join(newest, "issuer_id", "left")

@@ -18,6 +18,7 @@ from fundlens import config
 from fundlens.operators import master, reports
 from fundlens.plans.context import review
 from fundlens.plans.loads import _RATING_CHANGES_CTE, _TARGET_CHANGES_CTE, _scale_cte
+from fundlens.session import materialize
 from fundlens.sources.tables import Tables
 
 
@@ -99,7 +100,7 @@ def change_reports(spark: SparkSession, root: str, on_date=None,
     day = on_date or review(spark, root).start
     return reports.change_reports(
         t, _input(t, "coverage", coverage), _input(t, "analysts", analysts),
-        _input(t, "security_log", security_log), day, fixed,
+        _input(t, "security_log", security_log), day, fixed, keep=materialize,
     )
 
 

@@ -62,3 +62,24 @@ def test_recipients_per_non_empty_report(spark):
         "ratings": {"desk@example.com", "three@example.com"},
         "new": {"desk@example.com"},
     }
+
+
+def test_each_report_line_appears_once(spark, tables):
+    # One issuer with two live forecast dates: two target lines for the same equity.
+    est = [("e1", "US000001", 39, 1, dt.date(2022, 6, 29), [("2023", "110")]),
+           ("e2", "US000001", 39, 1, D, [("2023", "120")]),
+           ("r1", "US000001", 43, 1, dt.date(2022, 6, 29), [("2023", "BUY")]),
+           ("r2", "US000001", 43, 1, D, [("2023", "SELL")])]
+    t = tables(
+        issuers=[("US000001", "Name", "AL", None, None, None)],
+        securities=[("US000001EQ00001", "US000001", None, None, None, None, None, 13, None, None)],
+        targets=[(1, "US000001EQ00001", 0, 100.0, dt.date(2022, 1, 3))],
+        estimates=est,
+    )
+    coverage, analysts = _coverage(spark)
+    log = spark.createDataFrame([], "security_id string, date date")
+    lines = reports.change_reports(t, coverage, analysts, log, D, ["desk@example.com"]).collect()
+    assert len(lines) == 2
+    got = {(r.price_direction, r.recommendation_direction) for r in lines}
+    assert got == {("up", "up"), ("up", "down")}
+    assert all(r.recipients == ["desk@example.com"] for r in lines)
