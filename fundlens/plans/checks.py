@@ -39,9 +39,7 @@ vendor_price_fault_counts = _run(checks.vendor_price_fault_counts)
 def check_rating_runs(spark: SparkSession, root: str, end=None,
                       run_log: DataFrame | None = None) -> DataFrame:
     """Whether the rating run log (``rating_runs`` table unless passed) has one entry on ``end``."""
-    t = Tables(spark, root)
-    if run_log is None:
-        run_log = t.read("rating_runs")
+    run_log = Tables(spark, root).input("rating_runs", run_log)
     return checks.check_rating_runs(run_log, end or review(spark, root).end)
 
 

@@ -194,25 +194,16 @@ def vendor_price_load(spark: SparkSession, root: str, start=None, end=None,
 # ---------------------------------------------------------------- governance scores and volumes
 
 
-def _input(t: Tables, name: str, given: DataFrame | None) -> DataFrame:
-    """``given`` if passed, else the table ``name`` under the root."""
-    if given is not None:
-        return given
-    if not t.has(name):
-        raise FileNotFoundError(f"table {name!r} is not under {t.root}; pass it as a DataFrame")
-    return t.read(name)
-
-
 def feed_gscores(spark: SparkSession, root: str, esg_forms: DataFrame | None = None) -> DataFrame:
     """Newest scored ESG form per issuer (``esg_forms`` table unless passed)."""
-    return feeds.feed_gscores(_input(_tables(spark, root), "esg_forms", esg_forms))
+    return feeds.feed_gscores(_tables(spark, root).input("esg_forms", esg_forms))
 
 
 def gscore_feed_changes(spark: SparkSession, root: str, esg_forms: DataFrame | None = None,
                         tol: float | None = None, delta_root: str | None = None) -> DataFrame:
     """ESG form scores for issuers that are unscored or have a newer form."""
     t = _tables(spark, root, delta_root)
-    return changes.gscore_feed_changes(t, _input(t, "esg_forms", esg_forms), tol)
+    return changes.gscore_feed_changes(t, t.input("esg_forms", esg_forms), tol)
 
 
 def gscore_file_changes(spark: SparkSession, root: str, upload: DataFrame | None = None,
@@ -220,7 +211,7 @@ def gscore_file_changes(spark: SparkSession, root: str, upload: DataFrame | None
                         delta_root: str | None = None) -> DataFrame:
     """Upload-file scores that are new or moved by more than ``tol``."""
     t = _tables(spark, root, delta_root)
-    return changes.gscore_file_changes(t, _input(t, "gscore_upload", upload), tol)
+    return changes.gscore_file_changes(t, t.input("gscore_upload", upload), tol)
 
 
 def _append_gscores(t: Tables, found: DataFrame, dry_run: bool) -> DataFrame:
@@ -237,7 +228,7 @@ def gscore_feed_load(spark: SparkSession, root: str, esg_forms: DataFrame | None
                      dry_run: bool = False) -> DataFrame:
     """Append the newest ESG form scores of unscored issuers and of newer forms to ``gscores``."""
     t = _tables(spark, root, _delta(spark, delta_root))
-    found = changes.gscore_feed_changes(t, _input(t, "esg_forms", esg_forms), tol)
+    found = changes.gscore_feed_changes(t, t.input("esg_forms", esg_forms), tol)
     return _append_gscores(t, found, dry_run)
 
 
@@ -246,7 +237,7 @@ def gscore_file_load(spark: SparkSession, root: str, upload: DataFrame | None =
                      dry_run: bool = False) -> DataFrame:
     """Append an upload file's new and moved governance scores to ``gscores``."""
     t = _tables(spark, root, _delta(spark, delta_root))
-    found = changes.gscore_file_changes(t, _input(t, "gscore_upload", upload), tol)
+    found = changes.gscore_file_changes(t, t.input("gscore_upload", upload), tol)
     return _append_gscores(t, found, dry_run)
 
 
@@ -258,7 +249,7 @@ def volume_load(spark: SparkSession, root: str, equity_volumes: DataFrame | None
     price rows whose key is not stored yet; returns the appended rows."""
     t = _tables(spark, root, _delta(spark, delta_root))
     rows = materialize(changes.missing_volumes(
-        t, _input(t, "equity_volumes", equity_volumes), _input(t, "bond_volumes", bond_volumes),
+        t, t.input("equity_volumes", equity_volumes), t.input("bond_volumes", bond_volumes),
         equity_column=equity_column, bond_column=bond_column,
     ))
     if not dry_run:

@@ -88,6 +88,17 @@ def latest_ratings(spark: SparkSession, root: str, source_id: int = config.RATIN
     return ops.latest_ratings(Tables(spark, root), source_id, grade, as_of)
 
 
+def internal_rating_history(spark: SparkSession, root: str, grade: str = "grade_min") -> DataFrame:
+    """All stored internal ratings (source 3) with issuer and letters."""
+    return ops.rating_history(Tables(spark, root), config.RATING_INTERNAL, grade)
+
+
+def latest_internal_ratings(spark: SparkSession, root: str, grade: str = "grade_min",
+                            as_of=None) -> DataFrame:
+    """The newest stored internal rating (source 3) of each security."""
+    return ops.latest_ratings(Tables(spark, root), config.RATING_INTERNAL, grade, as_of)
+
+
 def target_history(spark: SparkSession, root: str) -> DataFrame:
     return ops.target_history(Tables(spark, root))
 
@@ -193,6 +204,14 @@ SELECT row_id, security_id, issuer_id, date, score, rating, notch FROM (
   FROM h) WHERE rn = 1
 """
 
+INTERNAL_RATING_HISTORY_SQL = RATING_HISTORY_SQL.replace(
+    "WHERE r.source_id = 1", "WHERE r.source_id = 3"
+)
+
+LATEST_INTERNAL_RATINGS_SQL = LATEST_RATINGS_SQL.replace(
+    "WHERE r.source_id = 1", "WHERE r.source_id = 3"
+)
+
 TARGET_HISTORY_SQL = """
 SELECT row_id, security_id, recommendation_id,
        CASE recommendation_id WHEN -1 THEN 'sell' WHEN 0 THEN 'hold' WHEN 1 THEN 'buy' END

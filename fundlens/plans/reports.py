@@ -22,15 +22,6 @@ from fundlens.session import materialize
 from fundlens.sources.tables import Tables
 
 
-def _input(t: Tables, name: str, given: DataFrame | None) -> DataFrame:
-    """``given`` if passed, else the table ``name`` under the root."""
-    if given is not None:
-        return given
-    if not t.has(name):
-        raise FileNotFoundError(f"table {name!r} is not under {t.root}; pass it as a DataFrame")
-    return t.read(name)
-
-
 def target_report(spark: SparkSession, root: str) -> DataFrame:
     """Changed and new feed targets per equity, old against new."""
     return reports.target_report(Tables(spark, root)).drop("_old_rec", "_new_rec")
@@ -51,7 +42,7 @@ def current_coverage(spark: SparkSession, root: str, coverage: DataFrame | None
     """Every issuer with the analyst covering it now (null if that analyst left)."""
     t = Tables(spark, root)
     return master.current_coverage(
-        _input(t, "coverage", coverage), _input(t, "analysts", analysts), t.issuers
+        t.input("coverage", coverage), t.input("analysts", analysts), t.issuers
     )
 
 
@@ -62,8 +53,8 @@ def new_securities(spark: SparkSession, root: str, on_date=None,
     t = Tables(spark, root)
     day = on_date or review(spark, root).start
     return reports.new_securities(
-        t, _input(t, "security_log", security_log), day,
-        _input(t, "coverage", coverage), _input(t, "analysts", analysts),
+        t, t.input("security_log", security_log), day,
+        t.input("coverage", coverage), t.input("analysts", analysts),
     )
 
 
@@ -73,8 +64,8 @@ def external_migrations(spark: SparkSession, root: str, migrations: DataFrame |
     """The external migration table with the analyst covering each issuer."""
     t = Tables(spark, root)
     return reports.external_migrations(
-        _input(t, "rating_migrations", migrations), _input(t, "coverage", coverage),
-        _input(t, "analysts", analysts),
+        t.input("rating_migrations", migrations), t.input("coverage", coverage),
+        t.input("analysts", analysts),
     )
 
 
@@ -86,8 +77,8 @@ def report_recipients(spark: SparkSession, root: str, on_date=None,
     t = Tables(spark, root)
     day = on_date or review(spark, root).start
     return reports.daily_recipients(
-        t, _input(t, "coverage", coverage), _input(t, "analysts", analysts),
-        _input(t, "security_log", security_log), day, fixed,
+        t, t.input("coverage", coverage), t.input("analysts", analysts),
+        t.input("security_log", security_log), day, fixed,
     )
 
 
@@ -99,8 +90,8 @@ def change_reports(spark: SparkSession, root: str, on_date=None,
     t = Tables(spark, root)
     day = on_date or review(spark, root).start
     return reports.change_reports(
-        t, _input(t, "coverage", coverage), _input(t, "analysts", analysts),
-        _input(t, "security_log", security_log), day, fixed, keep=materialize,
+        t, t.input("coverage", coverage), t.input("analysts", analysts),
+        t.input("security_log", security_log), day, fixed, keep=materialize,
     )
 
 

@@ -78,6 +78,14 @@ class Tables:
             return False
         return True
 
+    def input(self, name: str, given: DataFrame | None = None) -> DataFrame:
+        """``given`` when a frame is passed, else the table ``name`` under the root."""
+        if given is not None:
+            return given
+        if not self.has(name):
+            raise FileNotFoundError(f"table {name!r} is not under {self.root}; pass it as a DataFrame")
+        return self.read(name)
+
     def read(self, name: str) -> DataFrame:
         """The table as one DataFrame: base rows plus any appended rows."""
         if name not in self._frames:

@@ -16,7 +16,8 @@ JOBS = [
     master.transactions_in_range, master.security_issuer, master.security_lookup,
     master.security_search, master.security_holders, master.equity_characteristics,
     master.fund_directory, master.rating_scale, master.rating_conversion,
-    master.rating_history, master.latest_ratings, master.target_history,
+    master.rating_history, master.latest_ratings, master.internal_rating_history,
+    master.latest_internal_ratings, master.target_history,
     master.latest_targets, master.gscore_history, master.latest_gscores,
     committee.portfolio_snapshots, committee.net_trades, committee.overlap,
     committee.turnover, committee.review_triggers, committee.upside_vs_quality,
