@@ -9,8 +9,6 @@ the filters of each query into the Parquet reader.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,8 +104,11 @@ class Tables:
             reader = reader.schema(schema)
         frame = reader.parquet(self.path(name))
         delta = self.delta_path(name)
-        if delta and _has_data_files(delta):
-            extra = self.spark.read.schema(frame.schema).parquet(delta)
+        if delta:
+            try:
+                extra = self.spark.read.schema(frame.schema).parquet(delta)
+            except AnalysisException:  # nothing appended yet
+                return frame
             frame = frame.unionByName(extra)
         return frame
 
@@ -117,21 +118,6 @@ class Tables:
         return self.read(name)
 
 
-def _has_data_files(path: str) -> bool:
-    """Whether a local or mounted folder holds any Parquet part file."""
-    if "://" in path and not path.startswith("file://"):
-        return True
-    local = path[len("file://"):] if path.startswith("file://") else path
-    if os.path.isfile(local):
-        return local.endswith(".parquet")
-    if not os.path.isdir(local):
-        return False
-    for _dirpath, _dirs, files in os.walk(local):
-        if any(f.endswith(".parquet") for f in files):
-            return True
-    return False
-
-
 def clean_double(col):
     """A double column with NaN turned into null, as the operators expect."""
     c = F.col(col) if isinstance(col, str) else col
