@@ -6,6 +6,7 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from fundlens.sources import files, sinks
@@ -78,3 +79,13 @@ def test_nan_becomes_null(spark):
     df = spark.createDataFrame([(float("nan"), "x"), (1.0, "y")], "p double, s string")
     assert sorted(r.p for r in files.nan_to_null(df).collect() if r.p is not None) == [1.0]
     assert files.nan_to_null(df).where(F.col("p").isNull()).count() == 1
+
+
+def test_command_line_writes_a_job_result(spark, data_dir):
+    from fundlens.__main__ import main, resolve
+
+    out = os.path.join(_folder(), "funds")
+    main(["master.fund_directory", os.path.join(data_dir, "sf0.001"), out, "--format", "json"])
+    assert spark.read.json(out).count() == 24
+    with pytest.raises(SystemExit):
+        resolve("os.system")
