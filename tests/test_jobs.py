@@ -100,3 +100,19 @@ def test_sections_from_one_valuation_equal_separate_runs(spark, data_dir):
          portfolio.review_triggers(vt, r.accounts, r.past, r.end))
     same(liquidity.liquidation_curve(t, r.accounts, r.end),
          liquidity.liquidation_curve(vt, r.accounts, r.end))
+
+
+def test_daily_valuation_rerun_of_one_date_replaces_that_date_only(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    out = os.path.join(tempfile.mkdtemp(prefix="fundlens-valuation-"), "valuation")
+    valuation.daily_valuation(spark, root, start="2022-06-01", end="2022-06-10", out=out)
+    before = {d: n for d, n in spark.read.parquet(out).groupBy("date").count().collect()}
+    day = sorted(before)[1]
+    files = lambda d: sorted(os.listdir(os.path.join(out, f"date={d}")))
+    others = {d: files(d) for d in before if d != day}
+    old = files(day)
+    valuation.daily_valuation(spark, root, start=day, end=day, out=out, resume=False)
+    after = {d: n for d, n in spark.read.parquet(out).groupBy("date").count().collect()}
+    assert after == before
+    assert files(day) != old  # that date was written again
+    assert {d: files(d) for d in before if d != day} == others  # no other date was touched
