@@ -26,6 +26,8 @@ def _setup(spark: SparkSession, root: str):
 
 def portfolio_snapshots(spark: SparkSession, root: str, accounts=None, peers=None,
                         start=None, end=None, past=None) -> DataFrame:
+    """Valuations the review starts from: the portfolio over the range, at end and at past, and
+    the peers at end, each row labelled by snapshot."""
     t, r = _setup(spark, root)
     return portfolio.portfolio_snapshots(
         t, accounts or r.accounts, peers or r.peers, start or r.start, end or r.end, past or r.past
@@ -33,16 +35,22 @@ def portfolio_snapshots(spark: SparkSession, root: str, accounts=None, peers=Non
 
 
 def net_trades(spark: SparkSession, root: str, accounts=None, past=None, end=None) -> DataFrame:
+    """Quantity bought minus sold per issuer by the portfolio's funds from past to end, in
+    securities still held at end."""
     t, r = _setup(spark, root)
     return portfolio.net_trades(t, accounts or r.accounts, past or r.past, end or r.end)
 
 
 def overlap(spark: SparkSession, root: str, accounts=None, peers=None, past=None, end=None) -> DataFrame:
+    """Issuer weights of the portfolio at end and past, trade status, moves, and each peer
+    account's weight in the same issuers."""
     t, r = _setup(spark, root)
     return portfolio.overlap(t, accounts or r.accounts, peers or r.peers, past or r.past, end or r.end)
 
 
 def turnover(spark: SparkSession, root: str, accounts=None, start=None, end=None) -> DataFrame:
+    """Monthly turnover of the portfolio: the smaller of buys and sells over the month's mean
+    daily AUM."""
     t, r = _setup(spark, root)
     return portfolio.turnover(t, accounts or r.accounts, start or r.start, end or r.end)
 
@@ -50,6 +58,8 @@ def turnover(spark: SparkSession, root: str, accounts=None, start=None, end=None
 def review_triggers(spark: SparkSession, root: str, accounts=None, past=None, end=None,
                     tol_bp: float = config.REVIEW_TOL_BP,
                     z_threshold: float = config.REVIEW_Z_THRESHOLD) -> DataFrame:
+    """Holdings whose contribution from past to end is a loss beyond the tolerance or an
+    outlier in their fund."""
     t, r = _setup(spark, root)
     return portfolio.review_triggers(
         t, accounts or r.accounts, past or r.past, end or r.end, tol_bp, z_threshold
@@ -57,47 +67,61 @@ def review_triggers(spark: SparkSession, root: str, accounts=None, past=None, en
 
 
 def upside_vs_quality(spark: SparkSession, root: str, accounts=None, on_date=None) -> DataFrame:
+    """Upside of each holding to its analyst target next to the issuer's governance score, with
+    the chart quadrant."""
     t, r = _setup(spark, root)
     return portfolio.upside_vs_quality(t, accounts or r.accounts, on_date or r.end)
 
 
 def exposure_trend(spark: SparkSession, root: str, accounts=None, start=None, end=None,
                    by: str = "sector_id") -> DataFrame:
+    """USD value and weight of the portfolio per day, grouped by issuer, sector or country of
+    the issuer."""
     t, r = _setup(spark, root)
     return portfolio.exposure_trend(t, accounts or r.accounts, start or r.start, end or r.end, by)
 
 
 def adtv(spark: SparkSession, root: str, accounts=None, end=None, horizon: str = "3M") -> DataFrame:
+    """Average weekday traded value of each non-cash holding over the horizon, with and without
+    the firm's own trades."""
     t, r = _setup(spark, root)
     return liquidity.adtv(t, accounts or r.accounts, end or r.end, horizon)
 
 
 def liquidation_curve(spark: SparkSession, root: str, accounts=None, end=None,
                       participation: float = config.PARTICIPATION, horizon: str = "3M") -> DataFrame:
+    """Share of the portfolio that can be sold by each day 1..126 at the participation rate,
+    for both ADTV variants."""
     t, r = _setup(spark, root)
     return liquidity.liquidation_curve(t, accounts or r.accounts, end or r.end, participation, horizon)
 
 
 def liquidation_summary(spark: SparkSession, root: str, accounts=None, end=None,
                         participation: float = config.PARTICIPATION, horizon: str = "3M") -> DataFrame:
+    """The liquidation curve on its first and last day."""
     t, r = _setup(spark, root)
     return liquidity.liquidation_summary(t, accounts or r.accounts, end or r.end, participation, horizon)
 
 
 def illiquid_tail(spark: SparkSession, root: str, accounts=None, end=None,
                   participation: float = config.PARTICIPATION, horizon: str = "3M") -> DataFrame:
+    """Holdings that still have value left after the last selling day in either ADTV variant."""
     t, r = _setup(spark, root)
     return liquidity.illiquid_tail(t, accounts or r.accounts, end or r.end, participation, horizon)
 
 
 def returns(spark: SparkSession, root: str, accounts=None, start=None, end=None,
             time_frame: str = "12M", periodicity: str = "1d") -> DataFrame:
+    """Simple returns over 1, 5 or 10 grid rows for every security the portfolio held in the
+    range, prices carried forward."""
     t, r = _setup(spark, root)
     return rets.returns(t, accounts or r.accounts, start or r.start, end or r.end, time_frame, periodicity)
 
 
 def covariance(spark: SparkSession, root: str, accounts=None, start=None, end=None,
                time_frame: str = "12M", periodicity: str = "1d", block_size: int = 256) -> DataFrame:
+    """Pairwise sample covariance of the returns of the portfolio's securities, over the dates
+    both returns exist."""
     t, r = _setup(spark, root)
     return rets.covariance(t, accounts or r.accounts, start or r.start, end or r.end,
                            time_frame, periodicity, block_size=block_size)
@@ -105,6 +129,8 @@ def covariance(spark: SparkSession, root: str, accounts=None, start=None, end=No
 
 def momentum(spark: SparkSession, root: str, accounts=None, start=None, end=None,
              method: str = "monthly") -> DataFrame:
+    """Last month's return against the prior year's per security, with four rankings of the
+    difference."""
     t, r = _setup(spark, root)
     return rets.momentum(t, accounts or r.accounts, start or r.start, end or r.end, method=method,
                          partitions=int(spark.conf.get("spark.sql.shuffle.partitions")))

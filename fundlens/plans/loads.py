@@ -35,18 +35,26 @@ def _delta(spark: SparkSession, delta_root: str | None) -> str:
 
 
 def feed_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Live target prices and recommendations from the research feed, averaged per issuer and
+    forecast date."""
     return feeds.feed_targets(_tables(spark, root))
 
 
 def feed_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Live internal-rating values from the research feed, one row per list element, as stored.
+
     return feeds.feed_ratings(_tables(spark, root))
 
 
 def normalize_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """The newest live internal rating per issuer on the rating scale, copied to each of the
+    issuer's bonds."""
     return feeds.normalize_ratings(_tables(spark, root))
 
 
 def rating_changes(spark: SparkSession, root: str, delta_root: str | None = None) -> DataFrame:
+    """Normalized internal ratings that are new or differ from the newest stored internal
+    rating."""
     return changes.rating_changes(_tables(spark, root, delta_root))
 
 
@@ -97,6 +105,8 @@ def internal_rating_load(spark: SparkSession, root: str, delta_root: str | None
 
 
 def target_changes(spark: SparkSession, root: str, tol: float = config.TARGET_CHANGE_TOL) -> DataFrame:
+    """Live feed targets compared by issuer with the newest stored target, classed as new or
+    changed."""
     return changes.target_changes(_tables(spark, root), tol)
 
 
@@ -144,23 +154,27 @@ def check_pending_targets(spark: SparkSession, root: str, end=None) -> DataFrame
 
 
 def vendor_universe(spark: SparkSession, root: str) -> DataFrame:
+    """Securities priced from the local vendor's price vector."""
     return changes.vendor_universe(_tables(spark, root))
 
 
 def vendor_prices(spark: SparkSession, root: str, start=None, end=None,
                   source_id: int = config.SOURCE_VENDOR) -> DataFrame:
+    """Vendor quotes of the range turned into price rows by type code, newest file first."""
     r = review(spark, root)
     return changes.vendor_prices(_tables(spark, root), start or r.start, end or r.end, source_id)
 
 
 def missing_prices(spark: SparkSession, root: str, start=None, end=None,
                    source_id: int = config.SOURCE_VENDOR, delta_root: str | None = None) -> DataFrame:
+    """Vendor price rows whose key is not stored yet."""
     r = review(spark, root)
     t = _tables(spark, root, delta_root)
     return changes.missing_prices(t, start or r.start, end or r.end, source_id)
 
 
 def vendor_rejects(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Vendor quotes of the range that cannot be loaded, with the first failing reason."""
     r = review(spark, root)
     return changes.vendor_rejects(_tables(spark, root), start or r.start, end or r.end)
 
@@ -226,7 +240,8 @@ def _append_gscores(t: Tables, found: DataFrame, dry_run: bool) -> DataFrame:
 def gscore_feed_load(spark: SparkSession, root: str, esg_forms: DataFrame | None = None,
                      tol: float | None = None, delta_root: str | None = None,
                      dry_run: bool = False) -> DataFrame:
-    """Append the newest ESG form scores of unscored issuers and of newer forms to ``gscores``."""
+    """Append the newest ESG form scores of unscored issuers and of newer forms to ``gscores``.
+
     t = _tables(spark, root, _delta(spark, delta_root))
     found = changes.gscore_feed_changes(t, t.input("esg_forms", esg_forms), tol)
     return _append_gscores(t, found, dry_run)

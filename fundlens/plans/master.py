@@ -35,6 +35,7 @@ def transactions_in_range(spark: SparkSession, root: str, start=None, end=None)
 
 
 def security_issuer(spark: SparkSession, root: str) -> DataFrame:
+    """Every security of a known issuer with the issuer's name and the ticker."""
     return ops.security_issuer(Tables(spark, root))
 
 
@@ -49,6 +50,8 @@ def security_lookup(spark: SparkSession, root: str, values=None, by: str = "issu
 
 
 def security_search(spark: SparkSession, root: str, terms=DEFAULT_SEARCH_TERMS, by: str = "issuer_name") -> DataFrame:
+    """Securities whose issuer name, alias or ticker contains any search term, case not
+    mattering."""
     return ops.security_search(Tables(spark, root), terms, by)
 
 
@@ -69,22 +72,27 @@ def equity_characteristics(spark: SparkSession, root: str, security_ids=None) ->
 
 
 def fund_directory(spark: SparkSession, root: str, accounts=None) -> DataFrame:
+    """Fund ids, names, accounts and portfolios; with account codes, only those funds."""
     return ops.fund_directory(Tables(spark, root), accounts)
 
 
 def rating_scale(spark: SparkSession, root: str) -> DataFrame:
+    """The rating scale: score, rating bucket and notch."""
     return ops.rating_scale(spark)
 
 
 def rating_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """The rating scale with every internal research score that maps to each notch."""
     return ops.rating_conversion(spark)
 
 
 def rating_history(spark: SparkSession, root: str, source_id: int = config.RATING_EXTERNAL, grade: str = "grade_min") -> DataFrame:
+    """All stored ratings of a source with issuer, score and letters for the chosen grade."""
     return ops.rating_history(Tables(spark, root), source_id, grade)
 
 
 def latest_ratings(spark: SparkSession, root: str, source_id: int = config.RATING_EXTERNAL, grade: str = "grade_min", as_of=None) -> DataFrame:
+    """The newest stored rating of each security for a source."""
     return ops.latest_ratings(Tables(spark, root), source_id, grade, as_of)
 
 
@@ -100,18 +108,22 @@ def latest_internal_ratings(spark: SparkSession, root: str, grade: str = "grade_
 
 
 def target_history(spark: SparkSession, root: str) -> DataFrame:
+    """All stored target prices with a known recommendation and its label."""
     return ops.target_history(Tables(spark, root))
 
 
 def latest_targets(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The newest stored target price and recommendation of each security."""
     return ops.latest_targets(Tables(spark, root), as_of)
 
 
 def gscore_history(spark: SparkSession, root: str) -> DataFrame:
+    """All stored governance scores of known issuers with name and alias."""
     return ops.gscore_history(Tables(spark, root))
 
 
 def latest_gscores(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Every issuer with its newest governance score; unscored issuers stay with nulls."""
     return ops.latest_gscores(Tables(spark, root), as_of)
 
 
