@@ -42,7 +42,7 @@ def feed_targets(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Live internal-rating values from the research feed, one row per list element, as stored.
-
+    Live internal-rating values from the research feed, one row per list element, as stored."""
     return feeds.feed_ratings(_tables(spark, root))
 
 
@@ -240,8 +240,7 @@ def _append_gscores(t: Tables, found: DataFrame, dry_run: bool) -> DataFrame:
 def gscore_feed_load(spark: SparkSession, root: str, esg_forms: DataFrame | None = None,
                      tol: float | None = None, delta_root: str | None = None,
                      dry_run: bool = False) -> DataFrame:
-    """Append the newest ESG form scores of unscored issuers and of newer forms to ``gscores``.
-
+    """Append the newest ESG form scores of unscored issuers and of newer forms to ``gscores``."""
     t = _tables(spark, root, _delta(spark, delta_root))
     found = changes.gscore_feed_changes(t, t.input("esg_forms", esg_forms), tol)
     return _append_gscores(t, found, dry_run)
