@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from fundlens import config
 from fundlens.functions.columns import as_date, nan_to_null
 from fundlens.functions.ranks import add_ranks
+from fundlens.operators.valuation import fx_usd
 
 
 def universe(t, accounts: Sequence[str], start, end) -> DataFrame:
@@ -50,11 +51,14 @@ def returns(
     periodicity: str = "1d",
     price_source_id: int = config.SOURCE_DEFAULT,
     price_type_id: int = config.PRICE_LAST,
+    in_usd: bool = False,
 ) -> DataFrame:
     """Simple returns over ``periodicity`` grid rows for every universe security.
 
     Prices are carried forward along the grid, so a missing day yields a
-    return of 0 and the first rows of a security are null.
+    return of 0 and the first rows of a security are null. Prices are in the
+    quote currency unless ``in_usd``, which divides each by the same day's
+    USD rate of the security's currency (a price without a rate is missing).
     """
     lag_rows = config.periodicity_rows(periodicity)
     lo = F.add_months(as_date(end), -config.horizon_months(time_frame))
@@ -70,6 +74,15 @@ def returns(
         .join(secs, "security_id", "left_semi")
         .select("security_id", "date", "price")
     )
+    if in_usd:
+        ccy = t.securities.select("security_id", "currency_id")
+        fx = fx_usd(t, lo, end).withColumnRenamed("rate", "fx_rate")
+        px = (
+            px.join(ccy, "security_id", "left")
+            .join(fx, ["currency_id", "date"], "left")
+            .select("security_id", "date", F.try_divide("price", "fx_rate").alias("price"))
+            .where(F.col("price").isNotNull())
+        )
     grid = px.agg(F.sort_array(F.collect_set("date")).alias("g")).scalar()
     rows = secs.select("security_id", F.explode(grid).alias("date"))
     w = Window.partitionBy("security_id").orderBy("date")

@@ -111,11 +111,18 @@ def illiquid_tail(spark: SparkSession, root: str, accounts=None, end=None,
 
 
 def returns(spark: SparkSession, root: str, accounts=None, start=None, end=None,
-            time_frame: str = "12M", periodicity: str = "1d") -> DataFrame:
+            time_frame: str = "12M", periodicity: str = "1d", in_usd: bool = False) -> DataFrame:
     """Simple returns over 1, 5 or 10 grid rows for every security the portfolio held in the
     range, prices carried forward."""
     t, r = _setup(spark, root)
-    return rets.returns(t, accounts or r.accounts, start or r.start, end or r.end, time_frame, periodicity)
+    return rets.returns(t, accounts or r.accounts, start or r.start, end or r.end, time_frame,
+                        periodicity, in_usd=in_usd)
+
+
+def returns_usd(spark: SparkSession, root: str, accounts=None, start=None, end=None,
+                time_frame: str = "12M", periodicity: str = "1d") -> DataFrame:
+    """Returns of the portfolio's securities from prices converted to USD at the same day's rate."""
+    return returns(spark, root, accounts, start, end, time_frame, periodicity, in_usd=True)
 
 
 def covariance(spark: SparkSession, root: str, accounts=None, start=None, end=None,
@@ -470,15 +477,22 @@ WHERE r.remaining_adtv > 0 OR r.remaining_ex_own > 0
 """
 
 
-def _returns_cte(months: int, lag: int) -> str:
-    return f"""
+def _returns_cte(months: int, lag: int, usd: bool = False) -> str:
+    if usd:
+        price = "p.price / f.rate"
+        fx_join = ("JOIN securities s ON s.security_id = p.security_id "
+                   "JOIN fx_usd f ON f.currency_id = s.currency_id AND f.date = p.date AND f.rate <> 0")
+        fx_cte = FX_ALL_CTE + ","
+    else:
+        price, fx_join, fx_cte = "p.price", "", ""
+    return f"""{fx_cte}
 uni AS (
   SELECT DISTINCT p.security_id FROM positions p, review r
   WHERE p.source_id = 4 AND p.date BETWEEN r.start_date AND r.end_date
     AND p.fund_id IN (SELECT fund_id FROM main_funds)
 ),
 px AS (
-  SELECT p.security_id, p.date, p.price FROM prices p, review r
+  SELECT p.security_id, p.date, {price} AS price FROM prices p {fx_join}, review r
   WHERE p.source_id = 9 AND p.price_type_id = 6 AND p.price IS NOT NULL
     AND p.date >= CAST(r.end_date - INTERVAL {months} MONTH AS DATE) AND p.date <= r.end_date
     AND p.security_id IN (SELECT security_id FROM uni)
@@ -502,6 +516,8 @@ rets AS (
 
 RETURNS_SQL = f"WITH {REVIEW_SQL}, {_returns_cte(12, 1)} SELECT * FROM rets"
 
+RETURNS_USD_SQL = f"WITH {REVIEW_SQL}, {_returns_cte(12, 1, usd=True)} SELECT * FROM rets"
+
 COVARIANCE_SQL = f"""
 WITH {REVIEW_SQL}, {_returns_cte(12, 1)},
 pairs AS (

@@ -72,3 +72,19 @@ def test_momentum_monthly_growth_formula(tables):
     assert row.last_year_ret == pytest.approx(0.25)
     assert row.diff == pytest.approx(-0.15)
     assert row.rank_avg == 1.0 and row.pct_rank == 1.0
+
+
+def test_returns_in_usd_use_the_same_day_rate(tables):
+    a = "MX000001EQ00001"
+    t = tables(
+        funds=[(1, "F", "A1", "P")],
+        securities=[(a, a[:8], None, None, None, None, None, 7, None, None)],
+        positions=_held([a]),
+        prices=[(a, D1, 9, 6, 100.0, None), (a, D2, 9, 6, 110.0, None), (a, D3, 9, 6, 121.0, None)],
+        fx_rates=[(14, D1, 20.0), (14, D2, 22.0)],  # no rate on the last day
+    )
+    local = {r.date: r.ret for r in returns.returns(t, ["A1"], D3, D3).collect()}
+    usd = {r.date: r.ret for r in returns.returns(t, ["A1"], D3, D3, in_usd=True).collect()}
+    assert local[D2] == pytest.approx(0.10) and local[D3] == pytest.approx(0.10)
+    assert usd[D2] == pytest.approx(0.0)
+    assert D3 not in usd  # without a rate there is no USD price, so no grid date
