@@ -143,6 +143,12 @@ def momentum(spark: SparkSession, root: str, accounts=None, start=None, end=None
                          partitions=int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def momentum_cumulative(spark: SparkSession, root: str, accounts=None, start=None,
+                        end=None) -> DataFrame:
+    """Momentum with the prior-year return compounded over the twelve months before the last."""
+    return momentum(spark, root, accounts, start, end, method="cumulative")
+
+
 def committee_pack(spark: SparkSession, root: str, accounts=None, peers=None, start=None,
                    end=None, past=None) -> DataFrame:
     """The committee package as one long table of (section, item, metric, value).
@@ -532,7 +538,7 @@ FROM uni a CROSS JOIN uni b
 LEFT JOIN pairs p ON p.security_a = a.security_id AND p.security_b = b.security_id
 """
 
-MOMENTUM_SQL = f"""
+_MOMENTUM_TEMPLATE = f"""
 WITH {REVIEW_SQL}, {_returns_cte(14, 1)},
 g AS (
   SELECT r.security_id,
@@ -543,12 +549,16 @@ g AS (
                           THEN 1 + r.ret END), 1) AS g1,
     coalesce(product(CASE WHEN date_trunc('month', r.date)
                                = date_trunc('month', v.end_date) - INTERVAL 13 MONTH
-                          THEN 1 + r.ret END), 1) AS g13
+                          THEN 1 + r.ret END), 1) AS g13,
+    coalesce(product(CASE WHEN date_trunc('month', r.date)
+                               BETWEEN date_trunc('month', v.end_date) - INTERVAL 12 MONTH
+                                   AND date_trunc('month', v.end_date) - INTERVAL 1 MONTH
+                          THEN 1 + r.ret END), 1) AS g_year
   FROM rets r, review v GROUP BY r.security_id
 ),
 s AS (
   SELECT security_id, CASE WHEN g1 <> 0 THEN g0 / g1 END - 1 AS one_month_ret,
-         CASE WHEN g13 <> 0 THEN g1 / g13 END - 1 AS last_year_ret
+         {{last_year}} AS last_year_ret
   FROM g
 ),
 d AS (SELECT *, one_month_ret - last_year_ret AS diff FROM s),
@@ -569,3 +579,6 @@ SELECT security_id, one_month_ret, last_year_ret, diff,
   CASE WHEN diff IS NOT NULL THEN r_asc / n_nn END AS pct_rank
 FROM rk
 """
+MOMENTUM_SQL = _MOMENTUM_TEMPLATE.format(last_year="CASE WHEN g13 <> 0 THEN g1 / g13 END - 1")
+MOMENTUM_CUMULATIVE_SQL = _MOMENTUM_TEMPLATE.format(last_year="g_year - 1")
+

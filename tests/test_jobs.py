@@ -23,7 +23,8 @@ JOBS = [
     committee.turnover, committee.review_triggers, committee.upside_vs_quality,
     committee.exposure_trend, committee.adtv, committee.liquidation_curve,
     committee.liquidation_summary, committee.illiquid_tail, committee.returns, committee.returns_usd,
-    committee.covariance, committee.momentum, committee.committee_pack,
+    committee.covariance, committee.momentum, committee.momentum_cumulative,
+    committee.committee_pack,
     loads.feed_targets, loads.feed_ratings, loads.normalize_ratings, loads.rating_changes,
     loads.target_changes, loads.check_pending_targets, loads.vendor_universe,
     loads.vendor_prices, loads.missing_prices, loads.vendor_rejects,
