@@ -94,6 +94,20 @@ def newest_coverage(coverage: DataFrame, analysts: DataFrame) -> DataFrame:
     )
 
 
+def coverage_history(t, values, coverage: DataFrame, analysts: DataFrame,
+                     by: str = "issuer_id") -> DataFrame:
+    """Profiles of the securities matching ``values`` exactly (issuer ids, security
+    ids or ISINs), each with every coverage row of its issuer: analyst, name, start
+    and leave dates. A security of an uncovered issuer keeps one row with nulls."""
+    profiles = master.security_lookup(t, values, by)
+    rows = coverage.select("issuer_id", "row_id", "analyst_id", "date_in").join(
+        analysts.select("analyst_id", "analyst_name", "date_out"), "analyst_id", "left"
+    )
+    return profiles.join(rows, "issuer_id", "left").select(
+        *master.PROFILE_COLUMNS, "row_id", "analyst_id", "analyst_name", "date_in", "date_out"
+    )
+
+
 def new_securities(t, load_log: DataFrame, on_date, coverage: DataFrame,
                    analysts: DataFrame) -> DataFrame:
     """Profiles of the securities logged on ``on_date``, each with the newest

@@ -14,7 +14,7 @@ from fundlens.sources.tables import Tables
 DEFAULT_SEARCH_TERMS = ("infra", "corp")
 
 
-def _held_on(t, accounts, on_date) -> DataFrame:
+def held_on(t, accounts, on_date) -> DataFrame:
     """Securities held on a date by the given accounts (default book)."""
     funds = t.funds.where(F.col("account").isin(list(accounts))).select("fund_id")
     return (
@@ -44,7 +44,7 @@ def security_lookup(spark: SparkSession, root: str, values=None, by: str = "issu
     t = Tables(spark, root)
     if values is None:
         r = review(spark, root)
-        held = _held_on(t, r.accounts, r.end)
+        held = held_on(t, r.accounts, r.end)
         values = held.join(t.securities, "security_id").select("issuer_id").distinct()
     return ops.security_lookup(t, values, by)
 
@@ -67,7 +67,7 @@ def equity_characteristics(spark: SparkSession, root: str, security_ids=None) ->
     t = Tables(spark, root)
     if security_ids is None:
         r = review(spark, root)
-        security_ids = _held_on(t, r.accounts, r.end)
+        security_ids = held_on(t, r.accounts, r.end)
     return ops.equity_characteristics(t, security_ids)
 
 

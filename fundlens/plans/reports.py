@@ -18,6 +18,7 @@ from fundlens import config
 from fundlens.operators import master, reports
 from fundlens.plans.context import review
 from fundlens.plans.loads import _RATING_CHANGES_CTE, _TARGET_CHANGES_CTE, _scale_cte
+from fundlens.plans.master import held_on
 from fundlens.session import materialize
 from fundlens.sources.tables import Tables
 
@@ -46,6 +47,21 @@ def current_coverage(spark: SparkSession, root: str, coverage: DataFrame | None
     )
 
 
+def coverage_history(spark: SparkSession, root: str, values=None, by: str = "issuer_id",
+                     coverage: DataFrame | None = None,
+                     analysts: DataFrame | None = None) -> DataFrame:
+    """Full profiles with every coverage row; by default of the issuers the main
+    portfolio holds on the review end."""
+    t = Tables(spark, root)
+    if values is None:
+        r = review(spark, root)
+        values = held_on(t, r.accounts, r.end).join(t.securities, "security_id").select(
+            "issuer_id").distinct()
+    return reports.coverage_history(
+        t, values, t.input("coverage", coverage), t.input("analysts", analysts), by
+    )
+
+
 def new_securities(spark: SparkSession, root: str, on_date=None,
                    security_log: DataFrame | None = None, coverage: DataFrame | None = None,
                    analysts: DataFrame | None = None) -> DataFrame:

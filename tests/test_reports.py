@@ -83,3 +83,16 @@ def test_each_report_line_appears_once(spark, tables):
     got = {(r.price_direction, r.recommendation_direction) for r in lines}
     assert got == {("up", "up"), ("up", "down")}
     assert all(r.recipients == ["desk@example.com"] for r in lines)
+
+
+def test_coverage_history_keeps_every_coverage_row(spark, tables):
+    coverage, analysts = _coverage(spark)
+    t = tables(
+        issuers=[("A", "Name A", None, None, None, None), ("C", "Name C", None, None, None, None)],
+        securities=[("AEQ", "A", None, None, None, None, None, 13, None, None),
+                    ("CEQ", "C", None, None, None, None, None, 13, None, None)],
+    )
+    rows = reports.coverage_history(t, ["A", "C"], coverage, analysts).collect()
+    got = sorted((r.security_id, r.row_id, r.analyst_name) for r in rows)
+    # A keeps both coverage rows, the departed analyst's name included; C has none.
+    assert got == [("AEQ", 1, "One"), ("AEQ", 2, "Two"), ("CEQ", None, None)]
