@@ -13,6 +13,7 @@ from fundlens.plans import checks, committee, loads, master, reports, valuation
 JOBS = [
     valuation.fx_usd, valuation.prices_in_range, valuation.prices_usd,
     valuation.positions_in_range, valuation.market_value, valuation.price_waterfall,
+    valuation.price_waterfall_local,
     master.transactions_in_range, master.security_issuer, master.security_lookup,
     master.security_search, master.security_holders, master.equity_characteristics,
     master.fund_directory, master.rating_scale, master.rating_conversion,
