@@ -126,6 +126,8 @@ REVIEW_TOL_BP = 35
 REVIEW_Z_THRESHOLD = 1.645
 LIQUIDATION_DAYS = 126
 PARTICIPATION = 0.25
+# Participation rates of daily volume compared in the liquidity review.
+PARTICIPATION_RATES = (0.25, 0.20, 0.15, 0.10, 0.05)
 LOAD_COUNT_TOL_PCT = 10.0
 # Days before the check date searched first for the two newest load dates.
 CHECK_LOOKBACK_DAYS = 31

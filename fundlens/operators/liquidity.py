@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens import config
@@ -97,12 +97,37 @@ def liquidation_curve(
     ADTV makes the remainder grow; a security without ADTV adds nothing.
     """
     book = _book(t, accounts, end, horizon)
+    curve = _schedule(book, [participation], F.sequence(F.lit(1), F.lit(days)))
+    grid = _variant_days(t.securities.sparkSession, days)
+    return grid.join(curve.drop("participation"), ["variant", "day"], "left").select(
+        "variant", "day", "fund_perc_liquidated"
+    )
+
+
+def liquidation_by_rate(
+    t,
+    accounts: Sequence[str],
+    end,
+    rates: Sequence[float] = config.PARTICIPATION_RATES,
+    horizon: str = "3M",
+    days: int = config.LIQUIDATION_DAYS,
+) -> DataFrame:
+    """The liquidation curve on its first and last day at each participation rate."""
+    book = _book(t, accounts, end, horizon)
+    return _schedule(book, rates, F.array(F.lit(1), F.lit(days)))
+
+
+def _schedule(book: DataFrame, rates: Sequence[float], day_list: Column) -> DataFrame:
+    """Share liquidated per (participation, variant, day) in one aggregation.
+
+    Each holding is repeated for every rate, variant and day, so AUM, cash and
+    the amount sold come out of the same pass over the book.
+    """
     is_cash = asset_class("security_id") == config.CLASS_CASH
-    # One pass over the book: each holding is repeated for every (variant,
-    # day), and AUM, cash and the amount sold come out of one aggregation.
     per_day = book.select(
         "value",
         is_cash.alias("is_cash"),
+        F.explode(F.array(*[F.lit(float(r)) for r in rates])).alias("participation"),
         F.explode(
             F.array(
                 F.struct(F.lit("adtv").alias("variant"), F.col("adtv").alias("rate")),
@@ -110,21 +135,21 @@ def liquidation_curve(
             )
         ).alias("v"),
     ).select(
-        "value", "is_cash", "v.variant", "v.rate",
-        F.explode(F.sequence(F.lit(1), F.lit(days))).alias("day"),
+        "value", "is_cash", "participation", "v.variant", "v.rate",
+        F.explode(day_list).alias("day"),
     )
-    left = F.col("value") - F.col("day") * F.lit(participation) * F.col("rate")
+    left = F.col("value") - F.col("day") * F.col("participation") * F.col("rate")
     remaining = F.when(left < 0, F.lit(0.0)).otherwise(left)
     sells = ~F.col("is_cash") & F.col("value").isNotNull() & F.col("rate").isNotNull()
-    totals = per_day.groupBy("variant", "day").agg(
+    totals = per_day.groupBy("participation", "variant", "day").agg(
         F.sum("value").alias("aum"),
         F.coalesce(F.sum(F.when(F.col("is_cash"), F.col("value"))), F.lit(0.0)).alias("cash"),
         F.sum(F.when(sells, F.col("value") - remaining)).alias("sold"),
     )
-    grid = _variant_days(t.securities.sparkSession, days)
-    return grid.join(totals, ["variant", "day"], "left").select(
+    return totals.select(
+        "participation",
         "variant",
-        "day",
+        F.col("day").cast("int").alias("day"),
         (safe_div("cash", "aum") + F.coalesce(safe_div(F.col("sold"), F.col("aum")), F.lit(0.0)))
         .alias("fund_perc_liquidated"),
     )

@@ -103,6 +103,13 @@ def liquidation_summary(spark: SparkSession, root: str, accounts=None, end=None,
     return liquidity.liquidation_summary(t, accounts or r.accounts, end or r.end, participation, horizon)
 
 
+def liquidation_by_rate(spark: SparkSession, root: str, accounts=None, end=None,
+                        rates=config.PARTICIPATION_RATES, horizon: str = "3M") -> DataFrame:
+    """The liquidation curve on its first and last day at each participation rate."""
+    t, r = _setup(spark, root)
+    return liquidity.liquidation_by_rate(t, accounts or r.accounts, end or r.end, rates, horizon)
+
+
 def illiquid_tail(spark: SparkSession, root: str, accounts=None, end=None,
                   participation: float = config.PARTICIPATION, horizon: str = "3M") -> DataFrame:
     """Holdings that still have value left after the last selling day in either ADTV variant."""
@@ -466,6 +473,34 @@ curve AS (
 """
 
 LIQUIDATION_CURVE_SQL_FULL = LIQUIDATION_CURVE_SQL + " SELECT * FROM curve"
+
+LIQUIDATION_BY_RATE_SQL = _with_valuation(_MAIN, _END_DATE) + ", " + _ADTV_CTE + ", " + _BOOK_CTE + """,
+tot AS (SELECT sum(value) AS aum,
+               coalesce(sum(CASE WHEN substr(security_id, 9, 2) = 'CA' THEN value END), 0) AS cash
+        FROM book),
+long AS (
+  SELECT 'adtv' AS variant, value, adtv AS rate FROM book
+  WHERE substr(security_id, 9, 2) <> 'CA' AND value IS NOT NULL AND adtv IS NOT NULL
+  UNION ALL
+  SELECT 'adtv_ex_own', value, adtv_ex_own FROM book
+  WHERE substr(security_id, 9, 2) <> 'CA' AND value IS NOT NULL AND adtv_ex_own IS NOT NULL
+),
+rates AS (SELECT * FROM (VALUES (0.25), (0.20), (0.15), (0.10), (0.05)) t(participation)),
+days AS (SELECT * FROM (VALUES (1), (126)) t(day)),
+sched AS (
+  SELECT participation, variant, day,
+         sum(value - CASE WHEN value - day * participation * rate < 0 THEN 0
+                          ELSE value - day * participation * rate END) AS sold
+  FROM long, rates, days GROUP BY 1, 2, 3
+),
+grid AS (SELECT r.participation, v.variant, d.day
+         FROM rates r, (VALUES ('adtv'), ('adtv_ex_own')) v(variant), days d)
+SELECT CAST(g.participation AS DOUBLE) AS participation, g.variant, CAST(g.day AS INTEGER) AS day,
+       CASE WHEN tot.aum <> 0 THEN tot.cash / tot.aum END
+         + coalesce(CASE WHEN tot.aum <> 0 THEN s.sold / tot.aum END, 0) AS fund_perc_liquidated
+FROM grid g LEFT JOIN sched s
+  ON s.participation = g.participation AND s.variant = g.variant AND s.day = g.day, tot
+"""
 LIQUIDATION_SUMMARY_SQL = LIQUIDATION_CURVE_SQL + " SELECT * FROM curve WHERE day IN (1, 126)"
 
 ILLIQUID_TAIL_SQL = _with_valuation(_MAIN, _END_DATE) + ", " + _ADTV_CTE + ", " + _BOOK_CTE + """,

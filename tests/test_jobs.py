@@ -23,7 +23,7 @@ JOBS = [
     committee.portfolio_snapshots, committee.net_trades, committee.overlap,
     committee.turnover, committee.review_triggers, committee.upside_vs_quality,
     committee.exposure_trend, committee.adtv, committee.liquidation_curve,
-    committee.liquidation_summary, committee.illiquid_tail, committee.returns, committee.returns_usd,
+    committee.liquidation_summary, committee.liquidation_by_rate, committee.illiquid_tail, committee.returns, committee.returns_usd,
     committee.covariance, committee.momentum, committee.momentum_cumulative,
     committee.committee_pack,
     loads.feed_targets, loads.feed_ratings, loads.normalize_ratings, loads.rating_changes,

@@ -49,3 +49,24 @@ def test_liquidation_curve_and_tail(tables):
     assert liquidity.illiquid_tail(t, ["A1"], END).count() == 0
     summary = liquidity.liquidation_summary(t, ["A1"], END).collect()
     assert sorted({r.day for r in summary}) == [1, 126]
+
+
+def test_rates_table_agrees_with_the_curve(spark, data_dir):
+    import os
+
+    from fundlens.operators import liquidity as liq
+    from fundlens.plans.context import review
+    from fundlens.sources.tables import Tables
+
+    root = os.path.join(data_dir, "sf0.01")
+    r = review(spark, root)
+    t = Tables(spark, root)
+    by_rate = {(row.participation, row.variant, row.day): row.fund_perc_liquidated
+               for row in liq.liquidation_by_rate(t, r.accounts, r.end).collect()}
+    assert len(by_rate) == 5 * 2 * 2
+    for rate in (0.25, 0.05):
+        curve = {(row.variant, row.day): row.fund_perc_liquidated
+                 for row in liq.liquidation_curve(t, r.accounts, r.end, participation=rate).collect()}
+        for variant in ("adtv", "adtv_ex_own"):
+            for day in (1, 126):
+                assert by_rate[(rate, variant, day)] == pytest.approx(curve[(variant, day)])
