@@ -41,8 +41,7 @@ def feed_targets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_ratings(spark: SparkSession, root: str) -> DataFrame:
-    """Live internal-rating values from the research feed, one row per list element, as stored.
-    Live internal-rating values from the research feed, one row per list element, as stored."""
+    """Live internal-rating values from the research feed, one row per list element, as stored."""
     return feeds.feed_ratings(_tables(spark, root))
 
 
