@@ -205,7 +205,12 @@ def market_value(
         & (F.col("price_type_id") == price_type_id)
         & _in_range("date", start, end)
     ).select("security_id", "date", "price")
-    secs = t.securities.select("security_id", "issuer_id", "currency_id")
+    # Only the securities held in range: a small frame that adaptive execution
+    # can broadcast after measuring it, even when the security master is large.
+    held = hold.select("security_id").distinct()
+    secs = t.securities.select("security_id", "issuer_id", "currency_id").join(
+        held, "security_id", "left_semi"
+    )
     fx = fx_usd(t, start, end).withColumnRenamed("rate", "fx_rate")
     valued = (
         hold.join(px, ["security_id", "date"], "left")
