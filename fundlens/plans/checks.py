@@ -12,8 +12,8 @@ from fundlens.sources.tables import Tables
 
 
 def _run(fn):
-    def job(spark: SparkSession, root: str, end=None) -> DataFrame:
-        return fn(Tables(spark, root), end or review(spark, root).end)
+    def job(spark: SparkSession, root: str, end=None, delta_root: str | None = None) -> DataFrame:
+        return fn(Tables(spark, root, delta_root), end or review(spark, root).end)
 
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
@@ -44,17 +44,18 @@ def check_rating_runs(spark: SparkSession, root: str, end=None,
 
 
 def load_report(spark: SparkSession, root: str, end=None,
-                run_log: DataFrame | None = None) -> DataFrame:
+                run_log: DataFrame | None = None, delta_root: str | None = None) -> DataFrame:
     """Every daily load check as one table of results.
 
     The rating-run check is included when a run log is passed or a
-    ``rating_runs`` table is under ``root``.
+    ``rating_runs`` table is under ``root``. With ``delta_root`` the rows the
+    loads appended there are checked together with the stored ones.
     """
-    t = Tables(spark, root)
+    t = Tables(spark, root, delta_root)
     day = end or review(spark, root).end
     if run_log is None and t.has("rating_runs"):
         run_log = t.rating_runs
-    pending = check_pending_targets(spark, root, day)
+    pending = check_pending_targets(spark, root, day, delta_root)
     return checks.load_report(t, day, pending_targets=pending, run_log=run_log)
 
 

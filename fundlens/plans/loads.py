@@ -138,9 +138,13 @@ def target_price_load(spark: SparkSession, root: str, delta_root: str | None = N
     )
 
 
-def check_pending_targets(spark: SparkSession, root: str, end=None) -> DataFrame:
-    """Whether feed target changes wait to be loaded; pending and today's loaded counts."""
-    t = _tables(spark, root)
+def check_pending_targets(spark: SparkSession, root: str, end=None,
+                          delta_root: str | None = None) -> DataFrame:
+    """Whether feed target changes wait to be loaded; pending and today's loaded counts.
+
+    With ``delta_root`` the rows earlier loads appended there count as stored.
+    """
+    t = _tables(spark, root, delta_root)
     day = end or review(spark, root).end
     pending = changes.target_rows(t, changes.target_changes(t)).agg(F.count(F.lit(1))).scalar()
     loaded = t.targets.where(F.col("date") == F.lit(day)).agg(F.count(F.lit(1))).scalar()

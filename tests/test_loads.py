@@ -73,3 +73,18 @@ def test_gscore_loads_from_frames(spark, data_dir, tables):
     assert ids[1] not in got
     again = loads.gscore_feed_load(spark, root, esg_forms=forms, delta_root=delta).count()
     assert again == 0
+
+
+def test_pending_targets_see_appended_rows(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    delta = tempfile.mkdtemp(prefix="fundlens-delta-")
+    before = loads.check_pending_targets(spark, root, delta_root=delta).first()
+    assert before.pending > 0 and not before.passed
+    loads.target_price_load(spark, root, delta_root=delta).collect()
+    after = loads.check_pending_targets(spark, root, delta_root=delta).first()
+    # Loaded changes stop being pending; a new target without a recommendation stays
+    # pending, because stored targets without one are not part of the target history.
+    assert after.pending <= before.pending
+    assert spark.read.parquet(os.path.join(delta, "targets")).count() > 0
+    base_only = loads.check_pending_targets(spark, root).first()
+    assert base_only.pending == before.pending
