@@ -7,6 +7,8 @@ without a size check.
 
 from __future__ import annotations
 
+import warnings
+
 # Price types stored in ``prices.price_type_id``.
 PRICE_CLEAN = 1
 PRICE_DIRTY = 2
@@ -143,10 +145,18 @@ PER_HUNDRED_FUNDS = [18, 19, 20, 21]
 
 
 def horizon_months(time_frame: str) -> int:
-    """Months of look-back for a horizon code such as ``'3M'`` or ``'1Y'``."""
+    """Months of look-back for a horizon code such as ``'3M'`` or ``'1Y'``; an unknown
+    code falls back to three months, with a warning."""
+    if time_frame not in HORIZON_MONTHS:
+        warnings.warn(f"unknown horizon {time_frame!r}; using {HORIZON_FALLBACK_MONTHS} months",
+                      stacklevel=2)
     return HORIZON_MONTHS.get(time_frame, HORIZON_FALLBACK_MONTHS)
 
 
 def periodicity_rows(periodicity: str) -> int:
-    """Grid rows between the two prices of one return."""
+    """Grid rows between the two prices of one return; an unknown code falls back to
+    one row, with a warning."""
+    if periodicity not in PERIODICITY_ROWS:
+        warnings.warn(f"unknown periodicity {periodicity!r}; using {PERIODICITY_FALLBACK_ROWS} row",
+                      stacklevel=2)
     return PERIODICITY_ROWS.get(periodicity, PERIODICITY_FALLBACK_ROWS)

@@ -45,3 +45,13 @@ def test_previous_date_found_beyond_the_recent_window(tables):
     assert (fresh.newest, fresh.previous, fresh.passed) == (D1, old, True)
     only_one = checks.check_fx_fresh(tables(fx_rates=[(14, D0, 1.0)]), D1).collect()[0]
     assert (only_one.newest, only_one.previous, only_one.passed) == (D0, None, False)
+
+
+def test_unknown_horizon_falls_back_with_a_warning():
+    import pytest
+
+    with pytest.warns(UserWarning):
+        assert config.horizon_months("5Y") == 3
+    with pytest.warns(UserWarning):
+        assert config.periodicity_rows("3d") == 1
+    assert config.horizon_months("1Y") == 12 and config.periodicity_rows("2w") == 10
