@@ -156,14 +156,26 @@ def momentum_cumulative(spark: SparkSession, root: str, accounts=None, start=Non
     return momentum(spark, root, accounts, start, end, method="cumulative")
 
 
+def _return_summary(t, accounts, start, end) -> DataFrame:
+    """Per security over the look-back: number of daily returns, their mean and sample
+    standard deviation, and the compounded return."""
+    daily = rets.returns(t, accounts, start, end)
+    return daily.groupBy("security_id").agg(
+        F.count("ret").cast("double").alias("n_returns"),
+        F.avg("ret").alias("mean_return"),
+        F.stddev_samp("ret").alias("volatility"),
+        (F.product(F.when(F.col("ret").isNotNull(), 1 + F.col("ret"))) - 1).alias("cumulative_return"),
+    )
+
+
 def committee_pack(spark: SparkSession, root: str, accounts=None, peers=None, start=None,
                    end=None, past=None) -> DataFrame:
     """The committee package as one long table of (section, item, metric, value).
 
     Sections: overlap weights and moves per issuer, the liquidation summary,
-    ADTV per security, monthly turnover, momentum per security and the
-    review triggers. Each section is its own distributed query; the union is
-    a report of a few rows per holding.
+    ADTV per security, monthly turnover, return statistics and momentum per
+    security, and the review triggers. Each section is its own distributed
+    query; the union is a report of a few rows per holding.
     """
     base, r = _setup(spark, root)
     acc, prs = accounts or r.accounts, peers or r.peers
@@ -192,6 +204,8 @@ def committee_pack(spark: SparkSession, root: str, accounts=None, peers=None, st
         long(liquidity.adtv(t, acc, e), "adtv", F.col("security_id"), ["adtv", "adtv_ex_own"]),
         long(portfolio.turnover(t, acc, s, e), "turnover", F.col("label"),
              ["mean_aum", "buys", "sells", "turnover"]),
+        long(_return_summary(t, acc, s, e), "returns", F.col("security_id"),
+             ["n_returns", "mean_return", "volatility", "cumulative_return"]),
         long(rets.momentum(t, acc, s, e), "momentum", F.col("security_id"),
              ["one_month_ret", "last_year_ret", "diff", "rank_avg"]),
         long(portfolio.review_triggers(t, acc, p, e), "review_triggers",
