@@ -1,0 +1 @@
+"""Column expressions, per-key patterns and distributed ranks shared by the operators."""

@@ -1,0 +1 @@
+"""Incremental loads of files as they arrive, with Structured Streaming."""
