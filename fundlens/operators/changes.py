@@ -9,27 +9,39 @@ per side whatever the size of either.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens import config
 from fundlens.functions.columns import as_date, asset_class, lookup, recommendation_label
 from fundlens.functions.grouping import latest_per_key
+from fundlens.functions.ranks import value_positions
 from fundlens.operators import feeds, master
 
 NOTCH_OF_SCORE = dict(zip(config.RATING_SCORES, config.RATING_NOTCHES))
 
 
-def with_new_row_ids(rows: DataFrame, stored: DataFrame, name: str = "row_id") -> DataFrame:
-    """``rows`` with unique ids above every stored id.
+def with_new_row_ids(rows: DataFrame, stored: DataFrame, name: str = "row_id",
+                     order: list[str] | None = None, partitions: int = 8) -> DataFrame:
+    """``rows`` numbered above every stored id, in the order of ``order`` (default all
+    columns, ascending, nulls first).
 
-    Ids are ``max(stored) + 1 + monotonically_increasing_id()``: unique and
-    increasing within a run without moving rows to one task. They are not
-    consecutive, and the caller materialises the rows before writing so that
-    a retried task cannot renumber them.
+    The numbering is a distributed prefix count over the distinct keys (see
+    :func:`fundlens.functions.ranks.value_positions`), so it is the same in
+    every run and on every retry, and no task ever holds all the rows. Exact
+    copies of a row take consecutive ids.
     """
+    order = list(order or rows.columns)
     top = stored.agg(F.coalesce(F.max(name), F.lit(0)).alias("m")).scalar()
-    return rows.withColumn(name, (top + 1 + F.monotonically_increasing_id()).cast("bigint"))
+    keyed = rows.withColumn("_key", F.struct(*[F.col(c) for c in order]))
+    pos = value_positions(keyed, "_key", partitions).select(
+        "_key", (F.col("n") - F.col("above") - F.col("c")).alias("_before")
+    )
+    copy = F.row_number().over(Window.partitionBy("_key").orderBy(*[F.col(c) for c in rows.columns]))
+    return keyed.join(pos, "_key").select(
+        *[F.col(c) for c in rows.columns],
+        (top + F.col("_before") + copy).cast("bigint").alias(name),
+    )
 
 
 # ---------------------------------------------------------------- internal ratings

@@ -55,3 +55,17 @@ def test_valuation_does_not_depend_on_partitioning(spark, data_dir):
         assert a[:9] == b[:9]
         for x, y in zip(a[9:], b[9:]):
             assert (x is None and y is None) or abs(x - y) <= 1e-9 * max(1.0, abs(x))
+
+
+def test_new_row_ids_are_dense_ordered_and_repeatable(spark):
+    from fundlens.operators.changes import with_new_row_ids
+
+    stored = spark.createDataFrame([(5,), (17,)], "row_id bigint")
+    rows = [("b", 2.0), ("a", None), ("a", 1.0), ("c", 3.0), ("a", 1.0)]  # one exact copy
+    df = spark.createDataFrame(rows, "k string, v double")
+    first = sorted(((r.row_id, r.k, r.v) for r in with_new_row_ids(df, stored).collect()))
+    again = sorted(((r.row_id, r.k, r.v)
+                    for r in with_new_row_ids(df.repartition(4), stored, partitions=3).collect()))
+    assert first == again
+    # Ordered by the columns, nulls first; the two copies take consecutive ids.
+    assert first == [(18, "a", None), (19, "a", 1.0), (20, "a", 1.0), (21, "b", 2.0), (22, "c", 3.0)]
