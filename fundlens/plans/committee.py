@@ -631,3 +631,42 @@ FROM rk
 MOMENTUM_SQL = _MOMENTUM_TEMPLATE.format(last_year="CASE WHEN g13 <> 0 THEN g1 / g13 END - 1")
 MOMENTUM_CUMULATIVE_SQL = _MOMENTUM_TEMPLATE.format(last_year="g_year - 1")
 
+
+
+def _long(source: str, section: str, item: str, metrics: list[str], where: str = "TRUE") -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{section}' AS section, CAST({item} AS VARCHAR) AS item, '{m}' AS metric, "
+        f"CAST({m} AS DOUBLE) AS value FROM {source} WHERE {where}"
+        for m in metrics
+    )
+
+
+RETURN_SUMMARY_SQL = f"""WITH {REVIEW_SQL}, {_returns_cte(12, 1)}
+SELECT security_id, CAST(count(ret) AS DOUBLE) AS n_returns, avg(ret) AS mean_return,
+       stddev_samp(ret) AS volatility, product(1 + ret) - 1 AS cumulative_return
+FROM rets GROUP BY security_id"""
+
+COMMITTEE_PACK_SQL = f"""WITH
+ov AS ({OVERLAP_SQL}),
+lq AS ({LIQUIDATION_SUMMARY_SQL}),
+ad AS ({ADTV_SQL}),
+tu AS ({TURNOVER_SQL}),
+rs AS ({RETURN_SUMMARY_SQL}),
+mo AS ({MOMENTUM_SQL}),
+rt AS ({REVIEW_TRIGGERS_SQL})
+{_long("ov", "overlap", "issuer_id", ["mkt_value_usd", "weight", "diff_weight", "diff_position"],
+       "status IS NOT NULL")}
+UNION ALL
+{_long("lq", "liquidity", "variant || ':' || CAST(day AS VARCHAR)", ["fund_perc_liquidated"])}
+UNION ALL
+{_long("ad", "adtv", "security_id", ["adtv", "adtv_ex_own"])}
+UNION ALL
+{_long("tu", "turnover", "label", ["mean_aum", "buys", "sells", "turnover"])}
+UNION ALL
+{_long("rs", "returns", "security_id",
+       ["n_returns", "mean_return", "volatility", "cumulative_return"])}
+UNION ALL
+{_long("mo", "momentum", "security_id", ["one_month_ret", "last_year_ret", "diff", "rank_avg"])}
+UNION ALL
+{_long("rt", "review_triggers", "CAST(fund_id AS VARCHAR) || ':' || security_id",
+       ["end_weight", "ret", "contribution"])}"""
