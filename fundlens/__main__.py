@@ -1,6 +1,6 @@
 """Run one job over a folder of tables and write its result.
 
-    spark-submit --py-files fundlens.zip -m fundlens committee.overlap /data/master /data/out/overlap
+    spark-submit --py-files fundlens.zip fundlens/__main__.py committee.overlap /data/master /data/out/overlap
     python -m fundlens checks.load_report /data/master /data/out/load_report --format csv
 
 The job is ``<plan module>.<function>`` from :mod:`fundlens.plans` (valuation,
