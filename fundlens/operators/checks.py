@@ -75,9 +75,12 @@ def fx_check_dates(t, end) -> tuple[Column, Column]:
     return _two_newest(_expected_fx(t).select("date"), end)
 
 
-def check_fx_fresh(t, end) -> DataFrame:
-    """Whether ``end`` is one of the two newest FX dates of the expected currencies."""
-    newest, previous = fx_check_dates(t, end)
+def check_fx_fresh(t, end, dates: tuple[Column, Column] | None = None) -> DataFrame:
+    """Whether ``end`` is one of the two newest FX dates of the expected currencies.
+
+    ``dates`` are the two check dates when a caller has already found them.
+    """
+    newest, previous = dates or fx_check_dates(t, end)
     e = as_date(end)
     passed = F.coalesce((newest == e) | (previous == e), F.lit(False))
     return _one_row(
@@ -97,28 +100,30 @@ def check_fx_missing(t, end) -> DataFrame:
     )
 
 
-def _fx_on_check_dates(t, end) -> DataFrame:
-    newest, previous = fx_check_dates(t, end)
+def _fx_on_check_dates(t, end, dates=None) -> DataFrame:
+    newest, previous = dates or fx_check_dates(t, end)
     return _expected_fx(t).where((F.col("date") == newest) | (F.col("date") == previous))
 
 
-def check_fx_invalid(t, end) -> DataFrame:
+def check_fx_invalid(t, end, dates: tuple[Column, Column] | None = None) -> DataFrame:
     """FX rows of the check dates whose rate is null or not positive."""
-    return _fx_on_check_dates(t, end).where(
+    return _fx_on_check_dates(t, end, dates).where(
         F.col("rate").isNull() | (F.col("rate") <= 0)
     ).select("currency_id", "date", "rate")
 
 
-def check_fx_duplicates(t, end) -> DataFrame:
+def check_fx_duplicates(t, end, dates: tuple[Column, Column] | None = None) -> DataFrame:
     """FX rows of the check dates sharing currency and date with another row."""
-    rows = _fx_on_check_dates(t, end).select("currency_id", "date", "rate")
+    rows = _fx_on_check_dates(t, end, dates).select("currency_id", "date", "rate")
     return duplicated(rows, ["currency_id", "date"], "copies")
 
 
-def check_fx_moves(t, end, tol_pct: float = config.FX_MOVE_TOL_PCT) -> DataFrame:
+def check_fx_moves(t, end, tol_pct: float = config.FX_MOVE_TOL_PCT,
+                   dates: tuple[Column, Column] | None = None) -> DataFrame:
     """Percent move of each expected rate between the check dates; empty unless the
     freshness, missing, invalid and duplicate checks all pass."""
-    newest, previous = fx_check_dates(t, end)
+    dates = dates or fx_check_dates(t, end)
+    newest, previous = dates
     fx = _expected_fx(t)
     expected = _spark(t).createDataFrame(
         [(c,) for c in config.EXPECTED_FX_FEED_IDS], "currency_id int"
@@ -133,10 +138,10 @@ def check_fx_moves(t, end, tol_pct: float = config.FX_MOVE_TOL_PCT) -> DataFrame
         F.coalesce(F.abs(pct) < tol_pct, F.lit(False)).alias("passed"),
     )
     gate = (
-        check_fx_fresh(t, end).select("passed").scalar()
+        check_fx_fresh(t, end, dates).select("passed").scalar()
         & (check_fx_missing(t, end).agg(F.count(F.lit(1))).scalar() == 0)
-        & (check_fx_invalid(t, end).agg(F.count(F.lit(1))).scalar() == 0)
-        & (check_fx_duplicates(t, end).agg(F.count(F.lit(1))).scalar() == 0)
+        & (check_fx_invalid(t, end, dates).agg(F.count(F.lit(1))).scalar() == 0)
+        & (check_fx_duplicates(t, end, dates).agg(F.count(F.lit(1))).scalar() == 0)
     )
     return rows.where(gate)
 
@@ -300,15 +305,17 @@ def load_report(t, end, pending_targets: DataFrame | None = None,
     one row per measured key; pass/fail checks one row each.
     """
     fail, ok = F.lit("fail"), F.lit("pass")
-    fresh = check_fx_fresh(t, end)
+    dates = fx_check_dates(t, end)
+    fresh = check_fx_fresh(t, end, dates)
     parts = [
         _rows(fresh, "fx_fresh", F.col("end_date"), F.when(F.col("passed"), ok).otherwise(fail),
               F.concat_ws(",", F.col("newest").cast("string"), F.col("previous").cast("string"))),
         _rows(check_fx_missing(t, end), "fx_missing", F.col("currency_id"), fail, F.col("date")),
-        _rows(check_fx_invalid(t, end), "fx_invalid", F.col("currency_id"), fail, F.col("rate")),
-        _rows(check_fx_duplicates(t, end), "fx_duplicates", F.col("currency_id"), fail,
+        _rows(check_fx_invalid(t, end, dates), "fx_invalid", F.col("currency_id"), fail,
+              F.col("rate")),
+        _rows(check_fx_duplicates(t, end, dates), "fx_duplicates", F.col("currency_id"), fail,
               F.col("copies")),
-        _rows(check_fx_moves(t, end), "fx_moves", F.col("currency_id"),
+        _rows(check_fx_moves(t, end, dates=dates), "fx_moves", F.col("currency_id"),
               F.when(F.col("passed"), ok).otherwise(fail), F.col("pct_change"),
               F.lit(config.FX_MOVE_TOL_PCT)),
         _rows(check_price_counts(t, end), "price_counts",
