@@ -88,3 +88,35 @@ def test_pending_targets_see_appended_rows(spark, data_dir):
     assert spark.read.parquet(os.path.join(delta, "targets")).count() > 0
     base_only = loads.check_pending_targets(spark, root).first()
     assert base_only.pending == before.pending
+
+
+def test_pending_targets_clear_after_the_load(spark):
+    import datetime as dt
+
+    from fundlens.sources.tables import SCHEMAS
+
+    day = dt.date(2022, 6, 30)
+    # A made-up master: one equity whose feed target moved from 100 to 120 with a buy.
+    rows = {
+        "issuers": [("US000001", "Name", "AL", None, None, None)],
+        "securities": [("US000001EQ00001", "US000001", None, None, None, None, None, 13, None, None)],
+        "funds": [(1, "Fund", "A1", "P")],
+        "positions": [(1, "US000001EQ00001", day, 4, 10.0)],
+        "targets": [(7, "US000001EQ00001", 0, 100.0, dt.date(2022, 1, 3))],
+        "estimates": [("e1", "US000001", 39, 1, day, [("2023", "120")]),
+                      ("e2", "US000001", 43, 1, day, [("2023", "BUY")])],
+    }
+    root = tempfile.mkdtemp(prefix="fundlens-master-")
+    for name, schema in SCHEMAS.items():
+        if name in rows or name in ("prices", "fx_rates", "transactions", "vendor_quotes",
+                                    "ratings", "gscores"):
+            spark.createDataFrame(rows.get(name, []), schema).write.parquet(
+                os.path.join(root, f"{name}.parquet"))
+    delta = tempfile.mkdtemp(prefix="fundlens-delta-")
+    before = loads.check_pending_targets(spark, root, delta_root=delta).first()
+    assert (before.pending, before.passed) == (1, False)
+    loaded = loads.target_price_load(spark, root, delta_root=delta).collect()
+    assert [(r.security_id, r.change_type, r.recommendation_id) for r in loaded] == [
+        ("US000001EQ00001", "changed", 1)]
+    after = loads.check_pending_targets(spark, root, delta_root=delta).first()
+    assert (after.pending, after.loaded_today, after.passed) == (0, 1, True)
