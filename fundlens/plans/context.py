@@ -3,7 +3,8 @@
 A job run without explicit dates reviews the newest book: ``end`` is the
 newest date of the default position source, ``past`` the newest such date
 before ``end``'s month (the previous month's close) and ``start`` the first day
-of ``end``'s quarter. The main portfolio defaults to the portfolio code with
+of ``end``'s quarter. Both dates come from one pass over the book's dates that
+keeps the newest date of each calendar month. The main portfolio defaults to the portfolio code with
 the most accounts, and the peers to every other account that belongs to a
 portfolio. Each value is one small aggregate over the tables, computed once
 per folder.
@@ -40,11 +41,15 @@ def review(spark: SparkSession, root: str) -> Review:
         return _CACHE[root]
     t = Tables(spark, root)
     book = t.positions.where(F.col("source_id") == config.POSITION_SOURCE_DEFAULT)
-    end = book.agg(F.max("date")).first()[0]
-    if end is None:
+    # One pass: the newest book date of each calendar month (one row per month).
+    month_ends = sorted(
+        r.last for r in book.groupBy(F.trunc("date", "month").alias("month"))
+        .agg(F.max("date").alias("last")).collect()
+    )
+    if not month_ends:
         raise ValueError(f"no positions of source {config.POSITION_SOURCE_DEFAULT} under {root}")
-    month_start = end.replace(day=1)
-    past = book.where(F.col("date") < F.lit(month_start)).agg(F.max("date")).first()[0]
+    end = month_ends[-1]
+    past = month_ends[-2] if len(month_ends) > 1 else None
     start = dt.date(end.year, 3 * ((end.month - 1) // 3) + 1, 1)
     # The fund table has one row per account, a small fixed-size table.
     funds = t.funds.where(F.col("portfolio").isNotNull()).select("portfolio", "account").collect()

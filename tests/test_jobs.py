@@ -118,3 +118,16 @@ def test_daily_valuation_rerun_of_one_date_replaces_that_date_only(spark, data_d
     assert after == before
     assert files(day) != old  # that date was written again
     assert {d: files(d) for d in before if d != day} == others  # no other date was touched
+
+
+def test_review_defaults(spark, data_dir):
+    from fundlens.plans.context import review
+
+    r = review(spark, os.path.join(data_dir, "sf0.01"))
+    positions = spark.read.parquet(os.path.join(data_dir, "sf0.01", "positions.parquet"))
+    book = positions.where("source_id = 4")
+    end = book.agg(F.max("date")).first()[0]
+    past = book.where(F.col("date") < F.lit(end.replace(day=1))).agg(F.max("date")).first()[0]
+    assert (r.end, r.past) == (end, past)
+    assert r.start == dt.date(end.year, 3 * ((end.month - 1) // 3) + 1, 1)
+    assert r.accounts and not set(r.accounts) & set(r.peers)
