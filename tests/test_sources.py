@@ -89,3 +89,15 @@ def test_command_line_writes_a_job_result(spark, data_dir):
     assert spark.read.json(out).count() == 24
     with pytest.raises(SystemExit):
         resolve("os.system")
+
+
+def test_vendor_vector_csv_round_trip(spark, data_dir):
+    quotes = spark.read.parquet(os.path.join(data_dir, "sf0.001", "vendor_quotes.parquet"))
+    out = os.path.join(_folder(), "vector")
+    (quotes.write.option("header", True).option("dateFormat", files.DAY_FIRST)
+     .csv(out))
+    back = files.read_vendor_vector(spark, out)
+    cols = quotes.columns
+    assert back.columns == cols
+    assert back.exceptAll(quotes.select(*cols)).count() == 0
+    assert quotes.select(*cols).exceptAll(back).count() == 0
