@@ -75,13 +75,13 @@ def _sketches(size: int):
 
 def _full_sets(size: int):
     @F.arrow_udf(BinaryType())
-    def full(texts: pa.Array) -> pa.Array:
-        sets: list[bytes] = []
-        for words in word_runs(texts):
-            owner, hashes = shingles(words, size)
-            ends = np.cumsum(np.bincount(owner, minlength=words.n_texts))
-            sets += [part.tobytes() for part in np.split(hashes, ends[:-1])]
-        return pa.array(sets, pa.binary())
+    def full(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for words in word_runs(texts):
+                owner, hashes = shingles(words, size)
+                ends = np.cumsum(np.bincount(owner, minlength=words.n_texts))
+                sets = np.split(hashes, ends[:-1])
+                yield pa.array([part.tobytes() for part in sets], pa.binary())
 
     return full
 

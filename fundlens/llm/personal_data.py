@@ -10,6 +10,7 @@ the other strings that follow it as identifiers too.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from fundlens.llm.words import text_slices
 from fundlens.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
@@ -197,7 +199,13 @@ _BROADCAST_ROWS = 100_000
 
 
 @F.arrow_udf(StringType())
-def _masked(texts: pa.Array, more: pa.Array) -> pa.Array:
+def _masked(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for texts, more in batches:
+        for part in text_slices(texts):
+            yield _mask(texts[part], more[part])
+
+
+def _mask(texts: pa.Array, more: pa.Array) -> pa.Array:
     out = []
     for value, extra in zip(texts, more, strict=True):
         text = value.as_py()

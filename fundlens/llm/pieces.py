@@ -12,6 +12,7 @@ result equals the reference's for every text.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,10 +23,11 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 from tokenizers import Tokenizer, models, normalizers
 
+from fundlens.llm.words import text_slices
+
 MARK = "▁"
-# Encoded stretches a worker remembers before it starts afresh.
-REMEMBERED = 500_000
-_RUN_CHARS = 1 << 20
+# Encoded stretches a worker collects before it forgets those not met since the last time.
+REMEMBERED = 80_000
 
 # Kinds of models and pieces, as the model format numbers them.
 _UNIGRAM, _BPE = 1, 2
@@ -80,6 +82,7 @@ class PieceCodec:
         rules.ClearField("precompiled_charsmap")
         self._reference = SentencePieceProcessor(model_proto=proto.SerializeToString())
         self._known: dict[str, bytes] = {}
+        self._before: dict[str, bytes] = {}
         self.compared = self.differing = 0
 
     def normalize(self, text: str) -> str:
@@ -91,10 +94,12 @@ class PieceCodec:
         return self._prefix + text.replace(" ", MARK) if text else ""
 
     def _learn(self, stretches: set[str]) -> None:
-        new = list(stretches.difference(self._known))
-        if len(self._known) + len(new) > REMEMBERED:
-            self._known.clear()
-            new = list(stretches)
+        if len(self._known) > REMEMBERED:
+            self._before, self._known = self._known, {}
+        new = stretches.difference(self._known)
+        met = new.intersection(self._before)
+        self._known.update((s, self._before[s]) for s in met)
+        new = list(new - met)
         ours = self._backend.encode_batch_fast(new, add_special_tokens=False)
         theirs = self._reference.encode(new, num_threads=1)
         for stretch, mine, ids in zip(new, ours, theirs, strict=True):
@@ -104,20 +109,12 @@ class PieceCodec:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one row, and the offsets of each text's ids."""
-        rows: list[bytes] = []
-        waiting: list[list[str]] = []
-        chars = 0
-        for i, text in enumerate(texts, 1):
-            waiting.append(self._stretches.findall(self.normalize(text)))
-            chars += len(text)
-            if chars > _RUN_CHARS or i == len(texts):
-                self._learn(set().union(*waiting))
-                rows += [b"".join([self._known[s] for s in found]) for found in waiting]
-                waiting.clear()
-                chars = 0
+        rows = [self._stretches.findall(self.normalize(text)) for text in texts]
+        self._learn(set().union(*rows))
+        encoded = [b"".join([self._known[s] for s in row]) for row in rows]
         offsets = np.zeros(len(texts) + 1, dtype=np.int32)
-        np.cumsum([len(row) // 4 for row in rows], out=offsets[1:])
-        return np.frombuffer(b"".join(rows), dtype=np.int32), offsets
+        np.cumsum([len(row) // 4 for row in encoded], out=offsets[1:])
+        return np.frombuffer(b"".join(encoded), dtype=np.int32), offsets
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of one sequence of ids; bytes that are no valid text become U+FFFD."""
@@ -157,15 +154,16 @@ def encode_pieces(text: Column, model_file: str) -> Column:
     model = _model(model_file)
 
     @F.arrow_udf("struct<ids: array<int>, round_trip: boolean>")
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(model)
-        plain = [value or "" for value in texts.to_pylist()]
-        ids, offsets = codec.encode(plain)
-        same = [codec.decode(ids[a:b]) == t for a, b, t in zip(offsets, offsets[1:], plain)]
-        return pa.StructArray.from_arrays(
-            [pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)), pa.array(same, pa.bool_())],
-            ["ids", "round_trip"],
-        )
+        for texts in batches:
+            for part in text_slices(texts):
+                plain = [value or "" for value in texts[part].to_pylist()]
+                ids, offsets = codec.encode(plain)
+                ends = zip(offsets, offsets[1:], plain, strict=False)
+                same = [codec.decode(ids[a:b]) == text for a, b, text in ends]
+                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
+                yield pa.StructArray.from_arrays([lists, pa.array(same, pa.bool_())], ["ids", "round_trip"])
 
     return encode(text)
 

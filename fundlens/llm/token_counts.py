@@ -20,9 +20,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-# Pre-tokens whose piece count a worker remembers before it starts afresh.
-REMEMBERED = 600_000
-_RUN_CHARS = 1 << 20
+from fundlens.llm.words import text_slices
+
+# Pre-tokens a worker collects before it forgets those not met since the last time.
+REMEMBERED = 150_000
 
 # Python splits at four control characters that Unicode does not class as white space.
 _CONTROL = re.compile("[\x1c-\x1f]")
@@ -49,18 +50,18 @@ class PieceCounts(dict):
         self._tokenizer = Tokenizer.from_str(definition)
         self._model = self._tokenizer.model
         self._words: dict[str, int] = {}
+        self._before: dict[str, int] = {}
         self._pattern = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         special = "|".join(re.escape(t["content"]) for t in parts["added_tokens"])
         self._special = re.compile(special or "(?!)")
 
     def learn(self, tokens: set[str]) -> None:
-        new = tokens.difference(self)
-        if len(self) + len(new) > REMEMBERED:
+        if len(self) > REMEMBERED:
+            self._before = dict(self)
             self.clear()
             self._words.clear()
-            new = tokens
-        for token in new:
-            self[token] = self._count(token)
+        for token in tokens.difference(self):
+            self[token] = self._before.get(token) or self._count(token)
 
     def _count(self, token: str) -> int:
         if self._special.search(token):
@@ -120,18 +121,9 @@ def token_count(text: Column, tokenizer_file: str) -> Column:
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = _piece_counts(definition)
         for texts in batches:
-            totals: list[int] = []
-            waiting: list[Counter] = []
-            chars = 0
-            for i, value in enumerate(texts, 1):
-                text = value.as_py() or ""
-                waiting.append(pre_tokens(text))
-                chars += len(text)
-                if chars > _RUN_CHARS or i == len(texts):
-                    pieces.learn(set().union(*waiting))
-                    totals += [sum(pieces[t] * n for t, n in found.items()) for found in waiting]
-                    waiting.clear()
-                    chars = 0
-            yield pa.array(totals, pa.int64())
+            for part in text_slices(texts):
+                found = [pre_tokens(value or "") for value in texts[part].to_pylist()]
+                pieces.learn(set().union(*found))
+                yield pa.array([sum(pieces[t] * n for t, n in f.items()) for f in found], pa.int64())
 
     return count(text)

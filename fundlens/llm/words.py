@@ -1,6 +1,6 @@
 """Word hashes of whole Arrow text batches, computed on their bytes with numpy.
 
-A batch is worked through in runs of whole texts of about two megabytes, so memory does
+A batch is worked through in runs of whole texts of about half a megabyte, so memory does
 not depend on the batch size. Words are separated by a table of separator bytes; bytes
 above 0x7F always belong to words, and A-Z count as a-z.
 """
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 19
 
 _rng = np.random.default_rng(20240229)
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -57,6 +57,16 @@ def _power(base: int, n: int) -> np.ndarray:
     return have[: n + 1]
 
 
+def text_slices(texts: pa.Array) -> Iterator[slice]:
+    """Slices of a batch that hold about half a megabyte of whole texts each.
+
+    Operators that return much for each text answer slice by slice, so that a batch's
+    results are never in memory together.
+    """
+    for first, _, offsets in text_runs(texts):
+        yield slice(first, first + len(offsets) - 1)
+
+
 def text_runs(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, offsets) of runs of whole texts; a null counts as empty."""
     if texts.null_count:
