@@ -36,13 +36,6 @@ def latest_per_key(
     return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in payload])
 
 
-def with_key_counts(df: DataFrame, keys: Sequence[str], name: str = "copies") -> DataFrame:
-    """Every row of ``df`` with the number of rows sharing its key (nulls equal)."""
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-    cond = [df[k].eqNullSafe(counts[k]) for k in keys]
-    return df.join(counts, cond, "inner").select(df["*"], counts[name])
-
-
 def duplicated(df: DataFrame, keys: Sequence[str], name: str = "copies") -> DataFrame:
     """Rows whose key occurs more than once, all copies kept (nulls count as equal)."""
     counts = (
@@ -51,8 +44,3 @@ def duplicated(df: DataFrame, keys: Sequence[str], name: str = "copies") -> Data
     cond = [df[k].eqNullSafe(counts[k]) for k in keys]
     return df.join(counts, cond, "inner").select(df["*"], counts[name])
 
-
-def with_group_stats(df: DataFrame, keys: Sequence[str], **aggs: Column) -> DataFrame:
-    """``df`` with per-key aggregates joined back, e.g. a fund total per row."""
-    stats = df.groupBy(*keys).agg(*[expr.alias(name) for name, expr in aggs.items()])
-    return df.join(stats, list(keys), "left")

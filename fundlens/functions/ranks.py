@@ -21,17 +21,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundlens.session import materialize
 
-def value_positions(df: DataFrame, value: str, partitions: int = 8) -> DataFrame:
+
+def value_positions(df: DataFrame, value: str, partitions: int | None = None) -> DataFrame:
     """Distinct non-null values of ``value`` with ``c`` (rows equal to it),
-    ``above`` (rows greater than it) and ``n`` (non-null rows in all)."""
+    ``above`` (rows greater than it) and ``n`` (non-null rows in all).
+
+    The range-partitioned values are stored before they are read twice: a second
+    evaluation would sample other boundaries, and its offsets would not fit. The number of
+    ranges follows the session's shuffle partitions unless ``partitions`` is given.
+    """
+    partitions = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = (
         df.where(F.col(value).isNotNull())
         .groupBy(value)
         .agg(F.count(F.lit(1)).alias("c"))
     )
-    ranged = counts.repartitionByRange(partitions, F.col(value).desc()).withColumn(
-        "_part", F.spark_partition_id()
+    ranged = materialize(
+        counts.repartitionByRange(partitions, F.col(value).desc()).withColumn("_part", F.spark_partition_id())
     )
     local = ranged.withColumn(
         "_before",
@@ -66,7 +74,7 @@ def value_positions(df: DataFrame, value: str, partitions: int = 8) -> DataFrame
 def add_ranks(
     df: DataFrame,
     value: str,
-    partitions: int = 8,
+    partitions: int | None = None,
     avg: str | None = None,
     min_rank: str | None = None,
     bottom: str | None = None,

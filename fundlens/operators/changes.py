@@ -22,7 +22,7 @@ NOTCH_OF_SCORE = dict(zip(config.RATING_SCORES, config.RATING_NOTCHES))
 
 
 def with_new_row_ids(rows: DataFrame, stored: DataFrame, name: str = "row_id",
-                     order: list[str] | None = None, partitions: int = 8) -> DataFrame:
+                     order: list[str] | None = None, partitions: int | None = None) -> DataFrame:
     """``rows`` numbered above every stored id, in the order of ``order`` (default all
     columns, ascending, nulls first).
 
@@ -75,8 +75,9 @@ RATING_ROW_COLUMNS = [
 ]
 
 
-def rating_rows(changes: DataFrame) -> DataFrame:
-    """Rating changes shaped as stored internal-rating rows (without row ids)."""
+def rating_rows(changes: DataFrame, *more: Column | str) -> DataFrame:
+    """Rating changes shaped as stored internal-rating rows (without row ids), with the
+    columns of the change given in ``more``."""
     return changes.select(
         "security_id",
         F.lit(config.RATING_INTERNAL).cast("int").alias("source_id"),
@@ -86,6 +87,7 @@ def rating_rows(changes: DataFrame) -> DataFrame:
         F.lit(None).cast("double").alias("grade_max"),
         F.lit(None).cast("int").alias("outlook_id"),
         F.col("forecast_date").alias("date"),
+        *more,
     )
 
 
@@ -99,15 +101,17 @@ def not_stored(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame
 # ---------------------------------------------------------------- target prices
 
 
-def target_changes(t, tol: float = config.TARGET_CHANGE_TOL) -> DataFrame:
+def target_changes(t, tol: float = config.TARGET_CHANGE_TOL, rated_only: bool = True) -> DataFrame:
     """Positive feed targets compared by issuer with the newest stored target.
 
     'new' when the issuer has no stored target, 'changed' when the relative
     move exceeds ``tol``; unchanged rows are absent. A recommendation-only
-    change is not a change.
+    change is not a change. With ``rated_only`` stored targets without a
+    recommendation do not count as the newest.
     """
     feed = feeds.feed_targets(t).where(F.col("target_price") > 0)
-    latest = master.latest_targets(t).join(
+    stored = master.latest_targets(t) if rated_only else t.targets
+    latest = stored.join(
         t.securities.select("security_id", "issuer_id"), "security_id"
     )
     old = latest_per_key(
@@ -199,7 +203,8 @@ def vendor_prices(t, start=None, end=None, source_id: int = config.SOURCE_VENDOR
     Per (local id, date, type code) only the newest file counts, and within
     it the largest dirty and the largest clean price. Bond codes give a clean
     (type 1) and a dirty (type 2) row, equity codes a last-price row (type 6)
-    at the dirty price; unknown codes and null prices give nothing.
+    at the dirty price; unknown codes and null prices give nothing. A local id
+    quoted under several codes still gives one row per key, at the largest price.
     """
     newest = _quotes(t, start, end).groupBy("local_id", "date", "type_code").agg(
         F.max(F.struct("file_date", "dirty_price")).getField("dirty_price").alias("dirty"),
@@ -223,13 +228,12 @@ def vendor_prices(t, start=None, end=None, source_id: int = config.SOURCE_VENDOR
         .select("security_id", "date", F.explode(kinds).alias("k"))
         .where(F.col("k.p").isNotNull())
     )
-    return rows.select(
+    return rows.groupBy(
         "security_id",
         "date",
         F.lit(source_id).cast("int").alias("source_id"),
         F.col("k.t").cast("int").alias("price_type_id"),
-        F.col("k.p").alias("price"),
-    ).distinct()
+    ).agg(F.max("k.p").alias("price"))
 
 
 PRICE_KEY = ["security_id", "date", "source_id", "price_type_id"]
@@ -237,8 +241,11 @@ PRICE_KEY = ["security_id", "date", "source_id", "price_type_id"]
 
 def missing_prices(t, start=None, end=None, source_id: int = config.SOURCE_VENDOR) -> DataFrame:
     """Vendor price rows whose key is not stored yet, whatever the stored price."""
+    stored = t.prices.where(F.col("source_id") == source_id)
+    if start is not None and end is not None:
+        stored = stored.where(F.col("date").between(as_date(start), as_date(end)))
     return vendor_prices(t, start, end, source_id).join(
-        t.prices.select(*PRICE_KEY), PRICE_KEY, "left_anti"
+        stored.select(*PRICE_KEY), PRICE_KEY, "left_anti"
     )
 
 
@@ -270,7 +277,10 @@ def vendor_rejects(t, start=None, end=None) -> DataFrame:
 
 def volume_rows(equity_volumes: DataFrame, bond_volumes: DataFrame,
                 equity_column: str = "volume_usd", bond_column: str = "volume_usd") -> DataFrame:
-    """Equity and bond traded-volume files as source-1, type-7 price rows."""
+    """Equity and bond traded-volume files as source-1, type-7 price rows.
+
+    A volume sent more than once for a security and date counts at its largest value.
+    """
     def shape(df: DataFrame, column: str) -> DataFrame:
         return df.select(
             "security_id",
@@ -280,7 +290,8 @@ def volume_rows(equity_volumes: DataFrame, bond_volumes: DataFrame,
             F.col(column).cast("double").alias("price"),
         )
 
-    return shape(equity_volumes, equity_column).unionByName(shape(bond_volumes, bond_column)).distinct()
+    both = shape(equity_volumes, equity_column).unionByName(shape(bond_volumes, bond_column))
+    return both.groupBy(*PRICE_KEY).agg(F.max("price").alias("price"))
 
 
 def missing_volumes(t, equity_volumes: DataFrame, bond_volumes: DataFrame, **columns) -> DataFrame:
@@ -328,7 +339,7 @@ def gscore_feed_changes(t, esg_forms: DataFrame, tol: float | None = None) -> Da
     )
     with_secs = t.securities.select("issuer_id").distinct().withColumn("has_security", F.lit(True))
     joined = newest.join(latest, "issuer_id").join(with_secs, "issuer_id", "left")
-    unscored = F.col("old_date").isNull()
+    unscored = F.col("old_g_score").isNull()
     newer = (F.col("date") > F.col("old_date")) & F.col("has_security").isNotNull()
     if tol is not None:
         newer = newer & (

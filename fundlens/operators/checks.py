@@ -11,13 +11,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens import config
 from fundlens.functions.columns import as_date, price_type_label
 from fundlens.functions.grouping import duplicated
-from fundlens.functions.ranks import add_ranks
 from fundlens.operators.valuation import market_value
 
 
@@ -185,13 +184,17 @@ def check_position_counts(t, end) -> DataFrame:
 # ---------------------------------------------------------------- valuation
 
 
-def _valuation_on(t, end) -> DataFrame:
-    return market_value(t, end, end).where(F.col("account").isNotNull())
+def _valuation_on(t, end, valued: DataFrame | None = None) -> DataFrame:
+    valued = market_value(t, end, end) if valued is None else valued
+    return valued.where(F.col("account").isNotNull())
 
 
-def check_value_nulls(t, end) -> DataFrame:
-    """Valuation rows on ``end`` (funds with an account) with any null column."""
-    val = _valuation_on(t, end)
+def check_value_nulls(t, end, valued: DataFrame | None = None) -> DataFrame:
+    """Valuation rows on ``end`` (funds with an account) with any null column.
+
+    ``valued`` is the day's valuation, if a caller has it already.
+    """
+    val = _valuation_on(t, end, valued)
     any_null = F.lit(False)
     for c in val.columns:
         any_null = any_null | F.col(c).isNull()
@@ -200,9 +203,10 @@ def check_value_nulls(t, end) -> DataFrame:
     )
 
 
-def check_value_duplicates(t, end) -> DataFrame:
+def check_value_duplicates(t, end, valued: DataFrame | None = None) -> DataFrame:
     """Valuation rows on ``end`` sharing fund and USD value with another row (nulls equal)."""
-    val = market_value(t, end, end).select("fund_id", "security_id", "mkt_value_usd")
+    valued = market_value(t, end, end) if valued is None else valued
+    val = valued.select("fund_id", "security_id", "mkt_value_usd")
     return duplicated(val, ["fund_id", "mkt_value_usd"]).drop("copies")
 
 
@@ -219,6 +223,8 @@ def aum_summary(t, end, per_hundred_funds: Sequence[int] = config.PER_HUNDRED_FU
     """Assets under management per account on ``end``, largest first, with a money label.
 
     Funds quoted per 100 nominal (``per_hundred_funds``) are divided by 100 here.
+    Accounts without a value come last. There is one row per account, so ranking them in
+    one task is safe.
     """
     val = _valuation_on(t, end)
     per_fund = val.groupBy("account", "fund_id", "date").agg(F.max("fund_aum").alias("aum"))
@@ -226,11 +232,11 @@ def aum_summary(t, end, per_hundred_funds: Sequence[int] = config.PER_HUNDRED_FU
         F.col("aum")
     )
     rows = per_fund.select("account", "date", aum.alias("fund_aum"))
-    ranked = add_ranks(rows, "fund_aum", min_rank="r")
-    return ranked.select(
+    largest_first = F.col("fund_aum").desc_nulls_last()
+    return rows.select(
         "account", "date", "fund_aum", money_label(F.col("fund_aum")).alias("label"),
-        F.col("r").cast("int").alias("rank"),
-    )
+        F.rank().over(Window.orderBy(largest_first)).alias("rank"),
+    ).orderBy(largest_first, "account")
 
 
 # ---------------------------------------------------------------- ratings
@@ -238,7 +244,7 @@ def aum_summary(t, end, per_hundred_funds: Sequence[int] = config.PER_HUNDRED_FU
 
 def check_rating_runs(run_log: DataFrame, end) -> DataFrame:
     """Whether the rating run log has exactly one entry dated ``end``."""
-    runs = run_log.where(F.col("date") == as_date(end)).agg(F.count(F.lit(1))).scalar()
+    runs = run_log.where(F.col("run_date") == as_date(end)).agg(F.count(F.lit(1))).scalar()
     return run_log.sparkSession.range(1).select(
         as_date(end).alias("end_date"), runs.alias("runs"), (runs == 1).alias("passed")
     )
@@ -306,6 +312,7 @@ def load_report(t, end, pending_targets: DataFrame | None = None,
     """
     fail, ok = F.lit("fail"), F.lit("pass")
     dates = fx_check_dates(t, end)
+    valued = market_value(t, end, end)
     fresh = check_fx_fresh(t, end, dates)
     parts = [
         _rows(fresh, "fx_fresh", F.col("end_date"), F.when(F.col("passed"), ok).otherwise(fail),
@@ -323,9 +330,9 @@ def load_report(t, end, pending_targets: DataFrame | None = None,
               F.col("pct_change"), F.lit(config.LOAD_COUNT_TOL_PCT)),
         _rows(check_position_counts(t, end), "position_counts", F.col("source_id"),
               F.col("status"), F.col("pct_change"), F.lit(config.LOAD_COUNT_TOL_PCT)),
-        _rows(check_value_nulls(t, end), "value_nulls",
+        _rows(check_value_nulls(t, end, valued), "value_nulls",
               F.concat_ws(":", "fund_id", "security_id"), fail, F.col("mkt_value_usd")),
-        _rows(check_value_duplicates(t, end), "value_duplicates",
+        _rows(check_value_duplicates(t, end, valued), "value_duplicates",
               F.concat_ws(":", "fund_id", "security_id"), fail, F.col("mkt_value_usd")),
         _rows(check_rating_duplicates(t, end), "rating_duplicates",
               F.concat_ws(":", "security_id", "source_id"), fail, F.col("row_id")),

@@ -120,6 +120,29 @@ def security_search(t, terms: Iterable[str], by: str = "issuer_name") -> DataFra
     return prof.where(F.col(by).isNotNull() & cond).select(*PROFILE_COLUMNS[:6])
 
 
+def security_search_analyst(t, terms: Iterable[str], coverage: DataFrame, analysts: DataFrame) -> DataFrame:
+    """Securities of every issuer that an analyst whose name contains any term covers or
+    once covered, with the start of that coverage, newest first.
+
+    Case does not matter; accents and white space do. Departed analysts count, and
+    securities without a known issuer are left out.
+    """
+    found = F.lit(False)
+    for term in terms:
+        if term is not None:
+            found = found | F.lower("analyst_name").contains(F.lower(F.lit(term)))
+    matching = analysts.where(found).select("analyst_id", "analyst_name")
+    periods = coverage.join(matching, "analyst_id").select("issuer_id", "analyst_name", "date_in").distinct()
+    issuers = t.issuers.select("issuer_id", "issuer_name", "issuer_alias")
+    return (
+        t.securities.select("security_id", "issuer_id", "ticker", "isin")
+        .join(issuers, "issuer_id")
+        .join(periods, "issuer_id")
+        .select("security_id", "issuer_id", "issuer_name", "issuer_alias", "ticker", "isin", "analyst_name", "date_in")
+        .orderBy(F.desc("date_in"))
+    )
+
+
 def security_holders(t, matched: DataFrame, on_date) -> DataFrame:
     """Matched securities held on ``on_date`` (any source), one row per holding account."""
     held = (

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlens import config
@@ -96,14 +96,15 @@ def net_trades(t, accounts: Sequence[str], past, end) -> DataFrame:
 def _issuer_book(valuation: DataFrame) -> DataFrame:
     """Value and units per (date, issuer), with the issuer's share of that day's total.
 
-    The total is a window over the per-issuer rows of one day, a few thousand
-    rows at most, so the holdings themselves are aggregated only once.
+    The day's total is summed in parts and joined back; the valuation is stored already.
     """
     per_issuer = valuation.where(F.col("issuer_id").isNotNull()).groupBy("date", "issuer_id").agg(
         F.sum("mkt_value_usd").alias("value"), F.sum("position").alias("units")
     )
-    total = F.sum("value").over(Window.partitionBy("date"))
-    return per_issuer.withColumn("weight", safe_div(F.col("value"), total))
+    totals = per_issuer.groupBy("date").agg(F.sum("value").alias("total"))
+    return per_issuer.join(totals, "date").select(
+        "date", "issuer_id", "value", "units", safe_div("value", "total").alias("weight")
+    )
 
 
 def overlap(t, accounts: Sequence[str], peers: Sequence[str], past, end) -> DataFrame:
@@ -236,12 +237,10 @@ def review_triggers(
         ret.alias("ret"),
         (ret * F.col("p.weight")).alias("contribution"),
     )
-    # A fund's rows are its holdings kept from past to end, so the window is
-    # one fund's book; the rows are computed once.
-    fund = Window.partitionBy("fund_id")
-    stats = rows.withColumn("mu", F.avg("contribution").over(fund)).withColumn(
-        "sd", F.stddev_samp("contribution").over(fund)
+    spread = rows.groupBy("fund_id").agg(
+        F.avg("contribution").alias("mu"), F.stddev_samp("contribution").alias("sd")
     )
+    stats = rows.join(spread, "fund_id")
     sd = F.when(F.col("sd") != 0, F.col("sd"))
     z = F.try_divide(F.col("contribution") - F.col("mu"), sd)
     flagged = stats.where(
@@ -342,7 +341,7 @@ def exposure_trend(t, accounts: Sequence[str], start, end, by: str = "issuer_id"
     grouped = val.groupBy("date", F.col(by).cast("string").alias("group_value")).agg(
         F.sum("mkt_value_usd").alias("value")
     )
-    totals = val.groupBy("date").agg(F.sum("mkt_value_usd").alias("total"))
+    totals = grouped.groupBy("date").agg(F.sum("value").alias("total"))
     return grouped.join(totals, "date", "left").select(
         "date", "group_value", "value", safe_div("value", "total").alias("weight")
     )

@@ -46,6 +46,22 @@ def internal_migrations(t) -> DataFrame:
     )
 
 
+def with_analyst(report: DataFrame, coverage: DataFrame, analysts: DataFrame) -> DataFrame:
+    """Report lines with the name of the analyst covering their issuer now, else null."""
+    current = master.current_coverage(coverage, analysts).select("issuer_id", "analyst_name")
+    return report.join(current, "issuer_id", "left").select(*report.columns, "analyst_name")
+
+
+def target_report_analyst(t, coverage: DataFrame, analysts: DataFrame) -> DataFrame:
+    """The target report with each security's issuer and the analyst covering it."""
+    lines = target_report(t).drop("_old_rec", "_new_rec")
+    issuers = t.securities.select("security_id", "issuer_id")
+    lines = lines.join(issuers, "security_id", "left").select(
+        "security_id", "issuer_id", *[c for c in lines.columns if c != "security_id"]
+    )
+    return with_analyst(lines, coverage, analysts)
+
+
 DIRECTION_COLUMNS = ("price_direction", "recommendation_direction", "rating_direction")
 
 

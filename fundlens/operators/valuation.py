@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlens import config
 from fundlens.functions.columns import as_date, lookup, safe_div
+from fundlens.session import materialize
 
 
 def _in_range(column: str, start, end):
@@ -186,6 +187,7 @@ def market_value(
     price_source_id: int = config.SOURCE_DEFAULT,
     price_type_id: int = config.PRICE_LAST,
     position_source_id: int = config.POSITION_SOURCE_DEFAULT,
+    days: Iterable | None = None,
 ) -> DataFrame:
     """USD value, fund AUM and weight of every holding per day.
 
@@ -193,7 +195,11 @@ def market_value(
     of the holding's own date (nothing is carried forward). ``fund_aum`` sums
     the non-null values of the fund on that date and ``weight`` is the share of
     it. Holdings without a price stay, with null value and weight. With
-    ``accounts`` only the funds of those account codes are valued.
+    ``accounts`` only the funds of those account codes are valued, with ``days``
+    only those days of the range.
+
+    The valued rows are stored once; fund totals are summed from them in parts and
+    joined back, so neither a large fund nor a second use values anything again.
     """
     hold = holdings(t, start, end, position_source_id)
     funds = t.funds.select("fund_id", "account")
@@ -205,14 +211,12 @@ def market_value(
         & (F.col("price_type_id") == price_type_id)
         & _in_range("date", start, end)
     ).select("security_id", "date", "price")
-    # Only the securities held in range: a small frame that adaptive execution
-    # can broadcast after measuring it, even when the security master is large.
-    held = hold.select("security_id").distinct()
-    secs = t.securities.select("security_id", "issuer_id", "currency_id").join(
-        held, "security_id", "left_semi"
-    )
+    if days is not None:
+        days = list(days)
+        hold, px = (frame.where(F.col("date").isin(days)) for frame in (hold, px))
+    secs = t.securities.select("security_id", "issuer_id", "currency_id")
     fx = fx_usd(t, start, end).withColumnRenamed("rate", "fx_rate")
-    valued = (
+    valued = materialize(
         hold.join(px, ["security_id", "date"], "left")
         .join(secs, "security_id", "left")
         .join(fx, ["currency_id", "date"], "left")
@@ -221,12 +225,9 @@ def market_value(
             "mkt_value_usd", safe_div(F.col("position") * F.col("price"), F.col("fx_rate"))
         )
     )
-    # A (fund, date) group is one fund's holdings on one day, so the window
-    # stays small however large the table; it also values the rows once,
-    # where an aggregate joined back would compute the whole plan twice.
-    fund_day = Window.partitionBy("fund_id", "date")
+    totals = valued.groupBy("fund_id", "date").agg(F.sum("mkt_value_usd").alias("fund_aum"))
     return (
-        valued.withColumn("fund_aum", F.sum("mkt_value_usd").over(fund_day))
+        valued.join(totals, ["fund_id", "date"])
         .withColumn("weight", safe_div("mkt_value_usd", "fund_aum"))
         .select(*VALUATION_COLUMNS)
     )
@@ -264,25 +265,19 @@ def _py_date(value):
     return dt.date.fromisoformat(str(value))
 
 
-def with_valuation(t, start, end, accounts: Iterable[str], keep=None) -> ValuedTables:
-    """Value ``accounts`` once over ``start``..``end``; ``keep`` (such as a
-    checkpoint) decides how the valuation is stored for reuse."""
+def with_valuation(t, start, end, accounts: Iterable[str]) -> ValuedTables:
+    """Value ``accounts`` once over ``start``..``end`` for several reports."""
     accounts = sorted(set(accounts))
     book = market_value(t, start, end, accounts)
-    if keep is not None:
-        book = keep(book)
     return ValuedTables(t, book, start, end, accounts)
 
 
 def valuation_on(t, days: Iterable, accounts: Iterable[str]) -> DataFrame:
-    """The valuation of ``accounts`` on a few given days, in one plan.
-
-    The day filter sits above the fund-day window and the joins, so Catalyst
-    pushes it down to the scans: only those days are read and valued.
-    """
+    """The valuation of ``accounts`` on a few given days; only those are read and valued."""
     days = sorted({_py_date(d) for d in days})
-    rows = valuation_of(t, days[0], days[-1], accounts)
-    return rows.where(F.col("date").isin(days))
+    if isinstance(t, ValuedTables) and t.covers(days[0], days[-1], accounts):
+        return valuation_of(t, days[0], days[-1], accounts).where(F.col("date").isin(days))
+    return market_value(t, days[0], days[-1], accounts, days=days)
 
 
 def valuation_of(t, start, end, accounts: Iterable[str] | None = None) -> DataFrame:

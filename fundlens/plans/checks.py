@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundlens.operators import checks
 from fundlens.plans.context import REVIEW_SQL, review
 from fundlens.plans.loads import check_pending_targets
 from fundlens.plans.valuation import FX_ALL_CTE, VALUATION_CTE
+from fundlens.session import materialize
+from fundlens.sources.sinks import export_exceptions
 from fundlens.sources.tables import Tables
 
 
@@ -44,19 +47,25 @@ def check_rating_runs(spark: SparkSession, root: str, end=None,
 
 
 def load_report(spark: SparkSession, root: str, end=None,
-                run_log: DataFrame | None = None, delta_root: str | None = None) -> DataFrame:
+                run_log: DataFrame | None = None, delta_root: str | None = None,
+                exceptions_out: str | None = None) -> DataFrame:
     """Every daily load check as one table of results.
 
     The rating-run check is included when a run log is passed or a
     ``rating_runs`` table is under ``root``. With ``delta_root`` the rows the
-    loads appended there are checked together with the stored ones.
+    loads appended there are checked together with the stored ones. The failed
+    lines are also saved to ``exceptions_out``, a new folder, one partition per check.
     """
     t = Tables(spark, root, delta_root)
     day = end or review(spark, root).end
     if run_log is None and t.has("rating_runs"):
         run_log = t.rating_runs
     pending = check_pending_targets(spark, root, day, delta_root)
-    return checks.load_report(t, day, pending_targets=pending, run_log=run_log)
+    report = checks.load_report(t, day, pending_targets=pending, run_log=run_log)
+    if exceptions_out is not None:
+        report = materialize(report)
+        export_exceptions(report.where(F.col("status") == "fail"), exceptions_out)
+    return report
 
 
 # ---------------------------------------------------------------- cross-check SQL (DuckDB)
@@ -168,10 +177,13 @@ l AS (
 SELECT account, date, fund_aum,
        '$' || regexp_replace(format('{:,.2f}', x), '(\\.[0-9])0$', '\\1')
            || CASE WHEN fund_aum > 1000000 THEN ' M' ELSE ' k' END AS label,
-       CAST(CASE WHEN fund_aum IS NOT NULL
-                 THEN rank() OVER (ORDER BY fund_aum DESC NULLS LAST) END AS INTEGER) AS rank
+       CAST(rank() OVER (ORDER BY fund_aum DESC NULLS LAST) AS INTEGER) AS rank
 FROM l"""
 
+CHECK_RATING_RUNS_SQL = f"""WITH {REVIEW_SQL},
+n AS (SELECT count(*) AS runs FROM rating_runs, review WHERE run_date = end_date)
+SELECT end_date, runs, runs = 1 AS passed FROM n, review"""
+
 CHECK_RATING_DUPLICATES_SQL = f"""WITH {REVIEW_SQL},
 t AS (SELECT r.* FROM ratings r, review v WHERE r.date = v.end_date)
 SELECT t.row_id, t.security_id, t.source_id, t.grade_min, t.date FROM t

@@ -183,7 +183,7 @@ def committee_pack(spark: SparkSession, root: str, accounts=None, peers=None, st
     # Every section values the same funds; value them once over the whole
     # span, keep the result in reliable storage, and let the sections slice it.
     lo = min(_day(s), _day(p))
-    t = with_valuation(base, lo, e, [*acc, *prs], keep=materialize)
+    t = with_valuation(base, lo, e, [*acc, *prs])
 
     def long(df: DataFrame, section: str, item, metrics: list[str]) -> DataFrame:
         return df.select(

@@ -6,8 +6,8 @@ before ``end``'s month (the previous month's close) and ``start`` the first day
 of ``end``'s quarter. Both dates come from one pass over the book's dates that
 keeps the newest date of each calendar month. The main portfolio defaults to the portfolio code with
 the most accounts, and the peers to every other account that belongs to a
-portfolio. Each value is one small aggregate over the tables, computed once
-per folder.
+portfolio. Each value is one small aggregate over the tables, computed again only
+after files were added or changed.
 """
 
 from __future__ import annotations
@@ -32,13 +32,23 @@ class Review:
     peers: tuple[str, ...]
 
 
-_CACHE: dict[str, Review] = {}
+_CACHE: dict[tuple, Review] = {}
+
+
+def _state(spark: SparkSession, root: str) -> tuple:
+    """Number, size and newest change of the files the defaults depend on. Listing them
+    reads no data."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+        [f"{root}/{name}.parquet" for name in ("positions", "funds")]
+    )
+    return tuple(files.agg(F.count("path"), F.sum("length"), F.max("modificationTime")).first())
 
 
 def review(spark: SparkSession, root: str) -> Review:
     """The default review of the tables under ``root``."""
-    if root in _CACHE:
-        return _CACHE[root]
+    key = (root, *_state(spark, root))
+    if key in _CACHE:
+        return _CACHE[key]
     t = Tables(spark, root)
     book = t.positions.where(F.col("source_id") == config.POSITION_SOURCE_DEFAULT)
     # One pass: the newest book date of each calendar month (one row per month).
@@ -60,17 +70,10 @@ def review(spark: SparkSession, root: str) -> Review:
     accounts = tuple(sorted(r.account for r in funds if r.portfolio == portfolio))
     peers = tuple(sorted(r.account for r in funds if r.portfolio != portfolio))
     result = Review(start, end, past or end, portfolio, accounts, peers)
-    _CACHE[root] = result
+    _CACHE[key] = result
     return result
 
 
-def portfolio_accounts(spark: SparkSession, root: str, portfolio: str) -> tuple[str, ...]:
-    """The account codes of a portfolio code."""
-    t = Tables(spark, root)
-    rows = t.funds.where(F.col("portfolio") == portfolio).select("account").collect()
-    return tuple(sorted(r.account for r in rows))
-
-
 # The same defaults in SQL, for cross-checking queries in another engine.
 REVIEW_SQL = """
 review AS (

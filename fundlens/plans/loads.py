@@ -19,7 +19,7 @@ from fundlens import config
 from fundlens.operators import changes, feeds
 from fundlens.plans.context import REVIEW_SQL, review
 from fundlens.session import materialize, shared_dir
-from fundlens.sources.sinks import append
+from fundlens.sources.sinks import append, append_rejects
 from fundlens.sources.tables import Tables
 
 
@@ -60,12 +60,10 @@ def rating_changes(spark: SparkSession, root: str, delta_root: str | None = None
 def _rating_load(spark: SparkSession, root: str, delta_root: str | None, dry_run: bool):
     delta = _delta(spark, delta_root)
     t = _tables(spark, root, delta)
-    found = changes.rating_changes(t)
-    rows = changes.rating_rows(found).join(
-        found.select("security_id", "issuer_id", F.col("old_score").alias("old_grade"),
-                     F.col("notch").alias("rating_new"), F.col("old_notch").alias("rating_old")),
-        "security_id",
-    )
+    rows = materialize(changes.rating_rows(
+        changes.rating_changes(t), "issuer_id", F.col("old_score").alias("old_grade"),
+        F.col("notch").alias("rating_new"), F.col("old_notch").alias("rating_old"),
+    ))
     # Rows already stored exactly (same security, source, date and grade) are never appended twice.
     fresh = changes.not_stored(
         rows, t.ratings, ["security_id", "source_id", "date", "grade_min"]
@@ -73,7 +71,7 @@ def _rating_load(spark: SparkSession, root: str, delta_root: str | None, dry_run
     stored_rows = materialize(changes.with_new_row_ids(fresh, t.ratings))
     if not dry_run:
         append(stored_rows.select("row_id", *changes.RATING_ROW_COLUMNS), t.delta_path("ratings"))
-    return materialize(rows), stored_rows
+    return rows
 
 
 def rating_load(spark: SparkSession, root: str, delta_root: str | None = None,
@@ -83,7 +81,7 @@ def rating_load(spark: SparkSession, root: str, delta_root: str | None = None,
     The rows not stored yet are appended to ``ratings`` with new row ids
     (unless ``dry_run``); the result is the change set without ids.
     """
-    rows, _ = _rating_load(spark, root, delta_root, dry_run)
+    rows = _rating_load(spark, root, delta_root, dry_run)
     return rows.select(*changes.RATING_ROW_COLUMNS)
 
 
@@ -93,7 +91,7 @@ def internal_rating_load(spark: SparkSession, root: str, delta_root: str | None
 
     Returns every changed row with the old grade and both notches.
     """
-    rows, _ = _rating_load(spark, root, delta_root, dry_run)
+    rows = _rating_load(spark, root, delta_root, dry_run)
     return rows.select(
         "security_id", "issuer_id", *changes.RATING_ROW_COLUMNS[1:],
         "old_grade", "rating_new", "rating_old",
@@ -110,13 +108,21 @@ def target_changes(spark: SparkSession, root: str, tol: float = config.TARGET_CH
 
 
 def _target_load(spark: SparkSession, root: str, delta_root: str | None, dry_run: bool,
-                 tol: float = config.TARGET_CHANGE_TOL) -> DataFrame:
+                 tol: float = config.TARGET_CHANGE_TOL, rated_only: bool = True) -> DataFrame:
     delta = _delta(spark, delta_root)
     t = _tables(spark, root, delta)
-    rows = materialize(changes.target_rows(t, changes.target_changes(t, tol)))
+    rows = materialize(changes.target_rows(t, changes.target_changes(t, tol, rated_only)))
     if not dry_run:
-        fresh = changes.not_stored(rows, t.targets, changes.TARGET_ROW_COLUMNS)
-        with_ids = changes.with_new_row_ids(fresh.select(*changes.TARGET_ROW_COLUMNS), t.targets)
+        # A mean price can differ in its last digit from run to run, so prices within the
+        # tolerance count as stored.
+        stored = t.targets.select("security_id", "date", F.col("target_price").alias("stored_price"))
+        same = (rows["security_id"] == stored["security_id"]) & (rows["date"] == stored["date"]) & (
+            F.abs(rows["target_price"] - stored["stored_price"]) <= tol * rows["target_price"]
+        )
+        fresh = rows.join(stored, same, "left_anti")
+        with_ids = materialize(
+            changes.with_new_row_ids(fresh.select(*changes.TARGET_ROW_COLUMNS), t.targets)
+        )
         append(with_ids.select("row_id", *changes.TARGET_ROW_COLUMNS), t.delta_path("targets"))
     return rows
 
@@ -130,8 +136,9 @@ def target_load(spark: SparkSession, root: str, delta_root: str | None = None,
 
 def target_price_load(spark: SparkSession, root: str, delta_root: str | None = None,
                       dry_run: bool = False) -> DataFrame:
-    """The full target load: compare the feed with stored targets and append the changes."""
-    rows = _target_load(spark, root, delta_root, dry_run)
+    """The full target load: compare the feed with the newest stored targets, with or without
+    a recommendation, and append the changes."""
+    rows = _target_load(spark, root, delta_root, dry_run, rated_only=False)
     return rows.select(
         "security_id", "issuer_id", "change_type", "target_price", "recommendation_id",
         "date", "old_target_price",
@@ -199,12 +206,7 @@ def vendor_price_load(spark: SparkSession, root: str, start=None, end=None,
     append(rows.select(*changes.PRICE_KEY, "price",
                        F.current_timestamp().cast("timestamp_ntz").alias("loaded_at")),
            t.delta_path("prices"))
-    rejects = changes.vendor_rejects(t, lo, hi).withColumn(
-        "loaded_at", F.current_timestamp().cast("timestamp_ntz")
-    )
-    rejects.write.mode("append").partitionBy("reason").parquet(
-        rejects_out or f"{delta}/vendor_rejects"
-    )
+    append_rejects(changes.vendor_rejects(t, lo, hi), rejects_out or f"{delta}/vendor_rejects")
     return rows
 
 
@@ -438,7 +440,10 @@ FROM target_changes"""
 TARGET_LOAD_SQL = f"""WITH {_TARGET_CHANGES_CTE}
 SELECT security_id, recommendation_id, target_price, date, change_type FROM target_rows"""
 
-TARGET_PRICE_LOAD_SQL = f"""WITH {_TARGET_CHANGES_CTE}
+# The load compares with the newest stored row, whether or not it has a recommendation.
+_ALL_TARGETS_CTE = _TARGET_CHANGES_CTE.replace("FROM targets t WHERE recommendation_id IN (-1, 0, 1)", "FROM targets t")
+
+TARGET_PRICE_LOAD_SQL = f"""WITH {_ALL_TARGETS_CTE}
 SELECT security_id, issuer_id, change_type, target_price, recommendation_id, date,
        old_target_price FROM target_rows"""
 
@@ -471,8 +476,9 @@ kinds AS (
   SELECT local_id, date, 6, dirty FROM newest WHERE type_code IN ('CF', '1')
 ),
 vendor_prices AS (
-  SELECT DISTINCT u.security_id, k.date, 10 AS source_id, k.price_type_id, k.price
+  SELECT u.security_id, k.date, 10 AS source_id, k.price_type_id, max(k.price) AS price
   FROM kinds k JOIN universe u ON u.local_id = k.local_id WHERE k.price IS NOT NULL
+  GROUP BY u.security_id, k.date, k.price_type_id
 )
 """
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundlens import config
 from fundlens.operators import master, reports
-from fundlens.plans.context import review
+from fundlens.plans.context import REVIEW_SQL, review
 from fundlens.plans.loads import _RATING_CHANGES_CTE, _TARGET_CHANGES_CTE, _scale_cte
 from fundlens.plans.master import held_on
 from fundlens.session import materialize
@@ -33,6 +33,25 @@ def internal_migrations(spark: SparkSession, root: str) -> DataFrame:
     return reports.internal_migrations(Tables(spark, root))
 
 
+def target_report_analyst(spark: SparkSession, root: str) -> DataFrame:
+    """The target report with the analyst covering each issuer."""
+    t = Tables(spark, root)
+    return reports.target_report_analyst(t, t.coverage, t.analysts)
+
+
+def internal_migrations_analyst(spark: SparkSession, root: str) -> DataFrame:
+    """Internal rating changes with the analyst covering each issuer."""
+    t = Tables(spark, root)
+    return reports.with_analyst(reports.internal_migrations(t), t.coverage, t.analysts)
+
+
+def security_search_analyst(spark: SparkSession, root: str,
+                            terms: Iterable[str] = ("mar", "ÑA")) -> DataFrame:
+    """Securities that the analysts matching ``terms`` cover or once covered."""
+    t = Tables(spark, root)
+    return master.security_search_analyst(t, terms, t.coverage, t.analysts)
+
+
 def change_direction(spark: SparkSession, root: str) -> DataFrame:
     """Up, down or neither for every line of the target and rating reports."""
     return reports.change_direction(Tables(spark, root))
@@ -113,6 +132,42 @@ def change_reports(spark: SparkSession, root: str, on_date=None,
 
 # ---------------------------------------------------------------- cross-check SQL (DuckDB)
 
+COVERAGE_CTE = """
+newest_cover AS (
+  SELECT * FROM (SELECT c.*, row_number() OVER (PARTITION BY issuer_id
+                          ORDER BY date_in DESC, row_id DESC) AS rn FROM coverage c) WHERE rn = 1
+),
+current_cover AS (
+  SELECT n.issuer_id, n.analyst_id, a.analyst_name, a.mail, n.date_in
+  FROM newest_cover n LEFT JOIN (SELECT * FROM analysts WHERE date_out IS NULL) a
+    ON a.analyst_id = n.analyst_id
+)"""
+
+CURRENT_COVERAGE_SQL = f"""WITH {COVERAGE_CTE}
+SELECT i.issuer_id, c.analyst_id, c.analyst_name, c.mail, c.date_in
+FROM issuers i LEFT JOIN current_cover c ON c.issuer_id = i.issuer_id"""
+
+COVERAGE_HISTORY_SQL = f"""WITH {REVIEW_SQL},
+held AS (
+  SELECT DISTINCT s.issuer_id FROM positions p JOIN securities s ON s.security_id = p.security_id,
+       review r
+  WHERE p.date = r.end_date AND p.source_id = 4 AND p.fund_id IN (SELECT fund_id FROM main_funds)
+)
+SELECT s.security_id, s.issuer_id, i.issuer_name, i.issuer_alias, s.ticker, s.isin, s.local_id,
+       s.sedol, s.figi, i.country_id, i.sector_id, i.industry_id, s.currency_id,
+       c.row_id, c.analyst_id, a.analyst_name, c.date_in, a.date_out
+FROM securities s LEFT JOIN issuers i ON i.issuer_id = s.issuer_id
+LEFT JOIN coverage c ON c.issuer_id = s.issuer_id
+LEFT JOIN analysts a ON a.analyst_id = c.analyst_id
+WHERE s.issuer_id IN (SELECT issuer_id FROM held)"""
+
+SECURITY_SEARCH_ANALYST_SQL = """
+SELECT DISTINCT s.security_id, s.issuer_id, i.issuer_name, i.issuer_alias, s.ticker, s.isin,
+       a.analyst_name, c.date_in
+FROM securities s JOIN issuers i ON i.issuer_id = s.issuer_id
+JOIN coverage c ON c.issuer_id = s.issuer_id JOIN analysts a ON a.analyst_id = c.analyst_id
+WHERE contains(lower(a.analyst_name), 'mar') OR contains(lower(a.analyst_name), 'ña')"""
+
 _LABEL = "CASE {c} WHEN -1 THEN 'sell' WHEN 0 THEN 'hold' WHEN 1 THEN 'buy' END"
 
 TARGET_REPORT_SQL = f"""WITH {_TARGET_CHANGES_CTE}
@@ -131,6 +186,19 @@ migrations AS (
   LEFT JOIN issuers i ON i.issuer_id = c.issuer_id
 )"""
 
+TARGET_REPORT_ANALYST_SQL = f"""WITH {_TARGET_CHANGES_CTE}, {COVERAGE_CTE}
+SELECT t.security_id, s.issuer_id, t.issuer_alias, t.change_type, t.old_target_price,
+       t.target_price AS new_target_price,
+       {_LABEL.format(c="t.old_recommendation_id")} AS old_recommendation,
+       {_LABEL.format(c="t.recommendation_id")} AS new_recommendation,
+       t.old_date, t.date AS new_date, c.analyst_name
+FROM target_rows t LEFT JOIN securities s ON s.security_id = t.security_id
+LEFT JOIN current_cover c ON c.issuer_id = s.issuer_id"""
+
+INTERNAL_MIGRATIONS_ANALYST_SQL = f"""WITH {_scale_cte()}, {_RATING_CHANGES_CTE}, {_MIGRATIONS_CTE},
+{COVERAGE_CTE}
+SELECT m.*, c.analyst_name FROM migrations m LEFT JOIN current_cover c ON c.issuer_id = m.issuer_id"""
+
 INTERNAL_MIGRATIONS_SQL = f"""WITH {_scale_cte()}, {_RATING_CHANGES_CTE}, {_MIGRATIONS_CTE}
 SELECT * FROM migrations"""
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,19 +18,43 @@ from fundlens.functions.columns import as_date
 from fundlens.session import materialize
 
 
+# Files that one date of a partitioned table is written to, at most.
+FILES_PER_DATE = 8
+
+
 def append(df: DataFrame, path: str, fmt: str = "parquet") -> int:
     """Append ``df`` to the table folder at ``path``; returns the rows written.
 
-    The rows are materialised first, so the count and the write see the same
-    rows even when ``df`` reads the table it appends to.
+    Pass rows that are stored already (see :func:`fundlens.session.materialize`), so that
+    the count and the write see the same rows even when they derive from this table.
     """
-    rows = materialize(df)
-    n = rows.count()
+    n = df.count()
     if n:
-        rows.write.mode("append").format(fmt).save(path)
+        df.write.mode("append").format(fmt).save(path)
     return n
 
 
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet folder at ``path``, or None if nothing is there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def append_rejects(rejects: DataFrame, path: str) -> None:
+    """Append rejected rows, by ``reason`` and with the load time, unless they are there."""
+    stored = _stored(rejects.sparkSession, path)
+    if stored is not None:
+        same = [rejects[c].eqNullSafe(stored[c]) for c in rejects.columns]
+        rejects = rejects.join(stored, same, "left_anti")
+    rejects = materialize(rejects.withColumn("loaded_at", F.current_timestamp().cast("timestamp_ntz")))
+    if not rejects.isEmpty():
+        rejects.write.mode("append").partitionBy("reason").parquet(path)
+
+
 def append_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 300, **options) -> int:
     """Append ``df`` to a database table over JDBC in batches of ``batch_size`` rows."""
     rows = materialize(df)
@@ -64,9 +89,8 @@ def export_exceptions(df: DataFrame, path: str, fmt: str = "parquet", by: str =
 
 def written_dates(spark: SparkSession, out: str) -> set[dt.date]:
     """The ``date`` partitions already present in a date-partitioned table."""
-    try:
-        frame = spark.read.parquet(out)
-    except Exception:  # the folder does not exist yet
+    frame = _stored(spark, out)
+    if frame is None:
         return set()
     return {r[0] for r in frame.select(F.col("date").cast("date")).distinct().collect()}
 
@@ -107,8 +131,10 @@ def write_by_date(
         last_allowed = first + dt.timedelta(days=days_per_batch - 1)
         batch = [d for d in dates[i:] if d <= last_allowed]
         frame = build(batch[0], batch[-1]).where(F.col("date").isin(batch))
+        # A date's rows go to a few tasks, so that each writes a few files of few dates.
+        share = F.pmod(F.xxhash64(*frame.columns), F.lit(FILES_PER_DATE))
         (
-            frame.write.mode("overwrite")
+            frame.repartition("date", share).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("date")
             .parquet(out)

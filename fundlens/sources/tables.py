@@ -38,12 +38,12 @@ SCHEMAS = {
     "forecast_date date, estimates array<struct<period:string,value:string>>",
     # Inputs kept outside the master by many desks; a job that needs one reads
     # it from the same root when it is present.
-    "analysts": "analyst_id int, analyst_name string, date_out date, mail string",
-    "coverage": "row_id bigint, issuer_id string, analyst_id int, date_in date",
+    "analysts": "analyst_id bigint, analyst_name string, date_out date, mail string",
+    "coverage": "row_id bigint, issuer_id string, analyst_id bigint, date_in date",
     "esg_forms": "issuer_id string, date date, original_score double, data array<string>",
     "gscore_upload": "issuer_id string, g_score double, date date",
     "security_log": "security_id string, date date",
-    "rating_runs": "date date",
+    "rating_runs": "run_id bigint, run_date date",
     "rating_migrations": "security_id string, grade_new int, grade_old int, "
     "rating_new string, rating_old string",
     "equity_volumes": "security_id string, date date, volume_usd double",
@@ -116,9 +116,3 @@ class Tables:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         return self.read(name)
-
-
-def clean_double(col):
-    """A double column with NaN turned into null, as the operators expect."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)

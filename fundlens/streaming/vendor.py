@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fundlens import config
 from fundlens.operators import changes
 from fundlens.session import materialize
-from fundlens.sources.sinks import append
+from fundlens.sources.sinks import append, append_rejects
 from fundlens.sources.tables import SCHEMAS, Tables
 
 
@@ -45,17 +45,16 @@ def load_vendor_batch(spark: SparkSession, root: str, delta_root: str, quotes: D
     price) are appended to ``<delta_root>/vendor_rejects`` with their reason.
     """
     t = Tables(spark, root, delta_root)
-    batch = _Incoming(t, quotes)
-    rows = materialize(changes.missing_prices(batch, None, None, source_id))
+    batch = _Incoming(t, materialize(quotes))
+    # Stored prices are compared over the quoted dates only.
+    first, last = batch.vendor_quotes.agg(F.min("date"), F.max("date")).first()
+    rows = materialize(changes.missing_prices(batch, first, last, source_id))
     written = append(
         rows.select(*changes.PRICE_KEY, "price",
                     F.current_timestamp().cast("timestamp_ntz").alias("loaded_at")),
         t.delta_path("prices"),
     )
-    rejects = changes.vendor_rejects(batch).withColumn(
-        "loaded_at", F.current_timestamp().cast("timestamp_ntz")
-    )
-    rejects.write.mode("append").partitionBy("reason").parquet(f"{t.delta_root}/vendor_rejects")
+    append_rejects(changes.vendor_rejects(batch), f"{t.delta_root}/vendor_rejects")
     return written
 
 

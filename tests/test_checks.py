@@ -33,7 +33,7 @@ def test_price_count_check_bounds(tables):
 
 
 def test_rating_runs_needs_exactly_one_entry(spark):
-    log = spark.createDataFrame([(D0,), (D1,), (D1,)], "date date")
+    log = spark.createDataFrame([(D0,), (D1,), (D1,)], "run_date date")
     assert checks.check_rating_runs(log, D0).collect()[0].passed is True
     assert checks.check_rating_runs(log, D1).collect()[0].passed is False
 
