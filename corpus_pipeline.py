@@ -19,6 +19,7 @@ from fundlens.llm.near_duplicates import near_duplicates
 from fundlens.llm.personal_data import mask_personal_data
 from fundlens.llm.queries import encoded_documents, trained_toxicity
 from fundlens.llm.toxicity import toxicity_score, toxicity_threshold
+from fundlens.llm.words import keep_batches_small
 from fundlens.session import materialize, shared_dir
 
 # Ids to leave out up to this count travel to the executors whole.
@@ -32,23 +33,27 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose score stays below the threshold of their language."""
+    keep_batches_small(spark)
     model = trained_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.where(toxicity_score(F.col("text"), model) < toxicity_threshold(F.col("lang"), model))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near copies."""
+    keep_batches_small(spark)
     return _without(docs, near_duplicates(docs).where("doc_id != component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hardly repeat any benchmark item."""
+    keep_batches_small(spark)
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     return _without(docs, contamination(docs, benchmark).where("contaminated"))
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data masked and their lengths counted anew."""
+    keep_batches_small(spark)
     return mask_personal_data(docs).withColumn(
         "n_chars", F.when(F.col("text").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long"))
     )
@@ -56,6 +61,7 @@ def mask_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The piece ids of every document that is left."""
+    keep_batches_small(spark)
     return encoded_documents(docs)
 
 

@@ -21,6 +21,7 @@ from fundlens.llm.token_counts import token_count
 from fundlens.llm.top_k import top_k
 from fundlens.llm.toxicity import DECISION, ToxicityModel, toxicity_score, train_toxicity
 from fundlens.llm.url_filter import judge_urls
+from fundlens.llm.words import keep_batches_small
 
 TOKEN_LIMIT = 2048
 # Hosts and paths that the crawl takes or leaves, with their subdomains.
@@ -34,7 +35,7 @@ URL_RULES = [
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    return keep_batches_small(spark).read.parquet(f"{folder}/{name}.parquet")
 
 
 def _tokenizer(name: str, folder: str | None) -> str:

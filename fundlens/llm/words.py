@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 CHUNK_BYTES = 1 << 19
 
@@ -27,6 +28,16 @@ WHITE_SPACE = np.zeros(256, dtype=bool)
 WHITE_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
+def keep_batches_small(spark: SparkSession) -> SparkSession:
+    """Send at most a thousand rows at a time to Python in this session.
+
+    Texts are long: with Spark's default of ten thousand rows, one batch of them takes tens
+    of megabytes on both sides of the exchange.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return spark
+
+
 @dataclass
 class Words:
     """The words of a run of texts, in order of appearance."""
