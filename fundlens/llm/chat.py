@@ -62,28 +62,31 @@ def chosen_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
         .withColumn("up", F.when(F.col("of").eqNullSafe(F.col("tree")), F.col("parent")))
         .select("tree", "id", "up", F.lit(1).cast("long").alias("depth"), F.col("score").alias("total"))
     )
-    steps = [step.where("up is not null").select("id", "up")]
     total = step.count()
+    # Messages that have reached the top take no part in later joins but to be looked up.
+    waiting, done = step.where("up is not null"), step.where("up is null")
+    steps = [waiting.select("id", "up")]
     # Only a circle of replies still reaches upwards after as many steps as there are rows.
-    while not step.where("up is not null").isEmpty() and 2 ** len(steps) <= 2 * total:
-        above = step.select(
+    while not waiting.isEmpty() and 2 ** len(steps) <= 2 * total:
+        above = waiting.union(done).select(
             F.col("id").alias("up"),
             F.col("up").alias("next"),
             F.col("depth").alias("more"),
             F.col("total").alias("gain"),
         )
         step = materialize(
-            step.join(above, "up", "left").select(
+            waiting.join(above, "up").select(
                 "tree",
                 "id",
                 F.col("next").alias("up"),
-                (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-                (F.col("total") + F.coalesce("gain", F.lit(0.0))).alias("total"),
+                (F.col("depth") + F.col("more")).alias("depth"),
+                (F.col("total") + F.col("gain")).alias("total"),
             )
         )
-        steps.append(step.where("up is not null").select("id", "up"))
+        waiting, done = step.where("up is not null"), done.union(step.where("up is null"))
+        steps.append(waiting.select("id", "up"))
     answered = steps[0].select(F.col("up").alias("id")).distinct()
-    last = step.where("up is null").join(answered, "id", "left_anti")
+    last = done.join(answered, "id", "left_anti")
     best = Window.partitionBy("tree").orderBy(F.desc(F.col("total") / F.col("depth")), "id")
     found = (
         last.withColumn("rank", F.row_number().over(best))
