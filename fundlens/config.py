@@ -27,8 +27,9 @@ SOURCE_LOCAL_VENDOR = 6
 SOURCE_PUBLIC = 2
 SOURCE_VOLUME = 1
 
-# Position source of the default book.
+# Position sources: the default book and the custodian's copy.
 POSITION_SOURCE_DEFAULT = 4
+POSITION_SOURCE_CUSTODIAN = 2
 
 # Rating sources: external, local, internal.
 RATING_EXTERNAL = 1
@@ -60,6 +61,8 @@ TRANSACTION_TYPES = {
 }
 TRADE_BUY = 1
 TRADE_SELL = 2
+TRANSFER_IN = 5
+TRANSFER_OUT = 6
 
 # Research-feed estimate accounts.
 ESTIMATE_TARGET_PRICE = 39

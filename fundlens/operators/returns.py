@@ -19,7 +19,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens import config
@@ -85,19 +85,22 @@ def returns(
         )
     grid = px.agg(F.sort_array(F.collect_set("date")).alias("g")).scalar()
     rows = secs.select("security_id", F.explode(grid).alias("date"))
-    w = Window.partitionBy("security_id").orderBy("date")
-    filled = rows.join(px, ["security_id", "date"], "left").withColumn(
+    return carried_returns(rows.join(px, ["security_id", "date"], "left"), ["security_id"], lag_rows)
+
+
+def carried_returns(rows: DataFrame, by: Sequence[str], lag_rows: int = 1) -> DataFrame:
+    """``ret`` over ``lag_rows`` dates of each series ``by``, its ``price`` carried forward."""
+    w = Window.partitionBy(*by).orderBy("date")
+    filled = rows.withColumn(
         "p", F.last("price", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
     prev = F.lag("p", lag_rows).over(w)
     return filled.select(
-        "security_id",
-        "date",
-        (F.try_divide(F.col("p"), F.when(prev != 0, prev)) - 1).alias("ret"),
+        *by, "date", (F.try_divide(F.col("p"), F.when(prev != 0, prev)) - 1).alias("ret")
     )
 
 
-def _block_covariance(pdf: pd.DataFrame) -> pd.DataFrame:
+def block_covariance(pdf: pd.DataFrame) -> pd.DataFrame:
     """Sample covariance of every pair across the two blocks of one group."""
     bi, bj = int(pdf["bi"].iloc[0]), int(pdf["bj"].iloc[0])
     ids_all = sorted(pdf["security_id"].unique())
@@ -134,6 +137,18 @@ def _block_covariance(pdf: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def to_block_pairs(rets: DataFrame, blocks: Column) -> DataFrame:
+    """Hash securities into ``blocks`` and repeat each row for all pairs of blocks
+    (``bi`` <= ``bj``) that include its own."""
+    return (
+        rets.withColumn("block", F.pmod(F.xxhash64("security_id"), blocks).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), (blocks - 1).cast("int"))))
+        .withColumn("bi", F.least("block", "other"))
+        .withColumn("bj", F.greatest("block", "other"))
+        .drop("other")
+    )
+
+
 def covariance(
     t,
     accounts: Sequence[str],
@@ -149,18 +164,8 @@ def covariance(
     rets = returns(t, accounts, start, end, time_frame, periodicity, price_source_id)
     n_secs = universe(t, accounts, start, end).count()
     blocks = max(1, math.ceil(n_secs / block_size))
-    with_block = rets.withColumn(
-        "block", F.pmod(F.xxhash64("security_id"), F.lit(blocks)).cast("int")
-    )
-    # Each row goes to the groups of all block pairs (min, max) that include its block.
-    paired = with_block.withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    ).select(
-        "security_id", "date", "ret", "block",
-        F.least("block", "other").alias("bi"), F.greatest("block", "other").alias("bj"),
-    )
-    cov = paired.groupBy("bi", "bj").applyInPandas(
-        _block_covariance, "security_a string, security_b string, covariance double"
+    cov = to_block_pairs(rets, F.lit(blocks)).groupBy("bi", "bj").applyInPandas(
+        block_covariance, "security_a string, security_b string, covariance double"
     )
     return cov.withColumn("covariance", nan_to_null("covariance"))
 
