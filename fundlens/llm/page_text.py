@@ -1,18 +1,18 @@
 """Main text of web pages, by deducing the template that the pages of a host share.
 
-Markup tokens, elements with their class and id, are compared across the pages of a host.
-Tokens with the same number of occurrences in every page form an equivalence class, since
-one template produces them together. Classes whose tokens come at most once in a page, in
-most pages, are the frame of the template. Of the containers in the frame, the innermost
-one that holds nearly all text outside menus, adverts and the like is the slot of the
-article, and its text is extracted from every page.
-
-Only token counts are grouped by host, never pages, so a host of any size is summed in
-parts. Words are no template tokens: in copies of a page they would all look like one.
+Text blocks that nearly all pages of a host repeat at the same place in their markup are
+template text: adverts, notices and the like, whatever their names. The slot of the article
+is the outermost ``article`` or ``main`` element that comes once in most pages and holds
+most of their text; without one it is the whole page. The article is all text in the slot
+but the template's and that of menus, forms and other elements that never hold articles.
+
+Pages are compared by hashes of their blocks, and copies of an article count as one page,
+since everything in them would look like a template.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterator
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 from fundlens.llm.url_filter import url_host
 from fundlens.session import materialize
@@ -33,8 +33,10 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption dd div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section table tbody td tfoot th thead tr ul".split()
 )
-# Elements that may be the slot of the article.
+# Elements that hold blocks.
 CONTAINERS = frozenset("article body div html main section table td".split())
+# Elements that may be the slot of the article.
+SLOTS = frozenset(["article", "main"])
 # Elements that never hold article text.
 ASIDE = frozenset(
     "aside button dialog footer form head header iframe menu nav noscript object select svg title".split()
@@ -56,23 +58,36 @@ _MARKUP = re.compile(
     |<[!?/][^>]*>""",
     re.S | re.I | re.X,
 )
+_DIGITS = re.compile(r"\d+")
 _LABEL = re.compile(r"""\b(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
-# Share of a host's pages that a frame token must reach, and of its text that the slot holds.
-FREQUENT = 0.5
+# Share of a host's pages that have the slot, and of their text that it holds.
+MOST = 0.5
+# Share of a host's pages that repeat a template block, and how many pages must do so.
 NEARLY_ALL = 0.8
+LEAST_PAGES = 4
+# Characters of each of a page's two longest blocks that tell articles apart, with its title.
+HEAD = 40
+
+Element = tuple[str, str, bool]
 
-_PROFILE = ArrayType(
-    StructType().add("token", "string").add("count", "integer").add("depth", "integer").add("chars", "long")
+_PROFILE = (
+    StructType()
+    .add("article", LongType())
+    .add(
+        "tokens",
+        ArrayType(StructType().add("name", "string").add("block", "long").add("depth", "integer").add("chars", "long")),
+    )
 )
 
 
-def _walk(page: str) -> Iterator[tuple[str | None, list[tuple[str, str, bool]]]]:
+def _walk(page: str) -> Iterator[tuple[str | None, list[Element]]]:
     """Texts with their open elements, and None where a block begins or ends.
 
     An open element has its name, its token and whether it lies in a part beside the article.
+    The token adds class and id without digits, which often number the page.
     """
-    stack: list[tuple[str, str, bool]] = []
+    stack: list[Element] = []
     at = 0
     for match in _MARKUP.finditer(page):
         if match.start() > at:
@@ -105,89 +120,127 @@ def _walk(page: str) -> Iterator[tuple[str | None, list[tuple[str, str, bool]]]]
         if within and (name == "header" or words & ASIDE_WORDS == {"header"}):
             beside = False  # the heading of the article itself
         beside = beside or bool(stack and stack[-1][2])
-        stack.append((name, " ".join([name, *labels]), beside))
+        stack.append((name, _DIGITS.sub("", " ".join([name, *labels])) if labels else name, beside))
     if at < len(page):
         yield page[at:], stack
 
 
+def _blocks(page: str) -> Iterator[tuple[list[Element], str]]:
+    """Every block of text that may belong to the article, with the elements open at its begin.
+
+    The page's title comes as a block too; it alone lies beside the article.
+    """
+    around: list[Element] = []
+    parts: list[str] = []
+    for text, stack in _walk(page):
+        if text is None:
+            if parts:
+                yield around, "".join(parts)
+                parts = []
+        elif stack and stack[-1][2]:
+            if stack[-1][0] == "title":
+                yield stack[-1:], text
+        elif parts:
+            parts.append(text)
+        elif text.strip():
+            around = stack.copy()
+            parts.append(text)
+    if parts:
+        yield around, "".join(parts)
+
+
+def _hash(*texts: str) -> int:
+    return int.from_bytes(hashlib.blake2b("\0".join(texts).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+def _block_hash(around: list[Element], text: str) -> int:
+    """Hash of a block's text and place: the names of all open elements and the last one's token."""
+    return _hash("/".join([element[0] for element in around]), around[-1][1] if around else "", text.strip())
+
+
 @F.arrow_udf(_PROFILE)
-def _token_profile(pages: pa.Array) -> pa.Array:
-    """Occurrences, depth and article-like text of every container of a page."""
+def _page_profile(pages: pa.Array) -> pa.Array:
+    """What a page tells about its host's template; null for a page without text.
+
+    ``article`` is equal for copies of an article. The tokens are one without a name for
+    each distinct block, one for each possible slot that comes once, and one with an empty
+    name for the page.
+    """
     rows = []
     for value in pages:
-        found: dict[str, list] = {}
-        opened: list = []
-        for text, stack in _walk(value.as_py() or ""):
-            for i, element in enumerate(stack):
-                if i >= len(opened) or opened[i] is not element:
-                    if element[0] in CONTAINERS and not element[2]:
-                        entry = found.setdefault(element[1], [0, i, 0])
-                        entry[0] += 1
-                    del opened[i:]
-                    opened.append(element)
-            del opened[len(stack) :]
-            if text and not (stack and stack[-1][2]):
-                chars = len(text.strip())
-                for token in {element[1] for element in stack if element[0] in CONTAINERS}:
-                    if token in found:
-                        found[token][2] += chars
-        rows.append([{"token": t, "count": c, "depth": d, "chars": n} for t, (c, d, n) in found.items()])
+        title = longest = second = ""
+        total = 0
+        blocks: set[int] = set()
+        slots: dict[str, list] = {}
+        for around, text in _blocks(value.as_py() or ""):
+            if around and around[-1][2]:
+                title = title or text
+                continue
+            chars = len(text)
+            total += chars
+            if chars > len(longest):
+                longest, second = text, longest
+            elif chars > len(second) and text != longest:
+                second = text
+            blocks.add(_block_hash(around, text))
+            for depth, element in enumerate(around):
+                if element[0] in SLOTS:
+                    entry = slots.setdefault(element[1], [None, 0, depth, 0])
+                    if entry[0] is not element:
+                        entry[0] = element
+                        entry[1] += 1
+                    entry[3] += chars
+        if not total:
+            rows.append(None)
+            continue
+        tokens = [{"name": "", "chars": total}]
+        tokens += [{"name": t, "depth": d, "chars": n} for t, (_, count, d, n) in sorted(slots.items()) if count == 1]
+        tokens += [{"block": block} for block in sorted(blocks)]
+        heads = [text.strip()[:HEAD] for text in (title, longest, second)]
+        rows.append({"article": _hash(*heads), "tokens": tokens})
     return pa.array(rows, to_arrow_type(_PROFILE))
 
 
 @F.arrow_udf(StringType())
-def _slot_text(pages: pa.Array, slots: pa.Array) -> pa.Array:
-    """The text within a page's slot, or of the whole page if it lacks the slot."""
+def _article_text(pages: pa.Array, slots: pa.Array, templates: pa.Array) -> pa.Array:
+    """The text in a page's slot, or in the whole page if the slot has none, without template blocks."""
     out = []
-    for value, slot in zip(pages.to_pylist(), slots.to_pylist(), strict=True):
-        inside: list[list[str]] = [[]]
-        everything: list[list[str]] = [[]]
-        has_slot = False
-        for text, stack in _walk(value or ""):
-            within = any(element[1] == slot for element in stack)
-            has_slot = has_slot or within
-            if text is None:
-                inside.append([])
-                everything.append([])
-            elif not (stack and stack[-1][2]):
-                everything[-1].append(text)
-                if within:
-                    inside[-1].append(text)
-        blocks = inside if has_slot else everything
-        joined = (" ".join(html.unescape("".join(parts)).split()) for parts in blocks if parts)
+    for value, slot, template in zip(pages.to_pylist(), slots.to_pylist(), templates.to_pylist(), strict=True):
+        found = [(around, text) for around, text in _blocks(value or "") if not (around and around[-1][2])]
+        inside = [b for b in found if any(element[1] == slot for element in b[0])]
+        kept = inside or found
+        joined = (" ".join(html.unescape(text).split()) for _, text in kept)
         out.append("\n\n".join(block for block in joined if block))
     return pa.array(out, pa.string())
 
 
-def article_slots(pages: DataFrame) -> DataFrame:
-    """The container that holds the article on each ``host``, from ``page`` (an id) and ``html``."""
-    tokens = pages.select("host", "page", F.explode(_token_profile("html")).alias("t")).select("host", "page", "t.*")
-    counted = tokens.groupBy("host", "token").agg(
-        F.bit_xor(F.xxhash64("page", "count")).alias("vector"),
-        F.count("*").alias("pages"),
-        F.max("count").alias("most"),
-        F.avg("depth").alias("depth"),
-        F.sum("chars").alias("chars"),
+def host_templates(pages: DataFrame) -> DataFrame:
+    """``slot`` and ``template``, the hashes of template blocks, of each ``host``, from its pages' ``html``."""
+    profiles = pages.select("host", _page_profile("html").alias("p")).where("p IS NOT NULL")
+    articles = profiles.groupBy("host", "p.article").agg(F.min("p.tokens").alias("tokens"))
+    counted = materialize(
+        articles.select("host", F.explode("tokens").alias("t"))
+        .groupBy("host", "t.name", "t.block")
+        .agg(F.count("*").alias("pages"), F.min("t.depth").alias("depth"), F.sum("t.chars").alias("chars"))
+        .where(F.col("name").isNotNull() | (F.col("pages") >= LEAST_PAGES))
     )
-    # Tokens with equal occurrence vectors form a class; the frame has those that never repeat.
-    classes = counted.groupBy("host", "vector").agg(
-        F.max("pages").alias("pages"),
-        F.max("most").alias("most"),
-        F.collect_list(F.struct("depth", "token", "chars")).alias("tokens"),
+    whole = counted.where("name = ''").select("host", F.col("pages").alias("all_pages"), F.col("chars").alias("all_chars"))
+    is_slot = (
+        (F.col("name") != "")
+        & (F.col("pages") >= MOST * F.col("all_pages"))
+        & (F.col("chars") >= MOST * F.col("all_chars"))
     )
-    whole = counted.groupBy("host").agg(F.max("pages").alias("all_pages"), F.max("chars").alias("all_chars"))
+    is_template = F.col("name").isNull() & (F.col("pages") >= NEARLY_ALL * F.col("all_pages"))
     return (
-        classes.join(whole, "host")
-        .where((F.col("most") == 1) & (F.col("pages") >= FREQUENT * F.col("all_pages")))
-        .select("host", "all_chars", F.explode("tokens").alias("t"))
-        .where(F.col("t.chars") >= NEARLY_ALL * F.col("all_chars"))
+        counted.join(whole, "host")
+        .where(is_slot | is_template)
         .groupBy("host")
-        .agg(F.max(F.struct("t.depth", "t.token")).alias("slot"))
-        .select("host", F.col("slot.token").alias("slot"))
+        .agg(F.min(F.when(is_slot, F.struct("depth", "name"))).alias("slot"), F.collect_list("block").alias("template"))
+        .select("host", F.col("slot.name").alias("slot"), "template")
     )
 
 
-# Hosts up to this count travel to the executors whole, with one token each.
+# Hosts up to this count travel to the executors whole, with their few template hashes.
 BROADCAST_ROWS = 500_000
 
 
@@ -201,9 +254,9 @@ def extract_articles(pages: DataFrame, page_id: str = "page_id", url: str = "url
     named = pages.select(
         F.col(page_id).alias("page_id"), F.col(url).alias("url"), url_host(F.col(url)).alias("host"), F.col(page).alias("html")
     )
-    slots = materialize(article_slots(named.withColumnRenamed("page_id", "page")))
-    if slots.count() <= BROADCAST_ROWS:
-        slots = F.broadcast(slots)
-    return named.join(slots, "host", "left").select(
-        "page_id", "url", _slot_text("html", "slot").alias("text")
+    templates = materialize(host_templates(named))
+    if templates.count() <= BROADCAST_ROWS:
+        templates = F.broadcast(templates)
+    return named.join(templates, "host", "left").select(
+        "page_id", "url", _article_text("html", "slot", "template").alias("text")
     )

@@ -185,3 +185,16 @@ def test_articles_leave_the_template_out(spark, host):
     got = {r.page_id: r.text for r in extract_articles(frame).collect()}
     assert got[3] == "Head 3\n\nTom & Ann 3\n\nSecond text 3, with enough words"
     assert got[8] == got[9] == ""
+
+
+def _articles(spark, pages):
+    rows = [(i, f"http://one.example/{i}", page) for i, page in enumerate(pages)]
+    return [r.text for r in extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_title_and_lead_outside_an_inner_body_are_kept(spark):
+    page = ("<body><article id=post-{0}><h1>Head {0}</h1><div class=lead>Lead {0}</div><div class=body><p>"
+            + "Many words {0} " * 30 + "</p></div></article></body>")
+    for i, text in enumerate(_articles(spark, [page.format(i) for i in range(6)])):
+        assert text.split("\n\n")[:2] == [f"Head {i}", f"Lead {i}"]
+        assert text.count(f"Many words {i}") == 30
