@@ -209,6 +209,8 @@ def _article_text(pages: pa.Array, slots: pa.Array, templates: pa.Array) -> pa.A
         found = [(around, text) for around, text in _blocks(value or "") if not (around and around[-1][2])]
         inside = [b for b in found if any(element[1] == slot for element in b[0])]
         kept = inside or found
+        if template:
+            kept = [b for b in kept if _block_hash(*b) not in template]
         joined = (" ".join(html.unescape(text).split()) for _, text in kept)
         out.append("\n\n".join(block for block in joined if block))
     return pa.array(out, pa.string())

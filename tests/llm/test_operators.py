@@ -198,3 +198,17 @@ def test_title_and_lead_outside_an_inner_body_are_kept(spark):
     for i, text in enumerate(_articles(spark, [page.format(i) for i in range(6)])):
         assert text.split("\n\n")[:2] == [f"Head {i}", f"Lead {i}"]
         assert text.count(f"Many words {i}") == 30
+
+
+@pytest.mark.parametrize("copies", [1, 2])
+def test_blocks_that_all_pages_repeat_are_left_out_whatever_their_name(spark, copies):
+    page = ("<body class='post-{0}'><article><h1>Head {0}</h1><div class=werbung><p>Buy this now</p></div><p>{0} text with words</p>"
+            "<div class=disclaimer>A long note that is the same on every page of this host</div></article></body>")
+    pages = [page.format(i) for i in range(6) for _ in range(copies)]
+    assert _articles(spark, pages) == [f"Head {i}\n\n{i} text with words" for i in range(6) for _ in range(copies)]
+
+
+def test_copies_of_one_article_are_no_template(spark):
+    page = "<title>One</title><article><h1>Head of the article</h1><p>The same long text of one article</p><p>Copy {0}</p></article>"
+    assert _articles(spark, [page.format(i) for i in range(6)]) == [
+        f"Head of the article\n\nThe same long text of one article\n\nCopy {i}" for i in range(6)]
