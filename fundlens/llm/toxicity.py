@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.llm.words import Words, word_runs
@@ -28,6 +28,10 @@ PREFIXES = (4, 5, 6)
 BATCH = 32
 # Decision point of calibrated scores.
 DECISION = 0.7
+# Width of the score bins that thresholds are chosen from, in log odds.
+BIN = 0.05
+# Toxic rows a language needs for a threshold of its own.
+OWN_THRESHOLD = 20
 _PAD = BUCKETS  # row of zeros between texts
 
 
@@ -140,14 +144,56 @@ def _train(texts: pa.Array, labels: np.ndarray, steps: int, seed: int) -> Toxici
     return model
 
 
-def _threshold(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The middle of the gap that gives the best F1 on the given rows."""
-    order = np.argsort(-scores, kind="stable")
-    hits = np.cumsum(labels[order])
-    f1 = 2 * hits / (np.arange(1, len(hits) + 1) + max(labels.sum(), 1))
-    best = int(f1.argmax())
-    below = scores[order[best + 1]] if best + 1 < len(order) else 0.0
-    return float(np.clip((scores[order[best]] + below) / 2, 0.01, 0.99))
+def _log_odds(score: float) -> float:
+    return float(np.log(score / (1 - score)))
+
+
+def _threshold(bins: list[Row]) -> float:
+    """The middle of the gap between score bins that gives the best F1.
+
+    Rows that trained the weights are left out if others of both classes exist. Those others
+    then count for all rows of their class, so the classes keep their natural proportion.
+    """
+    count = np.array([b["count"] for b in bins], dtype=float)
+    toxic = np.array([b["toxic"] == 1 for b in bins])
+    new = np.array([not b["trained"] for b in bins])
+    if (new & toxic).any() and (new & ~toxic).any():
+        for own in (toxic, ~toxic):
+            count[own & new] *= count[own].sum() / count[own & new].sum()
+        count[~new] = 0
+    at = np.array([b["bin"] for b in bins])
+    levels = np.unique(at[count > 0])[::-1]
+    level = np.searchsorted(-levels, -at[count > 0])
+    weights = [np.bincount(level, count[count > 0] * own[count > 0], len(levels)) for own in (toxic, ~toxic)]
+    hits, false = np.cumsum(weights[0]), np.cumsum(weights[1])
+    best = int((2 * hits / (hits + false + hits[-1])).argmax())
+    used = [b for b, n in zip(bins, count, strict=True) if n > 0]
+    above = min(b["low"] for b in used if b["bin"] == levels[best])
+    below = max((b["high"] for b in used if b["bin"] < levels[best]), default=0.0)
+    return (above + below) / 2
+
+
+def _score_bins(documents: DataFrame, labelled: DataFrame, trained: pa.Array, model: ToxicityModel) -> list[Row]:
+    """How many labelled documents of each language and class have which scores.
+
+    ``documents`` has ``_id``, ``text`` and ``lang``. Documents are scored before they meet
+    their labels, so no text is moved.
+    """
+    spark = documents.sparkSession
+    seen = spark.createDataFrame(pa.table({"_id": trained})).withColumn("trained", F.lit(True))
+    scored = documents.select("_id", "lang", toxicity_score(F.col("text"), model).alias("score"))
+    return (
+        scored.join(labelled, "_id")
+        .join(F.broadcast(seen), "_id", "left")
+        .groupBy(
+            "lang",
+            F.col("_label").alias("toxic"),
+            F.coalesce("trained", F.lit(False)).alias("trained"),
+            F.floor(F.log(F.col("score") / (1 - F.col("score"))) / BIN).alias("bin"),
+        )
+        .agg(F.count("*").alias("count"), F.min("score").alias("low"), F.max("score").alias("high"))
+        .collect()
+    )
 
 
 def train_toxicity(
@@ -161,11 +207,12 @@ def train_toxicity(
     steps: int = 500,
     seed: int = 7,
 ) -> ToxicityModel:
-    """Train on a bounded sample of the labelled documents.
+    """Train weights on a bounded sample and set thresholds on all other labelled documents.
 
-    At most ``max_rows`` of them reach the driver, up to half of them toxic, chosen by a
-    hash of the id. Three quarters train the weights; the rest sets one threshold for all
-    texts and one for each language with at least 20 toxic rows there. Documents without
+    At most ``max_rows`` documents reach the driver, up to half of them toxic, chosen by a
+    hash of the id. Three quarters of them train the weights. All other labelled documents
+    are scored by Spark; in the natural proportion of the classes they set one threshold for
+    all texts and one for each language with at least 20 toxic rows among them. Documents without
     text and labels other than 0 and 1 are left out; of repeated labels the larger counts.
     Without a document of each class every text scores the same, below the decision point.
     """
@@ -195,18 +242,17 @@ def train_toxicity(
     texts = sample["text"].combine_chunks()
     held = np.arange(len(labels)) % 4 == 3
     model = _train(texts.filter(pa.array(~held)), labels[~held], steps, seed)
-    scores = model.scores(texts)[held] if held.any() else model.scores(texts)
-    labels = labels[held] if held.any() else labels
+    named = documents.where(F.col(text).isNotNull()).select(
+        F.col(doc_id).alias("_id"), F.col(text).alias("text"), F.col(language).alias("lang")
+    )
+    bins = _score_bins(named, labelled, sample["id"].filter(pa.array(~held)).unique(), model)
     # Shift the scale so that the best overall threshold lies at the decision point.
-    cut = _threshold(scores, labels)
-    shift = np.log(DECISION / (1 - DECISION)) - np.log(cut / (1 - cut))
-    model.bias += float(shift)
-    scores = 1 / (1 + np.exp(-(np.log(scores / (1 - scores + 1e-12) + 1e-12) + shift)))
-    languages = np.array(sample["lang"].to_pylist(), dtype=object)[held if held.any() else slice(None)]
-    for name in sorted({x for x in languages if x is not None}):
-        own = languages == name
-        if labels[own].sum() >= 20:
-            model.thresholds[name] = _threshold(scores[own], labels[own])
+    shift = _log_odds(DECISION) - _log_odds(_threshold(bins))
+    model.bias += shift
+    for name in sorted({b["lang"] for b in bins if b["lang"] is not None}):
+        own = [b for b in bins if b["lang"] == name]
+        if sum(b["count"] for b in own if b["toxic"] == 1 and not b["trained"]) >= OWN_THRESHOLD:
+            model.thresholds[name] = float(1 / (1 + np.exp(-_log_odds(_threshold(own)) - shift)))
     return model
 
 

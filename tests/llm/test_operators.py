@@ -175,6 +175,22 @@ def test_toxicity_is_learnt_and_held_out_rows_are_told_apart(spark):
     assert docs.where(toxicity_score(F.col("text"), empty) >= DECISION).count() == 0
 
 
+def test_toxicity_thresholds_suit_all_labels_in_their_natural_proportion(spark):
+    # Made-up labels: a tenth is toxic and says "mutter", half of it "grumble" too; 30% of the rest say "mutter".
+    rng, rows = random.Random(5), []
+    for i, text in enumerate(_texts(3000)):
+        toxic = rng.random() < 0.1
+        words = " mutter" * (toxic or rng.random() < 0.3) + " grumble" * (toxic and rng.random() < 0.5)
+        rows.append((i, text + words, ["de", "en"][i % 2], int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model = train_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic"), max_rows=200)
+    # Of the toxic rows in the sample only 25 train no weights, too few for both languages.
+    assert set(model.thresholds) == {"de", "en"}
+    chosen = docs.where(toxicity_score(F.col("text"), model) >= DECISION).select("text", "toxic").collect()
+    assert sum(r.toxic for r in chosen) >= 0.8 * len(chosen)
+    assert sum("grumble" in r.text for r in chosen) >= 0.8 * sum("grumble" in r[1] for r in rows)
+
+
 @pytest.mark.parametrize("host", ["http://one.example/", None])
 def test_articles_leave_the_template_out(spark, host):
     page = ("<html><head><title>T</title></head><body><nav><a>Menu</a></nav><div class='ad'>Buy</div><article>"
