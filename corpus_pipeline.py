@@ -22,13 +22,19 @@ from fundlens.llm.toxicity import toxicity_score, toxicity_threshold
 from fundlens.llm.words import keep_batches_small
 from fundlens.session import materialize, shared_dir
 
-# Ids to leave out up to this count travel to the executors whole.
-BROADCAST_IDS = 1_000_000
+# Rows to leave out up to this count travel to the executors whole.
+BROADCAST_ROWS = 1_000_000
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    ids = materialize(ids.select("doc_id"))
-    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_anti")
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    """The stored documents with ``row``, a key of their own for repeated and missing ids."""
+    return materialize(docs.withColumn("row", F.monotonically_increasing_id()))
+
+
+def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    rows = materialize(rows.select("row"))
+    few = rows.count() <= BROADCAST_ROWS
+    return docs.join(F.broadcast(rows) if few else rows, "row", "left_anti").drop("row")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,14 +47,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near copies."""
     keep_batches_small(spark)
-    return _without(docs, near_duplicates(docs).where("doc_id != component_id"))
+    docs = _with_row_key(docs)
+    groups = near_duplicates(docs, doc_id="row").select(F.col("doc_id").alias("row"), "component_id")
+    linked = groups.where("row != component_id")
+    # The row that names a group belongs to it as well.
+    members = materialize(
+        linked.union(linked.select("component_id", "component_id").distinct()).join(docs.select("row", "doc_id"), "row")
+    )
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    kept = members.groupBy("component_id").agg(F.min(order).alias("first")).select("first.row")
+    return _without(docs, members.join(kept, "row", "left_anti"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hardly repeat any benchmark item."""
     keep_batches_small(spark)
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return _without(docs, contamination(docs, benchmark).where("contaminated"))
+    docs = _with_row_key(docs)
+    found = contamination(docs, benchmark, doc_id="row").where("contaminated")
+    return _without(docs, found.withColumnRenamed("doc_id", "row"))
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
