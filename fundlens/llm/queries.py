@@ -7,16 +7,20 @@ tables and returns one row for each input row, unless it says otherwise.
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundlens.llm.chat import format_conversations, read_trained_texts, read_turns
+from fundlens.llm.collocations import collocations
 from fundlens.llm.decontamination import contamination
+from fundlens.llm.manifest import prove_rows, row_digest
 from fundlens.llm.near_duplicates import near_duplicates
 from fundlens.llm.page_text import extract_articles
 from fundlens.llm.personal_data import FOUND, find_personal_data
 from fundlens.llm.pieces import encode_pieces
+from fundlens.llm.secrets import LIVE, PATTERNS, find_secrets
 from fundlens.llm.token_counts import token_count
 from fundlens.llm.top_k import top_k
 from fundlens.llm.toxicity import DECISION, ToxicityModel, toxicity_score, train_toxicity
@@ -151,21 +155,22 @@ def document_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None
     return encoded_documents(_table(spark, folder, "documents"), tokenizer_dir)
 
 
-def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts and places of the personal data in every document."""
+def _listed(spans: Column) -> Column:
+    return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
 
-    def listed(spans) -> Column:
-        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
 
-    def count(kind: str) -> Column:
-        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+def _count(kind: str) -> Column:
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of the personal data in every document."""
     found = find_personal_data(_table(spark, folder, "documents"))
     return found.select(
         "doc_id",
-        *[count(kind) for kind in ("email", "ip", "card", "phone")],
-        F.sha2(listed(F.filter("spans", lambda s: s["kind"] != FOUND)), 256).alias("base_sha256"),
-        listed(F.col("spans")).alias("spans"),
+        *[_count(kind) for kind in ("email", "ip", "card", "phone")],
+        F.sha2(_listed(F.filter("spans", lambda s: s["kind"] != FOUND)), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
     )
 
 
@@ -187,3 +192,32 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", _held_out().alias("held_out"), toxicity_score(F.col("text"), model).alias("score")
     )
     return scored.withColumn("predicted", (F.col("score") >= DECISION).cast("int"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words hold together best."""
+    return collocations(_table(spark, folder, "documents")).withColumnRenamed("language", "lang")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of the secrets in every document; a document is a repository of its source."""
+    found = find_secrets(_table(spark, folder, "documents"), repository="doc_id", owner="source")
+    base = F.filter("spans", lambda s: s["kind"] != LIVE)
+    return found.select(
+        "doc_id",
+        *[_count(kind) for kind in PATTERNS],
+        F.sha2(_listed(base), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Prove every document against the manifest after a third of them had A-Z lower-cased."""
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, F.translate("text", ascii_uppercase, ascii_lowercase))
+    columns = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    rows = _table(spark, folder, "documents").select(
+        "doc_id", "lang",
+        row_digest(*columns, F.col("text")).alias("leaf"),
+        row_digest(*columns, F.coalesce(changed, "text")).alias("current"),
+    )
+    return prove_rows(rows, group="lang", order="doc_id")
