@@ -1,19 +1,22 @@
 """Phrases whose words belong together, by dynamic itemset counting.
 
-The texts are dealt into shards that are scanned in a cycle. Single words are counted from
-the first scan on. A longer phrase is counted as soon as both phrases that it has without
-its last and without its first word have reached the threshold, and until it has seen every
-shard once, so its count is exact. Lengths are thus counted side by side instead of in one
-pass each.
-
-A scan must know which phrases have reached the threshold, and when. It gets this as a table
-of fixed size, addressed by two hashes of a phrase. Phrases that share both places start
-earlier than they need, which costs time but changes no count.
+The texts are dealt into shards that are scanned in a cycle. Single words count from the
+first scan on. A longer phrase counts as soon as both phrases that it has without its last
+and without its first word have reached the threshold, and until it has seen every shard
+once. Lengths are thus counted side by side instead of in one pass each.
+
+Most phrases are rare, and there are far too many of them for counters of their own. The
+scans therefore count in a table of fixed size, where a phrase's hash gives its place.
+Phrases can share a place, so its count is never too low and no frequent phrase is missed.
+A last scan counts those whose place has reached the threshold by their words, exactly. On
+corpora for which the table is too small, more rare phrases get that far and are left out
+there; thresholds that grow with the corpus avoid this.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +29,15 @@ from pyspark.sql import functions as F
 from fundlens.llm.words import mix
 from fundlens.session import materialize, scratch_folder
 
-SHARDS = 4
-# One byte for each place of the table that the scans receive.
+LONGEST = 4
+SHARDS = 3
+# Places of the table of counts, one byte each for the scans, in blocks for the shuffle.
 PLACES = 1 << 25
+BLOCK = 1 << 16
 NEVER = 255
-# Bytes of text that are counted at once.
+# Bytes of text that are read at once, and phrases that a task sums up before it sends them.
 RUN_BYTES = 1 << 22
+WAITING = 1 << 23
 
 _WORD, _BLANK, _BREAK = range(3)
 _KIND = np.full(256, _WORD, np.uint8)
@@ -40,8 +46,7 @@ _KIND[list(b".,;:!?\n\v\f\r")] = _BREAK
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_COLUMNS = ["language", "size", "phrase", "key", "begun", "a"]
-_COUNTS = "language string, size int, phrase string, key long, begun int, a long"
+_BLOCKS = ["block", "places", "counts"]
 
 
 def _runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
@@ -68,114 +73,118 @@ def _runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
         begin = end
 
 
-def _since(keys: np.ndarray, reached: np.ndarray) -> np.ndarray:
-    """The step in which each phrase reached the threshold, from its two places in the table."""
-    return np.maximum(reached[keys & (len(reached) - 1)], reached[(keys >> 32) & (len(reached) - 1)])
-
-
-def _word_totals(language: np.ndarray, names: pa.Array) -> pa.RecordBatch:
-    """The number of words of each language, as counts of the phrase without words."""
-    totals = np.bincount(language, minlength=len(names))
-    zero = np.zeros(len(names), np.int64)
-    columns = [names, zero.astype(np.int32), [""] * len(names), zero, zero.astype(np.int32), totals]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], _COLUMNS)
-
-
-def _count_run(data, text_ends, begin, languages, reached, step) -> Iterator[pa.RecordBatch]:
-    """Counts of all phrases of a run that are due in this step."""
-    kind = _KIND[data]
-    inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = kind == _WORD
-    starts = np.flatnonzero(inside[1:-1] & ~inside[:-2])
-    if not len(starts):
-        return
-    ends = np.flatnonzero(inside[1:-1] & ~inside[2:]) + 1
-    offsets = np.zeros(len(starts) + 1, np.int32)
-    np.cumsum(ends - starts, out=offsets[1:])
-    words = pa.StringArray.from_buffers(
-        len(starts), pa.py_buffer(offsets), pa.py_buffer(data[inside[1:-1]])
-    ).dictionary_encode()
-    names, words = words.dictionary, words.indices.to_numpy()
-    piece = np.cumsum(kind == _BREAK)[starts]
-    names_of_languages = languages.dictionary
-    language = languages.indices.to_numpy()[np.searchsorted(text_ends, starts + begin, "right")]
-
-    def hashes(values: pa.Array) -> np.ndarray:
-        return np.array([xxhash.xxh3_64_intdigest(x) for x in values.to_pylist()], np.uint64)
-
-    single = mix(hashes(names)[words] + hashes(names_of_languages)[language] * _FACTOR)
-    key = single
-
-    def counted(at: np.ndarray, size: int, begun: np.ndarray) -> pa.RecordBatch:
-        columns = {f"w{i}": words[at + i] for i in range(size)}
-        grouped = pa.table(
-            {"language": language[at], **columns, "key": key[at].view(np.int64), "begun": begun.astype(np.int32)}
-        ).group_by(["language", *columns], use_threads=False).aggregate(
-            [("key", "min"), ("begun", "min"), ([], "count_all")]
-        ).combine_chunks()
-        parts = [names.take(grouped[c].combine_chunks()) for c in columns]
-        return pa.RecordBatch.from_arrays(
-            [
-                names_of_languages.take(grouped["language"].combine_chunks()),
-                pa.array(np.full(grouped.num_rows, size, np.int32)),
-                pc.binary_join_element_wise(*parts, " ") if size > 1 else parts[0],
-                *(grouped[c].combine_chunks() for c in ("key_min", "begun_min", "count_all")),
-            ],
-            _COLUMNS,
+@dataclass
+class _Run:
+    """The words of a run of text as numbers, in order of appearance."""
+
+    names: pa.StringArray  # every distinct word
+    words: np.ndarray  # index of each word's name
+    piece: np.ndarray  # number of the piece that each word is in
+    languages: pa.StringArray
+    language: np.ndarray
+
+    @classmethod
+    def read(cls, data: np.ndarray, text_ends: np.ndarray, begin: int, languages: pa.DictionaryArray) -> _Run:
+        kind = _KIND[data]
+        inside = np.zeros(len(data) + 2, bool)
+        inside[1:-1] = kind == _WORD
+        starts = np.flatnonzero(inside[1:-1] & ~inside[:-2])
+        ends = np.flatnonzero(inside[1:-1] & ~inside[2:]) + 1
+        offsets = np.zeros(len(starts) + 1, np.int32)
+        np.cumsum(ends - starts, out=offsets[1:])
+        buffers = pa.py_buffer(offsets), pa.py_buffer(data[inside[1:-1]])
+        words = pa.StringArray.from_buffers(len(starts), *buffers).dictionary_encode()
+        text = np.searchsorted(text_ends, starts + begin, "right")
+        return cls(
+            words.dictionary, words.indices.to_numpy(), np.cumsum(kind == _BREAK)[starts],
+            languages.dictionary, languages.indices.to_numpy()[text],
         )
 
-    if step < SHARDS:
-        yield _word_totals(language, names_of_languages)
-        yield counted(np.arange(len(words)), 1, np.zeros(len(words)))
-    at = np.arange(len(words))
-    for size in (2, 3, 4):
-        # When the phrases of one word less, known at the places ``at``, reached the threshold.
-        since = np.full(len(words) + 1, NEVER, np.uint8)
-        since[at] = _since(key[at].view(np.int64), reached)
-        both = np.maximum(since[:-1], since[1:])[: len(words) - size + 1]
-        whole = piece[: len(piece) - size + 1] == piece[size - 1 :]
-        at = np.flatnonzero((both != NEVER) & whole)
-        if not len(at):
-            return
-        longer = np.zeros_like(key)
-        longer[at] = mix(key[at] * _FACTOR + single[at + size - 1])
-        key = longer
-        begun = both[at].astype(np.int64) + 1
-        due = step < begun + SHARDS
-        if due.any():
-            yield counted(at[due], size, begun[due])
-
-
-def _scan(texts: DataFrame, step: int, table: Broadcast) -> DataFrame:
-    """Counts of the phrases that are due in one shard."""
+    def phrases(self, since: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each size: where phrases begin whose parts have reached the threshold, their places
+        in the table ``since``, and the step from which they count."""
+        def hashes(values: pa.Array) -> np.ndarray:
+            return np.array([xxhash.xxh3_64_intdigest(x) for x in values.to_pylist()], np.uint64)
+
+        mask, n = np.uint64(len(since) - 1), len(self.words)
+        single = mix(hashes(self.names)[self.words] + hashes(self.languages)[self.language] * _FACTOR)
+        at, key, begun = np.arange(n), single, np.zeros(n, np.int64)
+        for size in range(1, LONGEST + 1):
+            places = (key & mask).astype(np.int64)
+            yield size, at, places, begun
+            # A phrase counts from the step after both parts have reached the threshold.
+            reached = np.full(n + 1, NEVER, np.uint8)
+            reached[at] = since[places]
+            keys = np.zeros(n, np.uint64)
+            keys[at] = key
+            both = np.maximum(reached[:-1], reached[1:])[: max(n - size, 0)]
+            at = np.flatnonzero((both != NEVER) & (self.piece[: len(both)] == self.piece[size:]))
+            key, begun = mix(keys[at] * _FACTOR + single[at + size]), both[at] + 1
+
+
+def _read_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[_Run]:
+    for batch in batches:
+        if batch.num_rows:
+            languages = batch["language"].dictionary_encode()
+            for data, ends, begin in _runs(batch["text"]):
+                yield _Run.read(data, ends, begin, languages)
+
+
+def _bucket_counts(texts: DataFrame, since: Broadcast, step: int, least: int) -> pa.Table:
+    """How many phrases that are due in this step fall into each place of the table.
+
+    Places arrive on the driver in blocks, as counts up to ``least``, so their size is fixed.
+    """
+    kind = np.min_scalar_type(least)
+
+    def packed(places: list[np.ndarray]) -> pa.RecordBatch:
+        found, counts = np.unique(np.concatenate(places), return_counts=True)
+        blocks, begins = np.unique(found // BLOCK, return_index=True)
+        ends = [*begins[1:], len(found)]
+        inner, counts = (found % BLOCK).astype(np.uint16), np.minimum(counts, least).astype(kind)
+        cut = [[x[b:e].tobytes() for b, e in zip(begins, ends)] for x in (inner, counts)]
+        return pa.RecordBatch.from_arrays([pa.array(blocks, pa.int32()), *(pa.array(c, pa.binary()) for c in cut)], _BLOCKS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                languages = batch["language"].dictionary_encode()
-                for data, ends, begin in _runs(batch["text"]):
-                    yield from _count_run(data, ends, begin, languages, table.value, step)
+        waiting: list[np.ndarray] = []
+        for run in _read_runs(batches):
+            for _, _, places, begun in run.phrases(since.value):
+                waiting.append(places[(begun <= step) & (step < begun + SHARDS)].astype(np.uint32))
+            if sum(map(len, waiting)) >= WAITING:
+                yield packed(waiting)
+                waiting = []
+        if waiting:
+            yield packed(waiting)
 
-    return texts.select("language", "text").mapInArrow(count, _COUNTS)
+    def total(rows: pa.Table) -> pa.Table:
+        sums = np.zeros(BLOCK, np.int64)
+        for places, counts in zip(rows["places"], rows["counts"], strict=True):
+            sums[np.frombuffer(places.as_py(), np.uint16)] += np.frombuffer(counts.as_py(), kind)
+        return pa.table({"block": rows["block"][:1], "counts": [np.minimum(sums, least).astype(kind).tobytes()]})
 
+    found = texts.mapInArrow(count, "block int, places binary, counts binary")
+    return found.groupBy("block").applyInArrow(total, "block int, counts binary").toArrow()
 
-def _mark(phrases: DataFrame, reached: np.ndarray, step: int) -> bool:
-    """Enter phrases that have just reached the threshold; whether there were any.
 
-    Places arrive as bits, so the driver gets a few megabytes at most.
-    """
-    mask = len(reached) - 1
-    places = phrases.select(F.explode(F.expr(f"array(key & {mask}L, shiftright(key, 32) & {mask}L)")).alias("place"))
-    bits = places.groupBy(F.expr("place div 64").alias("word")).agg(
-        F.expr("bit_or(shiftleft(1L, int(place % 64)))").alias("bits")
-    ).toArrow()
-    if not bits.num_rows:
-        return False
-    columns = np.unpackbits(bits["bits"].to_numpy().view(np.uint8), bitorder="little").reshape(-1, 64)
-    row, column = np.nonzero(columns)
-    places = bits["word"].to_numpy()[row] * 64 + column
-    reached[places] = np.minimum(reached[places], step)
-    return True
+def _exact_counts(texts: DataFrame, since: Broadcast) -> DataFrame:
+    """Occurrences of every phrase whose place has reached the threshold, by run."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in _read_runs(batches):
+            yield named(run, np.arange(len(run.words)), 0)
+            for size, at, places, _ in run.phrases(since.value):
+                yield named(run, at[since.value[places] != NEVER], size)
+
+    def named(run: _Run, at: np.ndarray, size: int) -> pa.RecordBatch:
+        words = {f"w{i}": run.words[at + i] for i in range(size)}
+        keys = ["language", *words]
+        found = pa.table({"language": run.language[at], **words}).group_by(keys, use_threads=False).aggregate([([], "count_all")])
+        language, *parts, a = (found[c].combine_chunks() for c in [*keys, "count_all"])
+        phrase = pc.binary_join_element_wise(*[run.names.take(p) for p in parts], " ") if size else pa.array([""] * len(a), pa.string())
+        sizes = pa.array(np.full(len(a), size, np.int32))
+        return pa.RecordBatch.from_arrays([run.languages.take(language), sizes, phrase, a], ["language", "size", "phrase", "a"])
+
+    return texts.mapInArrow(count, "language string, size int, phrase string, a long")
 
 
 def count_phrases(
@@ -187,8 +196,9 @@ def count_phrases(
     The number of all words of a language is the count of its phrase of size 0.
     """
     spark = documents.sparkSession
-    reached = np.full(PLACES, NEVER, np.uint8)
-    step, last, counts = 0, -1, None
+    counts = np.zeros(PLACES, np.min_scalar_type(least))
+    since = np.full(PLACES, NEVER, np.uint8)
+    step, last = 0, -1
     with scratch_folder(spark) as folder:
         shards = documents.select(
             F.coalesce(F.col(language).cast("string"), F.lit("und")).alias("language"),
@@ -197,23 +207,25 @@ def count_phrases(
         )
         shards.write.partitionBy("shard").parquet(folder)
         shards = spark.read.schema("language string, text string, shard int").parquet(folder)
+        texts = shards.select("language", "text")
+        # Up to the end of the last cycle that a phrase reaching the threshold has begun.
         while step < SHARDS or last >= step - SHARDS:
-            table = spark.sparkContext.broadcast(reached)
-            found = _scan(shards.where(F.col("shard") == step % SHARDS), step, table)
-            found = found.withColumn("reached", F.lit(None).cast("int"))
-            found = (
-                (found if counts is None else found.union(counts))
-                .groupBy("language", "size", "phrase")
-                .agg(*[f(c).alias(c) for c, f in (("key", F.min), ("begun", F.min), ("a", F.sum), ("reached", F.min))])
-                .withColumn("reached", F.coalesce("reached", F.when(F.col("a") >= least, F.lit(step))))
-            )
-            # A phrase that has seen every shard and stays below the threshold is done with.
-            counts = materialize(found.where(F.col("reached").isNotNull() | (F.col("begun") + SHARDS > step + 1)))
-            if _mark(counts.where((F.col("reached") == step) & F.col("size").between(1, 3)), reached, step):
-                last = step
+            table = spark.sparkContext.broadcast(since)
+            found = _bucket_counts(texts.where(shards["shard"] == step % SHARDS), table, step, least)
             table.destroy()
+            for block, more in zip(found["block"].to_pylist(), found["counts"], strict=True):
+                at = slice(block * BLOCK, (block + 1) * BLOCK)
+                sums = counts[at] + np.frombuffer(more.as_py(), counts.dtype).astype(np.int64)
+                counts[at] = np.minimum(sums, least)
+            new = (counts == least) & (since == NEVER)
+            since[new] = step
+            last = step if new.any() else last
             step += 1
-    return counts.select("language", "size", "phrase", "a")
+        table = spark.sparkContext.broadcast(since)
+        exact = _exact_counts(texts, table).groupBy("language", "size", "phrase").agg(F.sum("a").alias("a"))
+        exact = materialize(exact.where((F.col("a") >= least) | (F.col("size") == 0)))
+        table.destroy()
+    return exact
 
 
 def _part(begin: str, size: str) -> Column:

@@ -64,6 +64,7 @@ def test_runs_end_between_pieces_and_full_tables_change_no_count(spark, monkeypa
     assert b"".join(runs) == b"\n".join((t or "").encode() for t in texts.to_pylist()) + b"\n"
     assert all(r[-1:] in b".,\n" for r in runs)
     monkeypatch.setattr(module, "PLACES", 64)
+    monkeypatch.setattr(module, "BLOCK", 16)
     rows = [("p q r s. " * 5 + f"w{i % 7} v{i % 5}", "en") for i in range(80)]
     assert sorted(map(tuple, collocations(_docs(spark, rows), least=10).collect())) == _expected(rows, 10)
 
