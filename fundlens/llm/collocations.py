@@ -26,7 +26,6 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundlens.llm.words import mix
 from fundlens.session import materialize, scratch_folder
 
 LONGEST = 4
@@ -35,9 +34,13 @@ SHARDS = 3
 PLACES = 1 << 25
 BLOCK = 1 << 16
 NEVER = 255
-# Bytes of text that are read at once, and phrases that a task sums up before it sends them.
+# Bytes of text that are read at once, and words in a row of word hashes.
 RUN_BYTES = 1 << 22
+ROW_WORDS = 1 << 14
+# Phrases that a task sums up before it sends their counts.
 WAITING = 1 << 23
+# Words that a task of the exact count reads, unless there are too few for all cores.
+TASK_WORDS = 25_000_000
 
 _WORD, _BLANK, _BREAK = range(3)
 _KIND = np.full(256, _WORD, np.uint8)
@@ -46,7 +49,6 @@ _KIND[list(b".,;:!?\n\v\f\r")] = _BREAK
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_BLOCKS = ["block", "places", "counts"]
 
 
 def _runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
@@ -100,26 +102,16 @@ class _Run:
             languages.dictionary, languages.indices.to_numpy()[text],
         )
 
-    def phrases(self, since: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each size: where phrases begin whose parts have reached the threshold, their places
-        in the table ``since``, and the step from which they count."""
-        def hashes(values: pa.Array) -> np.ndarray:
-            return np.array([xxhash.xxh3_64_intdigest(x) for x in values.to_pylist()], np.uint64)
-
-        mask, n = np.uint64(len(since) - 1), len(self.words)
-        single = mix(hashes(self.names)[self.words] + hashes(self.languages)[self.language] * _FACTOR)
-        at, key, begun = np.arange(n), single, np.zeros(n, np.int64)
-        for size in range(1, LONGEST + 1):
-            places = (key & mask).astype(np.int64)
-            yield size, at, places, begun
-            # A phrase counts from the step after both parts have reached the threshold.
-            reached = np.full(n + 1, NEVER, np.uint8)
-            reached[at] = since[places]
-            keys = np.zeros(n, np.uint64)
-            keys[at] = key
-            both = np.maximum(reached[:-1], reached[1:])[: max(n - size, 0)]
-            at = np.flatnonzero((both != NEVER) & (self.piece[: len(both)] == self.piece[size:]))
-            key, begun = mix(keys[at] * _FACTOR + single[at + size]), both[at] + 1
+    def hashes(self) -> np.ndarray:
+        """A hash of each word in its language, with a 0 between pieces and at the end."""
+        names, languages = (
+            np.array([xxhash.xxh32_intdigest(x) for x in values.to_pylist()], np.uint32)
+            for values in (self.names, self.languages)
+        )
+        hashes = names[self.words] ^ languages[self.language]
+        hashes[hashes == 0] = 1
+        last = np.flatnonzero(np.diff(self.piece, append=-1))
+        return np.insert(hashes, last + 1, 0)
 
 
 def _read_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[_Run]:
@@ -130,7 +122,43 @@ def _read_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[_Run]:
                 yield _Run.read(data, ends, begin, languages)
 
 
-def _bucket_counts(texts: DataFrame, since: Broadcast, step: int, least: int) -> pa.Table:
+def _hashed(texts: DataFrame) -> DataFrame:
+    """The word hashes of all texts in rows of whole pieces, and the number of words in each."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in _read_runs(batches):
+            words = run.hashes()
+            breaks = np.flatnonzero(words == 0) + 1
+            cuts = breaks[np.flatnonzero(np.diff(breaks // ROW_WORDS, append=-1))]
+            rows = [part for part in np.split(words, cuts) if len(part)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([r.tobytes() for r in rows], pa.binary()), pa.array([len(r) for r in rows], pa.int64())],
+                ["words", "n"],
+            )
+
+    return texts.mapInArrow(hashed, "words binary, n long")
+
+
+def _phrases(words: np.ndarray, since: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each size: where phrases begin whose parts have reached the threshold, their places
+    in the table ``since``, and the step from which they count."""
+    mask, n = np.uint64(len(since) - 1), len(words)
+    single = words * _FACTOR
+    at = np.flatnonzero(words)
+    key, begun = single[at], np.zeros(len(at), np.uint8)
+    for size in range(1, LONGEST + 1):
+        places = ((key ^ (key >> np.uint64(32))) & mask).astype(np.uint32)
+        yield size, at, places, begun
+        # A phrase counts from the step after both parts have reached the threshold.
+        reached = since[places]
+        follows = (at[1:] == at[:-1] + 1) & (reached[1:] != NEVER) & (reached[:-1] != NEVER) & (words[at[:-1] + size] != 0)
+        first = np.flatnonzero(follows)
+        begun = np.maximum(reached[first], reached[first + 1]) + np.uint8(1)
+        at = at[first]
+        key = (key[first] ^ (key[first] >> np.uint64(29))) * _FACTOR + single[at + size]
+
+
+def _bucket_counts(hashed: DataFrame, since: Broadcast, step: int, least: int) -> pa.Table:
     """How many phrases that are due in this step fall into each place of the table.
 
     Places arrive on the driver in blocks, as counts up to ``least``, so their size is fixed.
@@ -143,16 +171,22 @@ def _bucket_counts(texts: DataFrame, since: Broadcast, step: int, least: int) ->
         ends = [*begins[1:], len(found)]
         inner, counts = (found % BLOCK).astype(np.uint16), np.minimum(counts, least).astype(kind)
         cut = [[x[b:e].tobytes() for b, e in zip(begins, ends)] for x in (inner, counts)]
-        return pa.RecordBatch.from_arrays([pa.array(blocks, pa.int32()), *(pa.array(c, pa.binary()) for c in cut)], _BLOCKS)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(blocks, pa.int32()), *(pa.array(c, pa.binary()) for c in cut)], ["block", "places", "counts"]
+        )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[np.ndarray] = []
-        for run in _read_runs(batches):
-            for _, _, places, begun in run.phrases(since.value):
-                waiting.append(places[(begun <= step) & (step < begun + SHARDS)].astype(np.uint32))
-            if sum(map(len, waiting)) >= WAITING:
-                yield packed(waiting)
-                waiting = []
+        size = 0
+        for batch in batches:
+            for row in batch["words"]:
+                words = np.frombuffer(row.as_buffer(), np.uint32).astype(np.uint64)
+                for _, _, places, begun in _phrases(words, since.value):
+                    waiting.append(places[(begun <= step) & (step < begun.astype(np.int16) + SHARDS)])
+                    size += len(waiting[-1])
+                if size >= WAITING:
+                    yield packed(waiting)
+                    waiting, size = [], 0
         if waiting:
             yield packed(waiting)
 
@@ -162,18 +196,42 @@ def _bucket_counts(texts: DataFrame, since: Broadcast, step: int, least: int) ->
             sums[np.frombuffer(places.as_py(), np.uint16)] += np.frombuffer(counts.as_py(), kind)
         return pa.table({"block": rows["block"][:1], "counts": [np.minimum(sums, least).astype(kind).tobytes()]})
 
-    found = texts.mapInArrow(count, "block int, places binary, counts binary")
+    found = hashed.select("words").mapInArrow(count, "block int, places binary, counts binary")
     return found.groupBy("block").applyInArrow(total, "block int, counts binary").toArrow()
 
 
+def _frequent_places(hashed: DataFrame, least: int) -> np.ndarray:
+    """For each place of the table, the step in which its phrases reached the threshold."""
+    context = hashed.sparkSession.sparkContext
+    counts = np.zeros(PLACES, np.min_scalar_type(least))
+    since = np.full(PLACES, NEVER, np.uint8)
+    step, last = 0, -1
+    # Up to the end of the last cycle that a phrase reaching the threshold has begun.
+    while step < SHARDS or last >= step - SHARDS:
+        table = context.broadcast(since)
+        found = _bucket_counts(hashed.where(F.col("shard") == step % SHARDS), table, step, least)
+        table.destroy()
+        for block, more in zip(found["block"].to_pylist(), found["counts"], strict=True):
+            at = slice(block * BLOCK, (block + 1) * BLOCK)
+            counts[at] = np.minimum(counts[at] + np.frombuffer(more.as_buffer(), counts.dtype).astype(np.int64), least)
+            new = (counts[at] == least) & (since[at] == NEVER)
+            if new.any():
+                since[at][new] = last = step
+        step += 1
+    return since
+
+
 def _exact_counts(texts: DataFrame, since: Broadcast) -> DataFrame:
     """Occurrences of every phrase whose place has reached the threshold, by run."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in _read_runs(batches):
             yield named(run, np.arange(len(run.words)), 0)
-            for size, at, places, _ in run.phrases(since.value):
-                yield named(run, at[since.value[places] != NEVER], size)
+            hashes = run.hashes()
+            # Places in the hashes count the breaks as well.
+            word_at = np.cumsum(hashes != 0) - 1
+            for size, at, places, _ in _phrases(hashes.astype(np.uint64), since.value):
+                yield named(run, word_at[at[since.value[places] != NEVER]], size)
 
     def named(run: _Run, at: np.ndarray, size: int) -> pa.RecordBatch:
         words = {f"w{i}": run.words[at + i] for i in range(size)}
@@ -196,35 +254,21 @@ def count_phrases(
     The number of all words of a language is the count of its phrase of size 0.
     """
     spark = documents.sparkSession
-    counts = np.zeros(PLACES, np.min_scalar_type(least))
-    since = np.full(PLACES, NEVER, np.uint8)
-    step, last = 0, -1
+    texts = documents.select(
+        F.coalesce(F.col(language).cast("string"), F.lit("und")).alias("language"), F.col(text).alias("text")
+    )
     with scratch_folder(spark) as folder:
-        shards = documents.select(
-            F.coalesce(F.col(language).cast("string"), F.lit("und")).alias("language"),
-            F.col(text).alias("text"),
-            (F.monotonically_increasing_id() % SHARDS).cast("int").alias("shard"),
-        )
-        shards.write.partitionBy("shard").parquet(folder)
-        shards = spark.read.schema("language string, text string, shard int").parquet(folder)
-        texts = shards.select("language", "text")
-        # Up to the end of the last cycle that a phrase reaching the threshold has begun.
-        while step < SHARDS or last >= step - SHARDS:
-            table = spark.sparkContext.broadcast(since)
-            found = _bucket_counts(texts.where(shards["shard"] == step % SHARDS), table, step, least)
-            table.destroy()
-            for block, more in zip(found["block"].to_pylist(), found["counts"], strict=True):
-                at = slice(block * BLOCK, (block + 1) * BLOCK)
-                sums = counts[at] + np.frombuffer(more.as_py(), counts.dtype).astype(np.int64)
-                counts[at] = np.minimum(sums, least)
-            new = (counts == least) & (since == NEVER)
-            since[new] = step
-            last = step if new.any() else last
-            step += 1
-        table = spark.sparkContext.broadcast(since)
-        exact = _exact_counts(texts, table).groupBy("language", "size", "phrase").agg(F.sum("a").alias("a"))
+        shard = (F.monotonically_increasing_id() % SHARDS).cast("int")
+        rows = _hashed(texts).withColumn("shard", shard)
+        rows.write.partitionBy("shard").option("compression", "zstd").parquet(folder)
+        hashed = spark.read.schema("words binary, n long, shard int").parquet(folder)
+        since = spark.sparkContext.broadcast(_frequent_places(hashed, least))
+        words = hashed.agg(F.sum("n")).first()[0] or 0
+        # Few large tasks send far fewer phrases than many small ones.
+        tasks = max(spark.sparkContext.defaultParallelism, words // TASK_WORDS)
+        exact = _exact_counts(texts.coalesce(tasks), since).groupBy("language", "size", "phrase").agg(F.sum("a").alias("a"))
         exact = materialize(exact.where((F.col("a") >= least) | (F.col("size") == 0)))
-        table.destroy()
+        since.destroy()
     return exact
 
 
