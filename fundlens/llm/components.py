@@ -8,29 +8,32 @@ from pyspark.sql import functions as F
 from fundlens.session import materialize
 
 
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node either points at one other node or is only pointed at."""
+    ends = edges.select("a", F.lit(1).alias("out")).union(edges.select("b", F.lit(0)))
+    nodes = ends.groupBy("a").agg(F.sum("out").alias("out"), F.min("out").alias("least"))
+    return nodes.where("out > 1 or out = 1 and least = 0").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``id`` and ``component``, the smallest id reachable, for every id in an edge.
 
     ``edges`` has two long columns ``a`` and ``b``. Every round links each node's larger
     neighbours, then its smaller ones, to the smallest node it sees, until all point at
     their component's smallest id. Rounds grow with the logarithm of the graph, and a node
-    with very many edges is aggregated in parts before it is shuffled.
+    with very many edges is aggregated in parts before it is shuffled. The joins are never
+    broadcast: over many rounds, that would fill the driver.
     """
     edges = materialize(
         edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     )
-    before = None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            break
-        before = state
+    while not _only_stars(edges):
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        large = both.join(least.hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         large = large.distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
-        rest = large.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        rest = large.join(least.hint("merge"), "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = materialize(rest.union(least).distinct())
     roots = edges.select("b").distinct()
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
