@@ -188,7 +188,7 @@ def vendor_universe(t) -> DataFrame:
     return t.securities.where(cond).select("security_id", "local_id")
 
 
-def _quotes(t, start, end) -> DataFrame:
+def quotes_in_range(t, start, end) -> DataFrame:
     q = t.vendor_quotes
     if start is not None:
         q = q.where(F.col("date") >= as_date(start))
@@ -197,6 +197,31 @@ def _quotes(t, start, end) -> DataFrame:
     return q
 
 
+def price_rows(t, quotes: DataFrame) -> DataFrame:
+    """One row for each price that a quote gives for a security of the vendor's.
+
+    ``quotes`` has ``local_id``, ``type_code`` and the ``dirty`` and ``clean`` price; its
+    other columns stay. Bond codes give a clean and a dirty price, equity codes a last price
+    (the dirty one), unknown codes nothing. Missing prices are kept as null.
+    """
+    code = F.col("type_code")
+    bond = code.isin(config.VENDOR_BOND_CODES)
+    equity = code.isin(config.VENDOR_EQUITY_CODES)
+
+    def price(price_type: int, value: str):
+        return F.struct(F.lit(price_type).cast("int").alias("price_type_id"), F.col(value).alias("price"))
+
+    kinds = F.when(bond, F.array(price(config.PRICE_CLEAN, "clean"), price(config.PRICE_DIRTY, "dirty")))
+    kinds = kinds.when(equity, F.array(price(config.PRICE_LAST, "dirty")))
+    return (
+        quotes.where(bond | equity)
+        .join(vendor_universe(t), "local_id")
+        .withColumn("kind", F.explode(kinds))
+        .select("*", "kind.*")
+        .drop("kind", "clean", "dirty")
+    )
+
+
 def vendor_prices(t, start=None, end=None, source_id: int = config.SOURCE_VENDOR) -> DataFrame:
     """Vendor quotes turned into price rows by type code.
 
@@ -206,34 +231,17 @@ def vendor_prices(t, start=None, end=None, source_id: int = config.SOURCE_VENDOR
     at the dirty price; unknown codes and null prices give nothing. A local id
     quoted under several codes still gives one row per key, at the largest price.
     """
-    newest = _quotes(t, start, end).groupBy("local_id", "date", "type_code").agg(
+    newest = quotes_in_range(t, start, end).groupBy("local_id", "date", "type_code").agg(
         F.max(F.struct("file_date", "dirty_price")).getField("dirty_price").alias("dirty"),
         F.max(F.struct("file_date", "clean_price")).getField("clean_price").alias("clean"),
     )
-    code = F.col("type_code")
-    bond = code.isin(config.VENDOR_BOND_CODES)
-    equity = code.isin(config.VENDOR_EQUITY_CODES)
-    kinds = F.when(
-        bond,
-        F.array(
-            F.struct(F.lit(config.PRICE_CLEAN).alias("t"), F.col("clean").alias("p")),
-            F.struct(F.lit(config.PRICE_DIRTY).alias("t"), F.col("dirty").alias("p")),
-        ),
-    ).when(
-        equity, F.array(F.struct(F.lit(config.PRICE_LAST).alias("t"), F.col("dirty").alias("p")))
-    )
-    rows = (
-        newest.where(bond | equity)
-        .join(vendor_universe(t), "local_id")
-        .select("security_id", "date", F.explode(kinds).alias("k"))
-        .where(F.col("k.p").isNotNull())
-    )
+    rows = price_rows(t, newest).where(F.col("price").isNotNull())
     return rows.groupBy(
         "security_id",
         "date",
         F.lit(source_id).cast("int").alias("source_id"),
-        F.col("k.t").cast("int").alias("price_type_id"),
-    ).agg(F.max("k.p").alias("price"))
+        "price_type_id",
+    ).agg(F.max("price").alias("price"))
 
 
 PRICE_KEY = ["security_id", "date", "source_id", "price_type_id"]
@@ -251,7 +259,7 @@ def missing_prices(t, start=None, end=None, source_id: int = config.SOURCE_VENDO
 
 def vendor_rejects(t, start=None, end=None) -> DataFrame:
     """Distinct quotes that cannot be loaded, with the first failing reason."""
-    quotes = _quotes(t, start, end).select(
+    quotes = quotes_in_range(t, start, end).select(
         "local_id", "date", "type_code", "file_date", "dirty_price", "clean_price"
     ).distinct()
     known = vendor_universe(t).select("local_id").distinct().withColumn("known", F.lit(True))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens import config
-from fundlens.operators import changes, feeds
+from fundlens.operators import changes, feeds, versions
 from fundlens.plans.context import REVIEW_SQL, review
 from fundlens.session import materialize, shared_dir
 from fundlens.sources.sinks import append, append_rejects
@@ -175,6 +175,11 @@ def vendor_prices(spark: SparkSession, root: str, start=None, end=None,
     return changes.vendor_prices(_tables(spark, root), start or r.start, end or r.end, source_id)
 
 
+def price_versions(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Vendor prices of all quote dates, or of a range, with the days on which each was known."""
+    return versions.price_versions(_tables(spark, root), start, end)
+
+
 def missing_prices(spark: SparkSession, root: str, start=None, end=None,
                    source_id: int = config.SOURCE_VENDOR, delta_root: str | None = None) -> DataFrame:
     """Vendor price rows whose key is not stored yet."""
@@ -490,6 +495,39 @@ SELECT v.* FROM vendor_prices v WHERE NOT EXISTS (
     AND p.source_id = v.source_id AND p.price_type_id = v.price_type_id)"""
 VENDOR_PRICE_LOAD_SQL = MISSING_PRICES_SQL
 
+# The largest price that the newest file up to each file date gave, in runs of equal ones.
+PRICE_VERSIONS_SQL = f"""WITH {REVIEW_SQL}, {_VENDOR_CTE},
+sent AS (
+  SELECT u.security_id, v.local_id, v.date, v.type_code, v.file_date, k.price_type_id,
+         max(CASE WHEN k.price_type_id = 1 THEN clean_price ELSE dirty_price END) AS price
+  FROM vendor_quotes v JOIN universe u ON u.local_id = v.local_id
+  JOIN (VALUES (1, false), (2, false), (6, true)) k(price_type_id, equity)
+    ON CASE WHEN v.type_code IN ('CF', '1') THEN k.equity
+            WHEN v.type_code IN ('S','M','LD','IQ','IM','BI','IS','91','93','94','95','LF','LG') THEN NOT k.equity END
+  GROUP BY ALL
+),
+files AS (SELECT DISTINCT security_id, date, price_type_id, file_date AS day FROM sent),
+latest AS (
+  SELECT f.*, s.price, row_number() OVER (
+           PARTITION BY f.security_id, f.date, f.price_type_id, f.day, s.local_id, s.type_code
+           ORDER BY s.file_date DESC) AS age
+  FROM files f JOIN sent s USING (security_id, date, price_type_id) WHERE s.file_date <= f.day
+),
+known AS (
+  SELECT security_id, date, price_type_id, day, max(price) AS price FROM latest WHERE age = 1 GROUP BY ALL
+),
+changed AS (
+  SELECT * FROM known
+  WINDOW w AS (PARTITION BY security_id, date, price_type_id ORDER BY day)
+  QUALIFY row_number() OVER w = 1 OR price IS DISTINCT FROM lag(price) OVER w
+),
+spans AS (
+  SELECT security_id, date, price_type_id, price, day AS known_from,
+         CAST(lead(day) OVER (PARTITION BY security_id, date, price_type_id ORDER BY day) - 1 AS DATE) AS known_to
+  FROM changed
+)
+SELECT * FROM spans WHERE price IS NOT NULL"""
+
 VENDOR_REJECTS_SQL = f"""WITH {REVIEW_SQL}, {_VENDOR_CTE},
 dq AS (SELECT DISTINCT local_id, date, type_code, file_date, dirty_price, clean_price FROM q),
 r AS (

@@ -34,7 +34,7 @@ def append(df: DataFrame, path: str, fmt: str = "parquet") -> int:
     return n
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+def stored(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet folder at ``path``, or None if nothing is there yet."""
     try:
         return spark.read.parquet(path)
@@ -46,10 +46,10 @@ def _stored(spark: SparkSession, path: str) -> DataFrame | None:
 
 def append_rejects(rejects: DataFrame, path: str) -> None:
     """Append rejected rows, by ``reason`` and with the load time, unless they are there."""
-    stored = _stored(rejects.sparkSession, path)
-    if stored is not None:
-        same = [rejects[c].eqNullSafe(stored[c]) for c in rejects.columns]
-        rejects = rejects.join(stored, same, "left_anti")
+    known = stored(rejects.sparkSession, path)
+    if known is not None:
+        same = [rejects[c].eqNullSafe(known[c]) for c in rejects.columns]
+        rejects = rejects.join(known, same, "left_anti")
     rejects = materialize(rejects.withColumn("loaded_at", F.current_timestamp().cast("timestamp_ntz")))
     if not rejects.isEmpty():
         rejects.write.mode("append").partitionBy("reason").parquet(path)
@@ -89,7 +89,7 @@ def export_exceptions(df: DataFrame, path: str, fmt: str = "parquet", by: str =
 
 def written_dates(spark: SparkSession, out: str) -> set[dt.date]:
     """The ``date`` partitions already present in a date-partitioned table."""
-    frame = _stored(spark, out)
+    frame = stored(spark, out)
     if frame is None:
         return set()
     return {r[0] for r in frame.select(F.col("date").cast("date")).distinct().collect()}

@@ -107,8 +107,10 @@ class Tables:
         if delta:
             try:
                 extra = self.spark.read.schema(frame.schema).parquet(delta)
-            except AnalysisException:  # nothing appended yet
-                return frame
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                return frame  # nothing appended yet
             frame = frame.unionByName(extra)
         return frame
 
