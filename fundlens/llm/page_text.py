@@ -41,12 +41,19 @@ SLOTS = frozenset(["article", "main"])
 ASIDE = frozenset(
     "aside button dialog footer form head header iframe menu nav noscript object select svg title".split()
 )
-# Words of a class or id that say the same.
+# Elements that may stand in a page's head; any other one ends it.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
+# Elements that hold the article whatever they are called.
+NEVER_ASIDE = frozenset("article body html main".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Names of classes and ids that say the same, alone or as the first or last part of a name.
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
     "header login masthead menu modal nav navbar navigation newsletter notice popup promo related replies share "
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# First parts of names that only tell whether the page has such a part.
+NO_PART = frozenset("has hide is no not show with without".split())
 # An element that ends an open one of the same list, if no container lies between.
 _CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}}
 _CLOSES |= {"td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -59,6 +66,7 @@ _MARKUP = re.compile(
     re.S | re.I | re.X,
 )
 _DIGITS = re.compile(r"\d+")
+_NO_LETTERS = re.compile(r"[^a-z]+")
 _LABEL = re.compile(r"""\b(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 # Share of a host's pages that have the slot, and of their text that it holds.
@@ -66,8 +74,6 @@ MOST = 0.5
 # Share of a host's pages that repeat a template block, and how many pages must do so.
 NEARLY_ALL = 0.8
 LEAST_PAGES = 4
-# Characters of each of a page's two longest blocks that tell articles apart, with its title.
-HEAD = 40
 
 Element = tuple[str, str, bool]
 
@@ -81,6 +87,16 @@ _PROFILE = (
 )
 
 
+def _aside_names(labels: list[str]) -> set[str]:
+    """The listed names among an element's classes and ids, like ``sidebar`` in ``sidebar-left``."""
+    found = set()
+    for label in " ".join(labels).lower().split():
+        parts = [part for part in _NO_LETTERS.split(label) if part]
+        if parts and parts[0] not in NO_PART:
+            found |= {parts[0], parts[-1]} & ASIDE_WORDS
+    return found
+
+
 def _walk(page: str) -> Iterator[tuple[str | None, list[Element]]]:
     """Texts with their open elements, and None where a block begins or ends.
 
@@ -91,6 +107,8 @@ def _walk(page: str) -> Iterator[tuple[str | None, list[Element]]]:
     at = 0
     for match in _MARKUP.finditer(page):
         if match.start() > at:
+            if stack and stack[-1][0] == "head" and page[at : match.start()].strip():
+                stack.pop()
             yield page[at : match.start()], stack
         at = match.end()
         name = (match["name"] or "").lower()
@@ -105,6 +123,9 @@ def _walk(page: str) -> Iterator[tuple[str | None, list[Element]]]:
                 while stack.pop()[0] != name:
                     pass
             continue
+        if name not in IN_HEAD and any(opened[0] == "head" for opened in stack):
+            while stack.pop()[0] != "head":
+                pass
         for i in range(len(stack) - 1, -1, -1):
             if stack[i][0] in _CLOSES.get(name, ()):
                 del stack[i:]
@@ -114,10 +135,10 @@ def _walk(page: str) -> Iterator[tuple[str | None, list[Element]]]:
         if name in VOID or match["rest"].endswith("/"):
             continue
         labels = [a or b or c for a, b, c in _LABEL.findall(match["rest"])]
-        words = set(re.split(r"[^a-z]+", " ".join(labels).lower()))
+        called = set() if name in NEVER_ASIDE else _aside_names(labels)
         within = any(opened[0] in ("article", "main") for opened in stack)
-        beside = name in ASIDE or bool(words & ASIDE_WORDS)
-        if within and (name == "header" or words & ASIDE_WORDS == {"header"}):
+        beside = name in ASIDE or bool(called)
+        if within and (name == "header" or called == {"header"}):
             beside = False  # the heading of the article itself
         beside = beside or bool(stack and stack[-1][2])
         stack.append((name, _DIGITS.sub("", " ".join([name, *labels])) if labels else name, beside))
@@ -196,11 +217,28 @@ def _page_profile(pages: pa.Array) -> pa.Array:
         tokens = [{"name": "", "chars": total}]
         tokens += [{"name": t, "depth": d, "chars": n} for t, (_, count, d, n) in sorted(slots.items()) if count == 1]
         tokens += [{"block": block} for block in sorted(blocks)]
-        heads = [text.strip()[:HEAD] for text in (title, longest, second)]
-        rows.append({"article": _hash(*heads), "tokens": tokens})
+        rows.append({"article": _hash(title.strip(), longest.strip(), second.strip()), "tokens": tokens})
     return pa.array(rows, to_arrow_type(_PROFILE))
 
 
+def _without_template(blocks: list[tuple], template: set[int]) -> list[tuple]:
+    """The blocks that the template doesn't hold, and the headings it holds that introduce them.
+
+    A site may use the same headings in all its articles. Such a heading stands after text of
+    the article and right before more of it, in the same element.
+    """
+    own = [_block_hash(*block) not in template for block in blocks]
+    kept, begun = [], False
+    for i, (around, text) in enumerate(blocks):
+        if not own[i] and begun and i + 1 < len(blocks) and own[i + 1] and around and around[-1][0] in HEADINGS:
+            parent = around[:-1]
+            own[i] = all(a is b for a, b in zip(parent, blocks[i + 1][0])) and len(blocks[i + 1][0]) > len(parent)
+        if own[i]:
+            begun = True
+            kept.append((around, text))
+    return kept
+
+
 @F.arrow_udf(StringType())
 def _article_text(pages: pa.Array, slots: pa.Array, templates: pa.Array) -> pa.Array:
     """The text in a page's slot, or in the whole page if the slot has none, without template blocks."""
@@ -210,7 +248,7 @@ def _article_text(pages: pa.Array, slots: pa.Array, templates: pa.Array) -> pa.A
         inside = [b for b in found if any(element[1] == slot for element in b[0])]
         kept = inside or found
         if template:
-            kept = [b for b in kept if _block_hash(*b) not in template]
+            kept = _without_template(kept, set(template))
         joined = (" ".join(html.unescape(text).split()) for _, text in kept)
         out.append("\n\n".join(block for block in joined if block))
     return pa.array(out, pa.string())

@@ -228,3 +228,22 @@ def test_copies_of_one_article_are_no_template(spark):
     page = "<title>One</title><article><h1>Head of the article</h1><p>The same long text of one article</p><p>Copy {0}</p></article>"
     assert _articles(spark, [page.format(i) for i in range(6)]) == [
         f"Head of the article\n\nThe same long text of one article\n\nCopy {i}" for i in range(6)]
+
+
+@pytest.mark.parametrize("page", [
+    "<html><head><title>T</title><body><article><h1>Head {0}</h1><p>Text {0}</p></article></body></html>",
+    "<title>T</title><head>Head {0}<p>Text {0}</p>",
+    "<body class='has-sidebar'><article><h1>Head {0}</h1><p>Text {0}</p></article><div class='sidebar-left'>Side {0}</div></body>",
+    "<body><main id=comments><article class='post no-comments'><h1>Head {0}</h1><p>Text {0}</p></article></main>"
+    "<div class='user-comments'><p>Me too {0}</p></div></body>",
+])
+@pytest.mark.parametrize("pages", [1, 6])
+def test_open_heads_and_telling_names_hide_no_article(spark, page, pages):
+    assert _articles(spark, [page.format(i) for i in range(pages)]) == [f"Head {i}\n\nText {i}" for i in range(pages)]
+
+
+def test_headings_that_all_articles_share_are_kept(spark):
+    page = ("<body><article><h1>Cake {0}</h1><p>About cake {0}</p><h2>Ingredients</h2><ul><li>Flour {0}</li></ul><h2>Method</h2>"
+            "<p>Bake {0}</p><div><h3>Our newest book</h3><p>Buy it now</p></div><h2>The end</h2></article></body>")
+    assert _articles(spark, [page.format(i) for i in range(6)]) == [
+        f"Cake {i}\n\nAbout cake {i}\n\nIngredients\n\nFlour {i}\n\nMethod\n\nBake {i}" for i in range(6)]
