@@ -26,15 +26,16 @@ from fundlens.session import materialize, shared_dir
 BROADCAST_ROWS = 1_000_000
 
 
-def _with_row_key(docs: DataFrame) -> DataFrame:
-    """The stored documents with ``row``, a key of their own for repeated and missing ids."""
-    return materialize(docs.withColumn("row", F.monotonically_increasing_id()))
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The stored documents, each whole in ``doc``, with ``row``, a key of their own for
+    repeated and missing ids."""
+    return materialize(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")))
 
 
 def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
     rows = materialize(rows.select("row"))
     few = rows.count() <= BROADCAST_ROWS
-    return docs.join(F.broadcast(rows) if few else rows, "row", "left_anti").drop("row")
+    return docs.join(F.broadcast(rows) if few else rows, "row", "left_anti").select("doc.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,12 +48,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near copies."""
     keep_batches_small(spark)
-    docs = _with_row_key(docs)
-    groups = near_duplicates(docs, doc_id="row").select(F.col("doc_id").alias("row"), "component_id")
+    docs = _keyed(docs)
+    groups = near_duplicates(docs.select("row", "doc.text"), doc_id="row").select(F.col("doc_id").alias("row"), "component_id")
     linked = groups.where("row != component_id")
     # The row that names a group belongs to it as well.
     members = materialize(
-        linked.union(linked.select("component_id", "component_id").distinct()).join(docs.select("row", "doc_id"), "row")
+        linked.union(linked.select("component_id", "component_id").distinct()).join(docs.select("row", "doc.doc_id"), "row")
     )
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
     kept = members.groupBy("component_id").agg(F.min(order).alias("first")).select("first.row")
@@ -63,8 +64,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Documents that hardly repeat any benchmark item."""
     keep_batches_small(spark)
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    docs = _with_row_key(docs)
-    found = contamination(docs, benchmark, doc_id="row").where("contaminated")
+    docs = _keyed(docs)
+    found = contamination(docs.select("row", "doc.text"), benchmark, doc_id="row").where("contaminated")
     return _without(docs, found.withColumnRenamed("doc_id", "row"))
 
 

@@ -9,7 +9,8 @@ smallest hashes. The search has these steps:
    then are done; in the others, the members outside the largest joined part meet all.
 3. The sketch of the union of two sets estimates their similarity. Pairs well below the
    threshold end here; the others form candidate clusters.
-4. Within a cluster, full sets are compared, and exact similarity decides.
+4. Within a cluster, full sets are compared, and exact similarity decides. All members meet
+   the first one; only those that it isn't similar to go on to meet all others.
 
 A long list or cluster is dealt into blocks that are compared pairwise in separate tasks,
 so none has to fit into one. Only links that join separate parts leave a task, never all
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, StructType
 
@@ -151,6 +152,26 @@ def _pairs_may_be_similar(percent: int):
     return similar
 
 
+def _cost() -> Column:
+    """Share of a block that a member fills."""
+    return F.greatest(F.lit(1 / BLOCK_ROWS), F.length("content") / (8.0 * BLOCK_VALUES))
+
+
+def _with_first(members: DataFrame) -> DataFrame:
+    """Members of groups dealt into cells, in each of which a part of them meets the first one.
+
+    A group is named after its first member.
+    """
+    blocks = members.groupBy("group").agg(F.ceil(F.sum(_cost()) - 1e-6).alias("blocks"))
+    first = F.col("id") == F.col("group")
+    all_blocks = F.expr("sequence(0L, blocks - 1)")
+    return members.join(blocks, "group").select(
+        "group", F.lit(0).cast("long").alias("i"),
+        F.explode(F.when(first, all_blocks).otherwise(F.array(F.pmod(F.xxhash64("id"), "blocks")))).alias("j"),
+        first.alias("in_left"), (~first).alias("in_right"), "id", F.col("id").alias("part"), "content",
+    )
+
+
 def _dealt(members: DataFrame) -> DataFrame:
     """Members of groups dealt into cells, in which the left side meets the right side.
 
@@ -158,9 +179,7 @@ def _dealt(members: DataFrame) -> DataFrame:
     ``content``. The members outside a group's largest part meet all its members. Large
     groups get more cells, so every cell is bounded.
     """
-    # Doubles, because the arithmetic below must not depend on the order of summation.
-    cost = F.greatest(F.lit(1 / BLOCK_ROWS), F.length("content") / (8.0 * BLOCK_VALUES))
-    parts = members.groupBy("group", "part").agg(F.sum(cost).alias("cost"))
+    parts = members.groupBy("group", "part").agg(F.sum(_cost()).alias("cost"))
     groups = parts.groupBy("group").agg(
         F.max(F.struct("cost", "part")).alias("top"), F.sum("cost").alias("cost"), F.count("*").alias("n")
     )
@@ -311,9 +330,18 @@ def near_duplicates(
     sets = (
         documents.select(F.col(doc_id).alias("id"), F.col(text).alias("content"))
         .join(F.broadcast(clusters) if few else clusters, "id")
-        .select("id", F.col("component").alias("group"), F.col("id").alias("part"), _full_sets(words)("content").alias("content"))
+        .select("id", F.col("component").alias("group"), _full_sets(words)("content").alias("content"))
+    )
+    sets = materialize(sets)
+    with_first = materialize(_links(_with_first(sets), percent, exact=True))
+    # The first member is on the left of each pair.
+    similar = with_first.select(F.col("b").alias("id"), F.col("a").alias("first"))
+    placed = clusters.join(similar, "id", "left").select(
+        F.col("component").alias("group"), "id", F.coalesce("first", "id").alias("part")
     )
-    links = _links(_dealt(materialize(sets)), percent, exact=True)
+    open_groups = placed.groupBy("group").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p != q")
+    placed = placed.join(open_groups, "group", "left_semi").join(sets.select("id", "content"), "id")
+    links = with_first.union(_links(_dealt(placed), percent, exact=True))
 
     joined = connected_components(links)
     classes = classes.join(joined, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))

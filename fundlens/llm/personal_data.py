@@ -232,16 +232,14 @@ def mask_personal_data(documents: DataFrame, doc_id: str = "doc_id", text: str =
     more = materialize(
         _discovered(scanned)
         .join(scanned.select("row", "doc_id", "text_hash"), "row")
-        .groupBy(F.col("doc_id").alias("_mask_id"), F.col("text_hash").alias("_mask_hash"))
-        .agg(F.first("more").alias("_mask_spans"))
+        .groupBy("doc_id", "text_hash")
+        .agg(F.first("more").alias("more"))
     )
     if more.count() <= _BROADCAST_ROWS:
         more = F.broadcast(more)
-    same = documents[doc_id].eqNullSafe(F.col("_mask_id")) & (
-        F.xxhash64(documents[text]) == F.col("_mask_hash")
-    )
-    return (
-        documents.join(more, same, "left")
-        .withColumn(text, _masked(F.col(text), F.col("_mask_spans")))
-        .select(*[F.col(f"`{c}`") for c in documents.columns])
+    name = f"d.`{text}`"
+    same = F.col(f"d.`{doc_id}`").eqNullSafe(F.col("m.doc_id")) & (F.xxhash64(name) == F.col("m.text_hash"))
+    masked = _masked(F.col(name), F.col("m.more")).alias(text)
+    return documents.alias("d").join(more.alias("m"), same, "left").select(
+        *[masked if c == text else F.col(f"d.`{c}`") for c in documents.columns]
     )

@@ -27,7 +27,7 @@ REMEMBERED = 150_000
 
 # Python splits at four control characters that Unicode does not class as white space.
 _CONTROL = re.compile("[\x1c-\x1f]")
-_STRETCH = re.compile("[^\t-\r \x85\xa0  -     　]+")
+_STRETCH = re.compile("[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
 
 # Byte-level models write a byte as its printable Latin-1 character; the other bytes take
@@ -64,7 +64,8 @@ class PieceCounts(dict):
             self[token] = self._before.get(token) or self._count(token)
 
     def _count(self, token: str) -> int:
-        if self._special.search(token):
+        if self._special.search(token) or any(unicodedata.category(c) == "Cn" for c in token if c > "\x7f"):
+            # A letter that Python doesn't know yet may still have a lower case in the library.
             return len(self._tokenizer.encode(token, add_special_tokens=False))
         # Lower case is taken letter by letter: a final sigma is a plain sigma.
         plain = unicodedata.normalize("NFC", token).replace("Σ", "σ").lower()

@@ -225,11 +225,12 @@ def train_toxicity(
         labelled.where(F.col("_label") == k).orderBy(F.xxhash64("_id"), "_id").limit(max_rows // 2)
         for k in (0, 1)
     ]
+    named = documents.where(F.col(text).isNotNull()).select(
+        F.col(doc_id).alias("_id"), F.col(text).alias("text"), F.col(language).alias("lang")
+    )
     sample = (
-        documents.where(F.col(text).isNotNull())
-        .join(F.broadcast(parts[0].union(parts[1])), F.col(doc_id) == F.col("_id"))
-        .select(F.col("_id").alias("id"), F.col(text).alias("text"), F.col(language).alias("lang"),
-                F.col("_label").alias("toxic"))
+        named.join(F.broadcast(parts[0].union(parts[1])), "_id")
+        .select(F.col("_id").alias("id"), "text", "lang", F.col("_label").alias("toxic"))
         .toArrow()
         .sort_by([("id", "ascending"), ("text", "ascending")])
         .combine_chunks()
@@ -242,9 +243,6 @@ def train_toxicity(
     texts = sample["text"].combine_chunks()
     held = np.arange(len(labels)) % 4 == 3
     model = _train(texts.filter(pa.array(~held)), labels[~held], steps, seed)
-    named = documents.where(F.col(text).isNotNull()).select(
-        F.col(doc_id).alias("_id"), F.col(text).alias("text"), F.col(language).alias("lang")
-    )
     bins = _score_bins(named, labelled, sample["id"].filter(pa.array(~held)).unique(), model)
     # Shift the scale so that the best overall threshold lies at the decision point.
     shift = _log_odds(DECISION) - _log_odds(_threshold(bins))

@@ -3,6 +3,11 @@
 All texts here are made up for the tests.
 """
 
+import os
+
+from pyspark.sql import functions as F
+
+import corpus_pipeline
 from corpus_pipeline import drop_contaminated, drop_near_copies
 
 ITEM = " ".join(f"w{i}" for i in range(20))
@@ -19,3 +24,26 @@ def test_rows_are_removed_one_by_one(spark, tmp_path):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(left, key=str)
     clean = drop_contaminated(spark, kept, str(tmp_path))
     assert sorted(map(tuple, clean.collect()), key=str) == sorted(left[1:], key=str)
+
+
+def test_documents_keep_columns_named_like_the_stages_own(spark, tmp_path):
+    """The whole run, on documents with further columns, odd texts and no labels for most."""
+    names = ["row", "doc", "_id", "_label", "component_id", "text_hash", "more", "m", "d"]
+    texts = [f"{ITEM} {i}" for i in range(3)] + [f"write to user{i}@mail.example {OTHER} {i * OTHER}" for i in range(4)]
+    texts += [f"grumble mutter alone{i} here{i} now{i} then{i} far{i}" for i in range(6)] + [None, "", "x " * 50_000]
+    docs = spark.createDataFrame(
+        [(i, t, "en", "s", 0) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long"
+    ).withColumns({name: F.lit(name) for name in names})
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, ITEM)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    labels = [(i, 1, int(i > 6)) for i in range(13)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns
+        docs = spark.createDataFrame(kept.collect(), docs.schema)
+        assert all(r[name] == name for r in docs.collect() for name in names)
+    left = {r.doc_id: r.text for r in docs.collect()}
+    assert not {0, 1, 2} & left.keys() and {13, 14, 15} <= left.keys()
+    assert all("[EMAIL]" in left[i] for i in left if 3 <= i < 7)
+    assert os.environ["TOKENIZER_DIR"] and corpus_pipeline.run(spark, str(tmp_path)).count() == len(left)

@@ -60,6 +60,31 @@ def test_near_duplicates_match_brute_force(spark):
     assert [got[i].component_id for i in range(len(texts))] == root
 
 
+def test_a_large_group_of_near_copies_needs_few_comparisons(spark, monkeypatch):
+    from fundlens.llm import near_duplicates as module
+
+    seen, links = [], module._links
+
+    def counted(cells, percent, exact):
+        seen.append(cells.count() if exact else 0)
+        return links(cells, percent, exact)
+
+    monkeypatch.setattr(module, "_links", counted)
+    monkeypatch.setattr(module, "BLOCK_ROWS", 32)
+    rng, words = random.Random(6), [f"w{i}" for i in range(200)]
+    texts = [" ".join(words)]
+    for _ in range(2000):
+        copy = words.copy()
+        copy[rng.randrange(200)] = f"x{rng.randrange(10**6)}"
+        texts.append(" ".join(copy))
+    # A chain: each link is similar to the one before, the last one no longer to the first.
+    for i in range(1, 9):
+        texts.append(" ".join([f"y{k}" for k in range(6 * i)] + words[6 * i :]))
+    got = near_duplicates(_docs(spark, texts)).select("component_id").distinct().collect()
+    assert [r.component_id for r in got] == [0]
+    assert sum(seen) < 5 * len(texts)
+
+
 def test_no_documents_have_no_groups(spark):
     assert near_duplicates(_docs(spark, ["x"]).limit(0)).count() == 0
 
