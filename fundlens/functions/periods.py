@@ -16,7 +16,7 @@ def latest_up_to(events: DataFrame, facts: DataFrame, keys: list[str], at: str,
     """
     last = events.agg(F.max(at)).first()[0]
     ends = F.coalesce(F.date_sub(F.lead(since).over(Window.partitionBy(*keys).orderBy(since)), 1), F.lit(last))
-    periods = facts.where(F.col(since) <= F.lit(last)).withColumn("_end", ends).withColumn(
+    periods = facts.where(F.col(since) <= F.lit(last)).withColumn("_end", ends).where(F.col("_end") >= F.col(since)).withColumn(
         "_month", F.explode(F.expr(f"sequence(trunc({since}, 'month'), trunc(_end, 'month'), interval 1 month)"))
     )
     periods = periods.withColumnsRenamed({k: f"_{k}" for k in keys})

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fundlens import config
 from fundlens.operators import master as ops
+from fundlens.operators import names
 from fundlens.plans.context import REVIEW_SQL, review
 from fundlens.sources.tables import Tables
 
@@ -250,3 +251,24 @@ FROM issuers i LEFT JOIN (
                         ORDER BY date DESC, row_id DESC) AS rn FROM gscores) WHERE rn = 1
 ) g ON g.issuer_id = i.issuer_id
 """
+
+
+def issuer_name_matches(spark: SparkSession, root: str, threshold: float = names.THRESHOLD) -> DataFrame:
+    """Pairs of issuers whose names differ only by spelling, for a look at possible duplicates."""
+    return names.issuer_name_matches(Tables(spark, root), threshold)
+
+
+ISSUER_NAME_MATCHES_SQL = """
+WITH names AS (
+  SELECT issuer_id, issuer_name,
+         trim(regexp_replace(strip_accents(lower(issuer_name)), '\\s+', ' ', 'g')) AS name FROM issuers
+),
+pairs AS (
+  SELECT a.issuer_id AS issuer_a, b.issuer_id AS issuer_b, a.issuer_name AS issuer_name_a,
+         b.issuer_name AS issuer_name_b, levenshtein(a.name, b.name) AS distance,
+         greatest(length(a.name), length(b.name)) AS longer
+  FROM names a JOIN names b ON a.issuer_id < b.issuer_id AND a.name <> '' AND b.name <> ''
+)
+SELECT issuer_a, issuer_b, issuer_name_a, issuer_name_b, distance, 1 - distance / longer AS similarity
+FROM pairs WHERE 1 - distance / longer >= 0.85 - 1e-9
+"""
