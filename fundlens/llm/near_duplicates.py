@@ -157,12 +157,14 @@ def _cost() -> Column:
     return F.greatest(F.lit(1 / BLOCK_ROWS), F.length("content") / (8.0 * BLOCK_VALUES))
 
 
-def _with_first(members: DataFrame) -> DataFrame:
+def _with_first(members: DataFrame, few: bool) -> DataFrame:
     """Members of groups dealt into cells, in each of which a part of them meets the first one.
 
-    A group is named after its first member.
+    A group is named after its first member. With ``few`` members their sets stay where they
+    are, and the groups' sizes travel.
     """
     blocks = members.groupBy("group").agg(F.ceil(F.sum(_cost()) - 1e-6).alias("blocks"))
+    blocks = F.broadcast(blocks) if few else blocks
     first = F.col("id") == F.col("group")
     all_blocks = F.expr("sequence(0L, blocks - 1)")
     return members.join(blocks, "group").select(
@@ -333,14 +335,15 @@ def near_duplicates(
         .select("id", F.col("component").alias("group"), _full_sets(words)("content").alias("content"))
     )
     sets = materialize(sets)
-    with_first = materialize(_links(_with_first(sets), percent, exact=True))
+    with_first = materialize(_links(_with_first(sets, few), percent, exact=True))
     # The first member is on the left of each pair.
     similar = with_first.select(F.col("b").alias("id"), F.col("a").alias("first"))
     placed = clusters.join(similar, "id", "left").select(
         F.col("component").alias("group"), "id", F.coalesce("first", "id").alias("part")
     )
     open_groups = placed.groupBy("group").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p != q")
-    placed = placed.join(open_groups, "group", "left_semi").join(sets.select("id", "content"), "id")
+    placed = placed.join(open_groups, "group", "left_semi")
+    placed = (F.broadcast(placed) if few else placed).join(sets.select("id", "content"), "id")
     links = with_first.union(_links(_dealt(placed), percent, exact=True))
 
     joined = connected_components(links)
