@@ -287,7 +287,8 @@ def volume_rows(equity_volumes: DataFrame, bond_volumes: DataFrame,
                 equity_column: str = "volume_usd", bond_column: str = "volume_usd") -> DataFrame:
     """Equity and bond traded-volume files as source-1, type-7 price rows.
 
-    A volume sent more than once for a security and date counts at its largest value.
+    A volume sent more than once for a security and date counts at its largest value;
+    records without a volume are left out.
     """
     def shape(df: DataFrame, column: str) -> DataFrame:
         return df.select(
@@ -299,14 +300,21 @@ def volume_rows(equity_volumes: DataFrame, bond_volumes: DataFrame,
         )
 
     both = shape(equity_volumes, equity_column).unionByName(shape(bond_volumes, bond_column))
-    return both.groupBy(*PRICE_KEY).agg(F.max("price").alias("price"))
+    return both.where("price is not null").groupBy(*PRICE_KEY).agg(F.max("price").alias("price"))
 
 
 def missing_volumes(t, equity_volumes: DataFrame, bond_volumes: DataFrame, **columns) -> DataFrame:
-    """Volume rows whose price key is not stored yet."""
-    return volume_rows(equity_volumes, bond_volumes, **columns).join(
-        t.prices.select(*PRICE_KEY), PRICE_KEY, "left_anti"
+    """Volume rows whose price key is not stored yet.
+
+    Of the stored prices only volumes of the files' dates are read.
+    """
+    rows = volume_rows(equity_volumes, bond_volumes, **columns)
+    stored = t.prices.where(
+        (F.col("source_id") == config.SOURCE_VOLUME)
+        & (F.col("price_type_id") == config.PRICE_VOLUME)
+        & F.col("date").between(rows.agg(F.min("date")).scalar(), rows.agg(F.max("date")).scalar())
     )
+    return rows.join(stored.select(*PRICE_KEY), PRICE_KEY, "left_anti")
 
 
 # ---------------------------------------------------------------- governance scores
@@ -316,7 +324,8 @@ def gscore_file_changes(t, upload: DataFrame, tol: float = config.GSCORE_FILE_TO
     """Upload-file scores (0..100, scaled to 0..1) for unscored issuers or moved beyond ``tol``.
 
     Compared with each issuer's newest stored score; the upload's issuers
-    must be known. Returns the rows to append with the issuer's name.
+    must be known, and entries without a score are left out. Returns the rows to append
+    with the issuer's name.
     """
     latest = master.latest_gscores(t).select(
         "issuer_id", "issuer_name", F.col("g_score").alias("old_g_score"),
@@ -327,7 +336,7 @@ def gscore_file_changes(t, upload: DataFrame, tol: float = config.GSCORE_FILE_TO
     )
     joined = up.join(latest, "issuer_id")
     keep = F.col("old_g_score").isNull() | (F.abs(F.col("g_score") - F.col("old_g_score")) > tol)
-    return joined.where(keep).select(
+    return joined.where(keep & F.col("g_score").isNotNull()).select(
         "issuer_id", "issuer_name", "g_score", "date", "old_g_score", "old_date"
     )
 
@@ -336,7 +345,8 @@ def gscore_feed_changes(t, esg_forms: DataFrame, tol: float | None = None) -> Da
     """Newest ESG form scores (scaled to 0..1) for known issuers that are unscored,
     or that have a strictly newer form date and at least one security.
 
-    With ``tol`` the newer form must also move the score by more than ``tol``.
+    With ``tol`` the newer form must also move the score by more than ``tol``. Forms
+    without a score change nothing.
     """
     newest = feeds.feed_gscores(esg_forms).select(
         "issuer_id", (F.col("original_score") / 100.0).alias("g_score"), "date"
@@ -353,7 +363,7 @@ def gscore_feed_changes(t, esg_forms: DataFrame, tol: float | None = None) -> Da
         newer = newer & (
             F.col("old_g_score").isNull() | (F.abs(F.col("g_score") - F.col("old_g_score")) > tol)
         )
-    return joined.where(unscored | newer).select(
+    return joined.where((unscored | newer) & F.col("g_score").isNotNull()).select(
         "issuer_id", "issuer_name", "g_score", "date", "old_g_score", "old_date"
     )
 

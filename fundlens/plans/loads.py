@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from fundlens import config
 from fundlens.operators import changes, feeds, versions
 from fundlens.plans.context import REVIEW_SQL, review
+from fundlens.plans.master import LATEST_GSCORES_SQL, RATING_SCALE_CTE
 from fundlens.session import materialize, shared_dir
 from fundlens.sources.sinks import append, append_rejects
 from fundlens.sources.tables import Tables
@@ -219,7 +220,7 @@ def vendor_price_load(spark: SparkSession, root: str, start=None, end=None,
 
 
 def feed_gscores(spark: SparkSession, root: str, esg_forms: DataFrame | None = None) -> DataFrame:
-    """Newest scored ESG form per issuer (``esg_forms`` table unless passed)."""
+    """Newest scored ESG form per issuer (from the delivered forms unless passed)."""
     return feeds.feed_gscores(_tables(spark, root).input("esg_forms", esg_forms))
 
 
@@ -348,13 +349,7 @@ normalized AS (
 """
 
 
-def _scale_cte() -> str:
-    from fundlens.plans.master import RATING_SCALE_CTE
-
-    return RATING_SCALE_CTE
-
-
-NORMALIZE_RATINGS_SQL = f"WITH {_scale_cte()}, {_NORMALIZE_CTE} SELECT * FROM normalized"
+NORMALIZE_RATINGS_SQL = f"WITH {RATING_SCALE_CTE}, {_NORMALIZE_CTE} SELECT * FROM normalized"
 
 _RATING_CHANGES_CTE = _NORMALIZE_CTE + """,
 stored AS (
@@ -371,10 +366,10 @@ changed AS (
 )
 """
 
-RATING_CHANGES_SQL = f"WITH {_scale_cte()}, {_RATING_CHANGES_CTE} SELECT * FROM changed"
+RATING_CHANGES_SQL = f"WITH {RATING_SCALE_CTE}, {_RATING_CHANGES_CTE} SELECT * FROM changed"
 
 INTERNAL_RATING_LOAD_SQL = f"""
-WITH {_scale_cte()}, {_RATING_CHANGES_CTE}
+WITH {RATING_SCALE_CTE}, {_RATING_CHANGES_CTE}
 SELECT security_id, issuer_id, 3 AS source_id, 30 AS country_id,
        CAST(score AS DOUBLE) AS grade_min, CAST(NULL AS DOUBLE) AS grade_avg,
        CAST(NULL AS DOUBLE) AS grade_max, CAST(NULL AS INTEGER) AS outlook_id,
@@ -383,7 +378,7 @@ FROM changed
 """
 
 RATING_LOAD_SQL = f"""
-WITH {_scale_cte()}, {_RATING_CHANGES_CTE}
+WITH {RATING_SCALE_CTE}, {_RATING_CHANGES_CTE}
 SELECT security_id, 3 AS source_id, 30 AS country_id, CAST(score AS DOUBLE) AS grade_min,
        CAST(NULL AS DOUBLE) AS grade_avg, CAST(NULL AS DOUBLE) AS grade_max,
        CAST(NULL AS INTEGER) AS outlook_id, forecast_date AS date
@@ -543,3 +538,57 @@ r AS (
   FROM dq
 )
 SELECT * FROM r WHERE reason IS NOT NULL"""
+
+_ESG_FORMS_CTE = """
+newest_form AS (
+  SELECT subject_id AS issuer_id, date, score AS original_score FROM deliveries
+  WHERE kind = 'esg_form' AND len(data) > 0
+  QUALIFY row_number() OVER (PARTITION BY subject_id ORDER BY date DESC, score DESC NULLS LAST) = 1
+)"""
+
+FEED_GSCORES_SQL = f"WITH {_ESG_FORMS_CTE} SELECT * FROM newest_form"
+
+GSCORE_FEED_CHANGES_SQL = f"""WITH {_ESG_FORMS_CTE}, latest AS ({LATEST_GSCORES_SQL})
+SELECT f.issuer_id, l.issuer_name, f.original_score / 100 AS g_score, f.date,
+       l.g_score AS old_g_score, l.date AS old_date
+FROM newest_form f JOIN latest l ON l.issuer_id = f.issuer_id
+WHERE f.original_score IS NOT NULL
+  AND (l.g_score IS NULL OR (f.date > l.date AND f.issuer_id IN (SELECT issuer_id FROM securities)))"""
+
+GSCORE_FILE_CHANGES_SQL = f"""WITH latest AS ({LATEST_GSCORES_SQL}),
+upload AS (
+  SELECT DISTINCT subject_id AS issuer_id, score / 100 AS g_score, date FROM deliveries
+  WHERE kind = 'gscore_upload'
+    AND file_date = (SELECT max(file_date) FROM deliveries WHERE kind = 'gscore_upload')
+)
+SELECT u.issuer_id, l.issuer_name, u.g_score, u.date, l.g_score AS old_g_score, l.date AS old_date
+FROM upload u JOIN latest l ON l.issuer_id = u.issuer_id
+WHERE u.g_score IS NOT NULL AND (l.g_score IS NULL OR abs(u.g_score - l.g_score) > 0.005)"""
+
+
+def _numbered_load(changes_sql: str) -> str:
+    """The change set without rows stored already, numbered above the stored ids in the
+    order of its columns (ascending, nulls first)."""
+    cols = ["issuer_id", "issuer_name", "g_score", "date", "old_g_score", "old_date"]
+    order = ", ".join(f"{c} NULLS FIRST" for c in cols)
+    return f"""WITH ch AS ({changes_sql}),
+fresh AS (
+  SELECT * FROM ch c WHERE NOT EXISTS (
+    SELECT 1 FROM gscores g WHERE g.issuer_id IS NOT DISTINCT FROM c.issuer_id
+      AND g.g_score IS NOT DISTINCT FROM c.g_score AND g.date IS NOT DISTINCT FROM c.date)
+)
+SELECT CAST((SELECT coalesce(max(row_id), 0) FROM gscores)
+            + row_number() OVER (ORDER BY {order}) AS BIGINT) AS row_id, {", ".join(cols)}
+FROM fresh"""
+
+
+GSCORE_FEED_LOAD_SQL = _numbered_load(GSCORE_FEED_CHANGES_SQL)
+GSCORE_FILE_LOAD_SQL = _numbered_load(GSCORE_FILE_CHANGES_SQL)
+
+VOLUME_LOAD_SQL = """
+SELECT subject_id AS security_id, date, 1 AS source_id, 7 AS price_type_id, max(volume_usd) AS price
+FROM deliveries d
+WHERE kind IN ('equity_volume', 'bond_volume') AND volume_usd IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM prices p WHERE p.security_id = d.subject_id AND p.date = d.date
+    AND p.source_id = 1 AND p.price_type_id = 7)
+GROUP BY subject_id, date"""

@@ -4,8 +4,8 @@ new securities, directions and routing.
 The target and rating reports read only the master and the research feed.
 Coverage, the analyst list, the security load log and the external migration
 table are inputs many desks keep outside the master: each job takes them as
-DataFrames, or reads them from the same folder (``coverage``, ``analysts``,
-``security_log``, ``rating_migrations``) when they are not passed.
+DataFrames, or reads them from the same folder when they are not passed, the
+last two also from the table of deliveries.
 """
 
 from __future__ import annotations
@@ -13,12 +13,14 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundlens import config
+from fundlens.functions.columns import as_date
 from fundlens.operators import master, reports
 from fundlens.plans.context import REVIEW_SQL, review
-from fundlens.plans.loads import _RATING_CHANGES_CTE, _TARGET_CHANGES_CTE, _scale_cte
-from fundlens.plans.master import held_on
+from fundlens.plans.loads import _RATING_CHANGES_CTE, _TARGET_CHANGES_CTE
+from fundlens.plans.master import RATING_SCALE_CTE, held_on
 from fundlens.session import materialize
 from fundlens.sources.tables import Tables
 
@@ -81,27 +83,34 @@ def coverage_history(spark: SparkSession, root: str, values=None, by: str = "iss
     )
 
 
+def _logged(t: Tables, security_log: DataFrame | None, on_date):
+    """The security load log and the day to report, by default the newest day it holds."""
+    log = t.input("security_log", security_log)
+    return log, on_date or log.agg(F.max("date")).first()[0]
+
+
 def new_securities(spark: SparkSession, root: str, on_date=None,
                    security_log: DataFrame | None = None, coverage: DataFrame | None = None,
                    analysts: DataFrame | None = None) -> DataFrame:
-    """Profiles of the securities logged on ``on_date`` (default the review start)."""
+    """Profiles of the securities logged on ``on_date`` (default the newest day of the log)."""
     t = Tables(spark, root)
-    day = on_date or review(spark, root).start
+    log, day = _logged(t, security_log, on_date)
     return reports.new_securities(
-        t, t.input("security_log", security_log), day,
+        t, log, day,
         t.input("coverage", coverage), t.input("analysts", analysts),
     )
 
 
-def external_migrations(spark: SparkSession, root: str, migrations: DataFrame | None = None,
-                        coverage: DataFrame | None = None,
+def external_migrations(spark: SparkSession, root: str, start=None, end=None,
+                        migrations: DataFrame | None = None, coverage: DataFrame | None = None,
                         analysts: DataFrame | None = None) -> DataFrame:
-    """The external migration table with the analyst covering each issuer."""
+    """Changes of external ratings in the review range with the analyst covering each issuer."""
     t = Tables(spark, root)
-    return reports.external_migrations(
-        t.input("rating_migrations", migrations), t.input("coverage", coverage),
-        t.input("analysts", analysts),
-    )
+    if start is None or end is None:
+        r = review(spark, root)
+        start, end = start or r.start, end or r.end
+    moved = t.input("rating_migrations", migrations).where(F.col("date").between(as_date(start), as_date(end)))
+    return reports.external_migrations(moved, t.input("coverage", coverage), t.input("analysts", analysts))
 
 
 def report_recipients(spark: SparkSession, root: str, on_date=None,
@@ -110,10 +119,10 @@ def report_recipients(spark: SparkSession, root: str, on_date=None,
                       analysts: DataFrame | None = None) -> DataFrame:
     """Who receives each non-empty daily report."""
     t = Tables(spark, root)
-    day = on_date or review(spark, root).start
+    log, day = _logged(t, security_log, on_date)
     return reports.daily_recipients(
         t, t.input("coverage", coverage), t.input("analysts", analysts),
-        t.input("security_log", security_log), day, fixed,
+        log, day, fixed,
     )
 
 
@@ -123,10 +132,10 @@ def change_reports(spark: SparkSession, root: str, on_date=None,
                    analysts: DataFrame | None = None) -> DataFrame:
     """All daily change reports as one routed table."""
     t = Tables(spark, root)
-    day = on_date or review(spark, root).start
+    log, day = _logged(t, security_log, on_date)
     return reports.change_reports(
         t, t.input("coverage", coverage), t.input("analysts", analysts),
-        t.input("security_log", security_log), day, fixed, keep=materialize,
+        log, day, fixed, keep=materialize,
     )
 
 
@@ -195,14 +204,14 @@ SELECT t.security_id, s.issuer_id, t.issuer_alias, t.change_type, t.old_target_p
 FROM target_rows t LEFT JOIN securities s ON s.security_id = t.security_id
 LEFT JOIN current_cover c ON c.issuer_id = s.issuer_id"""
 
-INTERNAL_MIGRATIONS_ANALYST_SQL = f"""WITH {_scale_cte()}, {_RATING_CHANGES_CTE}, {_MIGRATIONS_CTE},
+INTERNAL_MIGRATIONS_ANALYST_SQL = f"""WITH {RATING_SCALE_CTE}, {_RATING_CHANGES_CTE}, {_MIGRATIONS_CTE},
 {COVERAGE_CTE}
 SELECT m.*, c.analyst_name FROM migrations m LEFT JOIN current_cover c ON c.issuer_id = m.issuer_id"""
 
-INTERNAL_MIGRATIONS_SQL = f"""WITH {_scale_cte()}, {_RATING_CHANGES_CTE}, {_MIGRATIONS_CTE}
+INTERNAL_MIGRATIONS_SQL = f"""WITH {RATING_SCALE_CTE}, {_RATING_CHANGES_CTE}, {_MIGRATIONS_CTE}
 SELECT * FROM migrations"""
 
-CHANGE_DIRECTION_SQL = f"""WITH {_scale_cte()}, {_RATING_CHANGES_CTE}, {_MIGRATIONS_CTE},
+CHANGE_DIRECTION_SQL = f"""WITH {RATING_SCALE_CTE}, {_RATING_CHANGES_CTE}, {_MIGRATIONS_CTE},
 {_TARGET_CHANGES_CTE.strip()}
 SELECT 'target' AS kind, security_id,
        CASE WHEN target_price > old_target_price THEN 'up'
@@ -218,3 +227,42 @@ SELECT 'rating', security_id, NULL, NULL,
             WHEN new_score < old_score THEN 'up'
             WHEN new_score > old_score THEN 'down' END
 FROM migrations"""
+
+_LOGGED_CTE = """
+logged AS (
+  SELECT DISTINCT subject_id AS security_id FROM deliveries
+  WHERE kind = 'new_security' AND date = (SELECT max(date) FROM deliveries WHERE kind = 'new_security')
+)"""
+
+NEW_SECURITIES_SQL = f"""WITH {COVERAGE_CTE}, {_LOGGED_CTE}
+SELECT s.security_id, s.issuer_id, i.issuer_name, i.issuer_alias, s.ticker, s.isin, s.local_id,
+       s.sedol, s.figi, i.country_id, i.sector_id, i.industry_id, s.currency_id,
+       n.analyst_id, a.analyst_name, n.date_in, a.date_out
+FROM securities s JOIN logged USING (security_id) LEFT JOIN issuers i ON i.issuer_id = s.issuer_id
+LEFT JOIN newest_cover n ON n.issuer_id = s.issuer_id
+LEFT JOIN analysts a ON a.analyst_id = n.analyst_id"""
+
+EXTERNAL_MIGRATIONS_SQL = f"""WITH {REVIEW_SQL}, {RATING_SCALE_CTE}, {COVERAGE_CTE},
+migrations AS (
+  SELECT DISTINCT subject_id AS security_id, date, CAST(trunc(new_grade) AS INT) AS grade_new,
+         CAST(trunc(old_grade) AS INT) AS grade_old
+  FROM deliveries, review WHERE kind = 'rating_migration' AND date BETWEEN start_date AND end_date
+)
+SELECT substr(m.security_id, 1, 8) AS issuer_id, m.*, n.notch AS rating_new, o.notch AS rating_old,
+       c.analyst_name, c.mail
+FROM migrations m LEFT JOIN scale n ON n.score = m.grade_new LEFT JOIN scale o ON o.score = m.grade_old
+LEFT JOIN current_cover c ON c.issuer_id = substr(m.security_id, 1, 8)"""
+
+_FIXED = ", ".join(f"('{mail}')" for mail in config.REPORT_RECIPIENTS)
+
+REPORT_RECIPIENTS_SQL = f"""WITH {RATING_SCALE_CTE}, {COVERAGE_CTE}, {_LOGGED_CTE}, {_RATING_CHANGES_CTE},
+{_MIGRATIONS_CTE}, {_TARGET_CHANGES_CTE.strip()},
+lines AS (
+  SELECT 'target_report' AS report, substr(security_id, 1, 8) AS issuer_id FROM target_rows
+  UNION SELECT 'internal_migrations', issuer_id FROM migrations
+  UNION SELECT 'new_securities', issuer_id FROM securities JOIN logged USING (security_id)
+)
+SELECT report, mail FROM (SELECT DISTINCT report FROM lines), (VALUES {_FIXED}) fixed(mail)
+UNION
+SELECT report, mail FROM lines JOIN current_cover USING (issuer_id)
+WHERE mail IS NOT NULL AND report <> 'new_securities'"""

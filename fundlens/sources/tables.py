@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from fundlens.sources import deliveries
 
 # Declared schemas of the stored tables (Spark DDL).
 SCHEMAS = {
@@ -40,11 +41,14 @@ SCHEMAS = {
     # it from the same root when it is present.
     "analysts": "analyst_id bigint, analyst_name string, date_out date, mail string",
     "coverage": "row_id bigint, issuer_id string, analyst_id bigint, date_in date",
-    "esg_forms": "issuer_id string, date date, original_score double, data array<string>",
+    "deliveries": "subject_id string, kind string, date date, file_date date, score double, "
+    "old_grade double, new_grade double, volume_usd double, data array<struct<topic:string,points:double>>",
+    "esg_forms": "issuer_id string, date date, original_score double, "
+    "data array<struct<topic:string,points:double>>",
     "gscore_upload": "issuer_id string, g_score double, date date",
     "security_log": "security_id string, date date",
     "rating_runs": "run_id bigint, run_date date",
-    "rating_migrations": "security_id string, grade_new int, grade_old int, "
+    "rating_migrations": "security_id string, date date, grade_new int, grade_old int, "
     "rating_new string, rating_old string",
     "equity_volumes": "security_id string, date date, volume_usd double",
     "bond_volumes": "security_id string, date date, volume_usd double",
@@ -77,10 +81,13 @@ class Tables:
         return True
 
     def input(self, name: str, given: DataFrame | None = None) -> DataFrame:
-        """``given`` when a frame is passed, else the table ``name`` under the root."""
+        """``given`` when a frame is passed, else the table ``name`` under the root, else the
+        records of that kind in ``deliveries``."""
         if given is not None:
             return given
         if not self.has(name):
+            if name in deliveries.INPUTS and self.has("deliveries"):
+                return deliveries.INPUTS[name](self.read("deliveries"))
             raise FileNotFoundError(f"table {name!r} is not under {self.root}; pass it as a DataFrame")
         return self.read(name)
 
