@@ -67,16 +67,18 @@ def judge_urls(urls: DataFrame, listed: DataFrame, url: str = "url", otherwise:
     bloom = listed.groupBy(_block(F.col("entry"), blocks).alias("block")).agg(F.bit_or(_bits(F.col("entry"))).alias("filter"))
     if size <= BROADCAST_ROWS:
         bloom, listed = F.broadcast(bloom), F.broadcast(listed)
-    # Path beginnings are only worth trying at lengths that some entry has.
+    # Path beginnings and host endings are only worth trying at lengths that some entry has.
     lengths = sorted(r[0] for r in listed.select(F.length("path")).distinct().collect())
+    depths = sorted(r[0] for r in listed.select(F.size(F.split("host", r"\."))).distinct().collect())
 
     distinct = urls.select(F.col(url).alias("url")).distinct()
     parsed = distinct.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
     tried = (
         parsed.withColumn("labels", F.split("host", r"\."))
+        .withColumn("depths", F.array(*[F.lit(n) for n in depths]).cast("array<int>"))
         .withColumn(
             "above",
-            F.expr("transform(sequence(1, size(labels)), i -> concat_ws('.', slice(labels, i, size(labels))))"),
+            F.expr("transform(filter(depths, n -> n <= size(labels)), n -> concat_ws('.', slice(labels, -n, n)))"),
         )
         .withColumn("lengths", F.array(*[F.lit(n) for n in lengths]).cast("array<int>"))
         .withColumn("begun", F.expr("transform(filter(lengths, n -> n <= length(path)), n -> left(path, n))"))

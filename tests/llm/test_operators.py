@@ -117,6 +117,29 @@ def test_top_k_matches_brute_force(spark):
     assert len(got) == 15
 
 
+def test_url_rules_equal_trying_every_rule(spark):
+    """Every URL against every rule in plain Python, with hosts of up to 3,000 labels."""
+    rules = [("com", "/", "allow"), ("b.com", "/x", "block"), ("a.b.com", "/", "allow"), ("", "/", "block"),
+             ("c.a.b.com", "/xy", "block"), ("org", "", "block")]
+    hosts = ["com", "b.com", "xb.com", "a.b.com", "c.a.b.com", "z.c.a.b.com", "org", "b.org", "net", "", "com.",
+             ".com", "a..b.com", "s." * 3000 + "b.com"]
+    urls = [f"http://{h}{p}" for h in hosts for p in ("", "/", "/x", "/xy/z", "/y?x")]
+
+    def expected(url):
+        host, _, path = url[len("http://"):].split("?")[0].partition("/")
+        path = url[len("http://") + len(host):].split("?")[0]
+        fits = [(len(h) + len(p), len(h), h + p, v) for h, p, v in rules
+                if (host == h or host.endswith("." + h)) and path.startswith(p)]
+        return max(fits)[2:] if fits else (None, "allow")
+
+    frame = spark.createDataFrame([(u,) for u in urls], "url string")
+    listed = spark.createDataFrame(rules, "host string, path string, verdict string")
+    got = {r.url: (r.rule, r.verdict) for r in judge_urls(frame, listed).collect()}
+    assert got == {u: expected(u) for u in urls}
+    assert judge_urls(frame.limit(0), listed).collect() == []
+    assert {r.verdict for r in judge_urls(frame, listed.limit(0)).collect()} == {"allow"}
+
+
 def test_longest_listed_url_wins(spark):
     listed = spark.createDataFrame(
         [("com", "/", "allow"), ("a.com", "/x", "block"), ("www.a.com", "/x", "allow")],
