@@ -7,6 +7,7 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from fundlens.llm.personal_data import base_spans, find_personal_data, mask_pers
 from fundlens.llm.pieces import decode_pieces, encode_pieces
 from fundlens.llm.token_counts import token_count
 from fundlens.llm.top_k import top_k
-from fundlens.llm.toxicity import DECISION, toxicity_score, train_toxicity
+from fundlens.llm.toxicity import DECISION, ToxicityModel, _score_bins, _threshold, toxicity_score, train_toxicity
 from fundlens.llm.url_filter import judge_urls
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -295,3 +296,12 @@ def test_headings_that_all_articles_share_are_kept(spark):
             "<p>Bake {0}</p><div><h3>Our newest book</h3><p>Buy it now</p></div><h2>The end</h2></article></body>")
     assert _articles(spark, [page.format(i) for i in range(6)]) == [
         f"Cake {i}\n\nAbout cake {i}\n\nIngredients\n\nFlour {i}\n\nMethod\n\nBake {i}" for i in range(6)]
+
+
+def test_toxicity_thresholds_are_found_among_certain_scores(spark):
+    docs = spark.createDataFrame([(i, f"some words {i}", "en", i % 2) for i in range(8)], "_id long, text string, lang string, _label int")
+    model = ToxicityModel.new(1)
+    model.bias = 40.0  # every score is rounded to 1
+    bins = _score_bins(docs.drop("_label"), docs.select("_id", "_label"), pa.array([0]), model)
+    assert sum(b["count"] for b in bins) == 8 and {b["high"] for b in bins} == {1.0}
+    assert 0 < _threshold(bins) < 1
