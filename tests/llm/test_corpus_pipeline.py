@@ -47,3 +47,12 @@ def test_documents_keep_columns_named_like_the_stages_own(spark, tmp_path):
     assert not {0, 1, 2} & left.keys() and {13, 14, 15} <= left.keys()
     assert all("[EMAIL]" in left[i] for i in left if 3 <= i < 7)
     assert os.environ["TOKENIZER_DIR"] and corpus_pipeline.run(spark, str(tmp_path)).count() == len(left)
+
+
+def test_toxic_documents_go_however_sure_their_scores_are(spark, tmp_path):
+    """Made-up insults, so many that the scores of some documents are rounded to 1."""
+    texts = [f"plain words {i} " + " ".join(f"grumble{k} mutter{k}" for k in range(40)) * (i % 2) for i in range(400)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic")).write.parquet(f"{tmp_path}/labels.parquet")
+    kept = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in kept) == list(range(0, 400, 2))
