@@ -305,3 +305,9 @@ def test_toxicity_thresholds_are_found_among_certain_scores(spark):
     bins = _score_bins(docs.drop("_label"), docs.select("_id", "_label"), pa.array([0]), model)
     assert sum(b["count"] for b in bins) == 8 and {b["high"] for b in bins} == {1.0}
     assert 0 < _threshold(bins) < 1
+
+
+def test_copies_of_queries_are_never_broadcast(spark, capsys):
+    vectors = spark.createDataFrame([(i, [0.5, i / 7]) for i in range(20)], "vec_id long, embedding array<float>")
+    top_k(vectors, vectors.where("vec_id < 3")).explain()
+    assert "SortMergeJoin" in (plan := capsys.readouterr().out) and "Broadcast" not in plan
