@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from fundlens.llm import collocations as module
@@ -72,3 +73,13 @@ def test_runs_end_between_pieces_and_full_tables_change_no_count(spark, monkeypa
 @pytest.mark.parametrize("rows", [[], [(None, None)]])
 def test_texts_without_words_have_no_phrases(spark, rows):
     assert collocations(_docs(spark, rows)).collect() == []
+
+
+def test_phrases_with_shared_places_count_from_when_their_parts_do():
+    words = np.array([11, 22, 33, 0], np.uint64)
+    table = np.zeros(1 << 10, np.uint8)
+    place = next(places for size, _, places, _ in module._phrases(words, table) if size == 1)[0]
+    # The first word becomes frequent in step 2. Other phrases filled all other places in step 0.
+    table[place] = 2
+    begun = {size: steps.tolist() for size, _, _, steps in module._phrases(words, table)}
+    assert begun[2] == [3, 1] and begun[3] == [3]
