@@ -83,3 +83,10 @@ def test_phrases_with_shared_places_count_from_when_their_parts_do():
     table[place] = 2
     begun = {size: steps.tolist() for size, _, _, steps in module._phrases(words, table)}
     assert begun[2] == [3, 1] and begun[3] == [3]
+
+
+def test_table_grows_with_the_corpus():
+    assert module._table_size(0) == module._table_size(module.PLACES) == module.PLACES
+    for words in (16 * module.PLACES + 1, 10**10):
+        places = module._table_size(words)
+        assert places & (places - 1) == 0 and words / module.PLACE_WORDS <= places < words / 8 + 1
