@@ -7,6 +7,7 @@ from compare import same
 
 from fundlens.operators.accuracy import target_accuracy
 from fundlens.operators.price_quality import monthly_sketches, price_moves, price_outliers, quoted_prices, stale_prices
+from fundlens.operators.valuation import holdings
 
 D = dt.date(2021, 3, 1)
 S = "US000001EQ00001"
@@ -102,3 +103,9 @@ def test_outliers_keep_to_the_allowed_ranks(tables, spark):
                 assert sum(m <= limit + 1e-12 for m in past) >= share * len(past) - error
             outside = {(sid, day) for sid, day, m in moves[True] if day < after and owner in (None, sid) and not low <= m <= high}
             assert outside == {(r.security_id, r.date) for r in found if r.scope == scope and owner in (None, r.security_id)}
+
+
+def test_parts_of_a_whole_history_are_never_merged(tables, capsys):
+    t = tables(positions=[(1, S, _day(0), 4, 5.0)])
+    holdings(t).explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
