@@ -3,8 +3,9 @@
 Comparing each name with all others would be quadratic. Names within a few edits of each
 other share most of their letter triples, so the rarest ones of each name are indexed: a
 name with ``d`` edits loses at most ``3 d`` of its triples, hence two such names always share
-one of their ``3 d + 1`` rarest. Pairs that meet there are proposed, and the edit distance
-decides. No match is missed.
+one of their ``3 d + 1`` rarest, at places that the edits can explain. Pairs that meet there
+and have much the same pairs of letters are proposed, and the edit distance decides. No match
+is missed.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from fundlens.session import materialize
 
 # Edits that a name may have for each of its characters, at the default threshold.
 THRESHOLD = 0.85
+# Meetings of names at a triple that a task looks at, on average.
+TASK_MEETINGS = 5_000_000
 
 
 def _marked_letters() -> dict[str, str]:
@@ -43,6 +46,16 @@ def _edits(length: Column, threshold: float) -> Column:
     return F.floor(length * (1 - threshold) + 1e-9).cast("int")
 
 
+def _letter_pairs(name: Column, length: Column) -> Column:
+    """The neighbouring letters that occur in a name, hashed to the bits of a long."""
+    at = F.sequence(F.lit(1), F.greatest(length - 1, F.lit(1)))
+    bits = F.transform(at, lambda i: F.pmod(F.hash(F.substring(name, i, F.lit(2))), F.lit(64)))
+    one = F.lit(1).cast("long")
+    return F.aggregate(
+        bits, F.lit(0).cast("long"), lambda found, bit: found.bitwiseOR(F.call_function("shiftleft", one, bit))
+    )
+
+
 def issuer_name_matches(t, threshold: float = THRESHOLD) -> DataFrame:
     """Pairs of issuers whose names are alike to ``threshold`` or more.
 
@@ -58,39 +71,55 @@ def issuer_name_matches(t, threshold: float = THRESHOLD) -> DataFrame:
     )
     # Equal names are alike as a whole, so only distinct ones are compared letter by letter.
     distinct = names.select("name", "length").distinct()
-    # Two blanks around a name give short ones triples as well; a repeated triple is numbered.
+    # Two blanks around a name give short ones triples as well.
     padded = F.concat(F.lit("\x01\x01"), "name", F.lit("\x02\x02"))
     triples = distinct.withColumn("padded", padded).select(
-        "name", "length", F.explode(F.expr("transform(sequence(1, length + 2), i -> substring(padded, i, 3))")).alias("triple")
+        "name", "length",
+        F.posexplode(F.expr("transform(sequence(1, length + 2), i -> substring(padded, i, 3))")).alias("place", "triple"),
     )
-    triples = triples.groupBy("name", "length", "triple").agg(F.count("*").alias("times")).select(
-        "name", "length", F.explode(F.expr("transform(sequence(1, times), n -> concat(triple, n))")).alias("triple")
-    )
-    triples = materialize(triples)
-    counts = triples.groupBy("triple").agg(F.count("*").alias("names"))
+    counts = triples.groupBy("triple").agg(F.count("*").alias("times"))
     # The longer name of a pair may be longer than this one, and have more edits.
     most = _edits(F.ceil(F.col("length") / threshold), threshold)
-    rarest = (
+    rarest = materialize(
         triples.join(counts, "triple")
         .groupBy("name", "length")
-        .agg(F.array_sort(F.collect_list(F.struct("names", "triple"))).getField("triple").alias("triples"))
+        .agg(F.array_sort(F.collect_list(F.struct("times", "triple", "place"))).alias("triples"))
         .withColumn("most", most)
-        .select("name", "length", "most", F.explode(F.slice("triples", 1, 3 * F.col("most") + 1)).alias("triple"))
+        .withColumn("letters", _letter_pairs(F.col("name"), F.col("length")))
+        .select("name", "length", "letters", "most", F.explode(F.slice("triples", 1, 3 * F.col("most") + 1)).alias("t"))
+        .select("name", "length", "letters", "most", "t.triple", "t.place")
     )
     # Names that meet also have nearly the same length, which splits frequent triples.
-    right = rarest.select("triple", F.col("name").alias("name_b"), F.col("length").alias("length_b"))
+    meeting = ["triple", "length_b"]
+    right = rarest.select(
+        "triple", F.col("length").alias("length_b"), F.col("name").alias("name_b"),
+        F.col("place").alias("place_b"), F.col("letters").alias("letters_b"),
+    )
     left = rarest.select(
-        "triple", F.col("name").alias("name_a"), F.col("length").alias("length_a"),
-        F.explode(F.expr("sequence(length, length + most)")).alias("length_b"),
+        "triple", F.explode(F.expr("sequence(length, length + most)")).alias("length_b"), F.col("name").alias("name_a"),
+        F.col("place").alias("place_a"), F.col("letters").alias("letters_a"), F.col("length").alias("length_a"),
+    )
+    # The work lies in the meetings, not in the size of the index, so they set the number of tasks.
+    meetings = (
+        left.groupBy(*meeting).agg(F.count("*").alias("a"))
+        .join(right.groupBy(*meeting).agg(F.count("*").alias("b")), meeting)
+        .agg(F.sum(F.col("a") * F.col("b"))).first()[0] or 0
     )
-    allowed = _edits(F.greatest("length_a", "length_b"), threshold)
+    tasks = 1 + meetings // TASK_MEETINGS
+    allowed = _edits(F.col("length_b"), threshold)
+    # Each side of a common triple needs as many edits as its lengths differ.
+    moved = F.col("place_b") - F.col("place_a")
+    least = F.abs(moved) + F.abs(F.col("length_b") - F.col("length_a") - moved)
     alike = (
-        left.join(right, ["triple", "length_b"])
+        left.repartition(tasks, *meeting).join(right.repartition(tasks, *meeting), meeting)
         .where((F.col("length_a") < F.col("length_b")) | (F.col("name_a") < F.col("name_b")))
-        .select("name_a", "name_b", allowed.alias("allowed")).distinct()
+        .where(least <= allowed)
+        # An edit removes two pairs of letters at most, and adds two.
+        .where(F.bit_count(F.col("letters_a").bitwiseXOR(F.col("letters_b"))) <= 4 * allowed)
+        # Beyond its limit the distance is -1, which is found much faster.
+        .where(F.call_function("levenshtein", "name_a", "name_b", allowed) >= 0)
+        .select("name_a", "name_b").distinct()
         .withColumn("distance", F.levenshtein("name_a", "name_b"))
-        .where("distance <= allowed")
-        .select("name_a", "name_b", "distance")
     )
     alike = alike.union(distinct.select("name", "name", F.lit(0)))
     a = names.select(F.col("name").alias("name_a"), F.struct("issuer_id", "issuer_name", "length").alias("a"))

@@ -6,6 +6,7 @@ import unicodedata
 
 import pytest
 
+from fundlens.operators import names as matching
 from fundlens.operators.names import issuer_name_matches
 
 
@@ -59,3 +60,13 @@ def test_no_match_is_missed(tables, threshold):
 def test_low_thresholds_are_refused(tables):
     with pytest.raises(ValueError):
         issuer_name_matches(tables(), 0.5)
+
+
+def test_meetings_are_dealt_to_many_tasks(tables, monkeypatch, capsys):
+    monkeypatch.setattr(matching, "TASK_MEETINGS", 10)
+    t = tables(issuers=[(f"US{i:06}", f"Acme Industries {i}", None, None, None, None) for i in range(30)])
+    matches = issuer_name_matches(t)
+    matches.explain()
+    tasks = re.findall(r"hashpartitioning\(triple.*?(\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert tasks and min(map(int, tasks)) > 10
+    assert matches.count() == 30 * 29 // 2
