@@ -50,7 +50,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     keep_batches_small(spark)
     docs = _keyed(docs)
     groups = near_duplicates(docs.select("row", "doc.text"), doc_id="row").select(F.col("doc_id").alias("row"), "component_id")
-    linked = groups.where("row != component_id")
+    linked = materialize(groups.where("row != component_id"))
     # The row that names a group belongs to it as well.
     members = materialize(
         linked.union(linked.select("component_id", "component_id").distinct()).join(docs.select("row", "doc.doc_id"), "row")

@@ -56,3 +56,18 @@ def test_toxic_documents_go_however_sure_their_scores_are(spark, tmp_path):
     docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic")).write.parquet(f"{tmp_path}/labels.parquet")
     kept = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).collect()
     assert sorted(r.doc_id for r in kept) == list(range(0, 400, 2))
+
+
+def test_near_copies_take_few_stages(spark, tmp_path):
+    """Plans that repeat their inputs for every use took more than 125 stages here."""
+    texts = [" ".join(f"g{g}w{i}" for i in range(60 - n % 12)) for g in range(20) for n in range(15)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spark.sparkContext.setJobGroup("near copies", "one run of the stage")
+    try:
+        kept = drop_near_copies(spark, docs, str(tmp_path)).count()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("near copies") for s in tracker.getJobInfo(job).stageIds}
+    assert kept == 20
+    assert 0 < len(stages) <= 122
