price_versions: shuffle vendor quotes once, by price key

Symptom: price_versions moved far more data between tasks than it read, and read the vendor quotes twice.
Evidence: On 958,801 quotes six hash exchanges wrote 172 MB; the quotes were grouped by file, dealt again for their order and joined to a second copy of themselves.
Fix: Price rows are dealt by security, date and price type once. Windows over that key find when a price was replaced and which files quote the key, in place of the self-join.
Effect: at 1 GB of input CPU 513 -> 350 s, shuffle 2.03 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.13 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 638 -> 570 MB; at 6 GB of input CPU 1908 -> 927 s, shuffle 12.26 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 0.77 GB, longest task 33 -> 24 s, peak JVM execution memory of a task 772 -> 671 MB; with hot keys, at 1 GB of input CPU 470 -> 314 s, shuffle 1.63 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.13 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 537 -> 503 MB.

@@ -20,17 +20,23 @@ def price_versions(t, start=None, end=None) -> DataFrame:
     the file that brought the price, ``known_to`` the day before another one replaced or
     emptied it, null if it still holds. A file that repeats a price changes nothing.
     """
-    sent = quotes_in_range(t, start, end).groupBy("local_id", "date", "type_code", "file_date").agg(
-        F.max("dirty_price").alias("dirty"), F.max("clean_price").alias("clean")
+    quotes = quotes_in_range(t, start, end).withColumnsRenamed({"dirty_price": "dirty", "clean_price": "clean"})
+    # Every step below needs the rows of a key together, so they are shuffled once, by that key.
+    rows = price_rows(t, quotes).dropna(subset=KEY).repartition(*KEY)
+    # The largest of several prices in one file comes last, replaces the others at once and stays.
+    following = Window.partitionBy(*KEY, "local_id", "type_code").orderBy("file_date", "price")
+    sent = rows.withColumn("replaced", F.lead("file_date").over(following))
+    sent = sent.where("replaced is null or file_date < replaced")
+    # A key has one date for each file that quotes it, so its list of files is short.
+    files = F.collect_set("file_date").over(Window.partitionBy(*KEY))
+
+    def holds(day):
+        return (F.col("file_date") <= day) & (F.col("replaced").isNull() | (day < F.col("replaced")))
+
+    known = (
+        sent.withColumn("files", files).withColumn("known_from", F.explode(F.filter("files", holds)))
+        .groupBy(*KEY, "known_from").agg(F.max("price").alias("price"))
     )
-    following = Window.partitionBy("local_id", "date", "type_code").orderBy("file_date")
-    rows = price_rows(t, sent.withColumn("replaced", F.lead("file_date").over(following)))
-    # A key has one row for each file that quotes the date, so its windows are small.
-    files = rows.select(*KEY, F.col("file_date").alias("known_from")).distinct()
-    valid = (F.col("file_date") <= F.col("known_from")) & (
-        F.col("replaced").isNull() | (F.col("known_from") < F.col("replaced"))
-    )
-    known = files.join(rows, KEY).where(valid).groupBy(*KEY, "known_from").agg(F.max("price").alias("price"))
     in_turn = Window.partitionBy(*KEY).orderBy("known_from")
     earlier = F.lag("price").over(in_turn)
     changed = known.withColumn("same", earlier.eqNullSafe(F.col("price")) & (F.row_number().over(in_turn) > 1))

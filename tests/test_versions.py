@@ -5,6 +5,7 @@ import random
 
 from fundlens.operators.changes import vendor_prices
 from fundlens.operators.versions import price_versions, prices_known_on
+from fundlens.sources.tables import Tables
 
 D = dt.date(2022, 3, 1)
 SECURITIES = [
@@ -45,3 +46,34 @@ def test_any_past_view_can_be_rebuilt(tables, spark):
     one = prices_known_on(versions, D + dt.timedelta(6), quote_date=D)
     assert {r.date for r in one.collect()} == {D}
     versions.unpersist()
+
+
+def test_odd_quotes(tables):
+    quotes = [
+        # One file with several prices: the largest counts, also before a later file that empties it.
+        _quote("1_ACME_2", "1", 10.0, None, 0), _quote("1_ACME_2", "1", 12.0, None, 0),
+        _quote("1_ACME_2", "1", None, None, 0), _quote("1_ACME_2", "1", 12.0, None, 0),
+        _quote("1_ACME_2", "1", None, None, 4),
+        # Quotes without a date, a local id, a code or a file date give nothing.
+        _quote("1_ACME_2", "1", 50.0, None, 1, None), _quote(None, "1", 50.0, None, 1),
+        _quote("1_ACME_2", None, 50.0, None, 1), ("1_ACME_2", D, "1", 50.0, None, None),
+    ]
+    # The security is stored twice, the second time with another local id, whose quotes count, too.
+    again = (*SECURITIES[1][:4], "1_OTHER_2", *SECURITIES[1][5:])
+    quotes += [_quote("1_OTHER_2", "CF", 11.0, None, 2)]
+    known = tables(securities=[*SECURITIES, SECURITIES[1], again], vendor_quotes=quotes)
+    got = sorted(tuple(r)[1:] for r in price_versions(known).collect())
+    day = [D + dt.timedelta(n) for n in range(5)]
+    assert got == [(D, 6, 11.0, day[4], None), (D, 6, 12.0, day[0], day[3])]
+    assert price_versions(tables(securities=SECURITIES)).collect() == []
+
+
+def test_quotes_are_read_and_shuffled_once(tables, spark, tmp_path, capsys):
+    given = tables(securities=SECURITIES, vendor_quotes=[_quote("1_ACME_2", "1", 10.0, None, 0)])
+    for name in ("securities", "vendor_quotes"):
+        getattr(given, name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    capsys.readouterr()
+    price_versions(Tables(spark, str(tmp_path))).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("FileScan") == 2  # the quotes and the securities
