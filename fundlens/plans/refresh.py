valuation_refresh: digest the positions once for both refreshes

Symptom: valuation_refresh read and shuffled all positions twice for each of its two digests, and read them again to list dates it already knew.
Evidence: On 7.6 million positions it read 70.8 million rows; the two digests took about two thirds of the CPU time in tasks, though positions are the same in both.
Fix: The positions are summed up once to a stored row for each security and day, which both digests use. Changed dates go to the writer as they are. Digests keep their values, so stored valuations stay valid.
Effect: at 1 GB of input CPU 2034 -> 1148 s, shuffle 5.74 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 2.65 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 839 -> 422 MB; at 6 GB of input CPU 8276 -> 4979 s, shuffle 34.02 -> 17.01 GB, spill 0.00 -> 0.00 GB, read 19.78 -> 15.85 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 1627 -> 1627 MB; with hot keys, at 1 GB of input CPU 2048 -> 1466 s, shuffle 5.66 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 2.69 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 839 -> 420 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundlens import config
@@ -17,7 +17,7 @@ from fundlens.functions.columns import as_date
 from fundlens.operators import valuation as ops
 from fundlens.plans.context import REVIEW_SQL
 from fundlens.plans.valuation import FX_ALL_CTE, VALUATION_CTE
-from fundlens.session import shared_dir
+from fundlens.session import materialize, shared_dir
 from fundlens.sources.sinks import stored, write_by_date
 from fundlens.sources.tables import Tables
 
@@ -34,33 +34,56 @@ class TablesKnownAt:
         return getattr(self._t, name)
 
 
-def input_digests(t, start, end) -> DataFrame:
+def _hash(kind: str, *columns: str) -> Column:
+    """A hash of one input row, wide enough to be summed up."""
+    return F.xxhash64(F.lit(kind), *columns).cast("decimal(38,0)")
+
+
+def held_securities(t, start, end) -> DataFrame:
+    """``security_id`` and ``date`` of everything held in a range, with the summed ``hash`` of its positions.
+
+    Repeated positions count once. The rows are stored, as digests use them several times; there
+    is one for a security and day, however many funds hold it.
+    """
+    book = t.positions.where(
+        (F.col("source_id") == config.POSITION_SOURCE_DEFAULT)
+        & F.col("date").between(as_date(start), as_date(end))
+    ).select("security_id", "date", "fund_id", "position")
+    # All parts are kept: merged by their packed size, they would hold too many rows for one task.
+    tasks = int(book.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = book.repartition(tasks, "security_id", "date")
+    # All windows share one sort, which takes less memory than hash tables of all positions.
+    same_security = Window.partitionBy("security_id", "date")
+    in_turn = same_security.orderBy("fund_id")
+    copies = Window.partitionBy("security_id", "date", "fund_id", "position").orderBy("position")
+    return materialize(
+        dealt.withColumn("copy", F.row_number().over(copies)).where("copy = 1")
+        .withColumn("hash", F.sum(_hash("position", "security_id", "fund_id", "position")).over(same_security))
+        .withColumn("place", F.row_number().over(in_turn)).where("place = 1")
+        .select("security_id", "date", "hash")
+    )
+
+
+def input_digests(t, start, end, held: DataFrame | None = None) -> DataFrame:
     """``date`` and ``digest`` of the positions, held prices and rates of each book date.
 
     The digest is a sum of row hashes, so it is summed up in parts and doesn't depend on the
     order of rows. Repeated rows and missing prices change no valuation and don't count.
+    ``held`` is :func:`held_securities` of the same positions and range, if it is there already.
     """
     days = F.col("date").between(as_date(start), as_date(end))
-    book = t.positions.where((F.col("source_id") == config.POSITION_SOURCE_DEFAULT) & days)
-    book = book.select("date", "security_id", "fund_id", "position").distinct()
+    held = held_securities(t, start, end) if held is None else held
     prices = t.prices.where(
         (F.col("source_id") == config.SOURCE_DEFAULT) & (F.col("price_type_id") == config.PRICE_LAST)
         & days & F.col("price").isNotNull()
-    ).join(book, ["security_id", "date"], "left_semi")
+    ).join(held, ["security_id", "date"], "left_semi")
     rates = t.fx_rates.where(days).select("date", "currency_id", "rate").distinct()
-
-    def hashed(rows: DataFrame, kind: str, *columns: str) -> DataFrame:
-        return rows.select("date", F.lit(kind).alias("kind"), F.xxhash64(F.lit(kind), *columns).alias("hash"))
-
     return (
-        hashed(book, "position", "security_id", "fund_id", "position")
-        .union(hashed(prices, "price", "security_id", "price"))
-        .union(hashed(rates, "rate", "currency_id", "rate"))
+        held.select("date", "hash", F.lit(True).alias("held"))
+        .union(prices.select("date", _hash("price", "security_id", "price"), F.lit(False)))
+        .union(rates.select("date", _hash("rate", "currency_id", "rate"), F.lit(False)))
         .groupBy("date")
-        .agg(
-            F.sum(F.col("hash").cast("decimal(38,0)")).cast("string").alias("digest"),
-            F.max(F.col("kind") == "position").alias("held"),
-        )
+        .agg(F.sum("hash").cast("string").alias("digest"), F.max("held").alias("held"))
         .where("held").drop("held")
     )
 
@@ -74,16 +97,18 @@ def _valued_from(spark: SparkSession, out: str) -> dict[dt.date, tuple[int, str
     return {r.date: (r.last.refresh, r.last.digest) for r in newest.collect()}
 
 
-def refresh_valuation(spark: SparkSession, t, out: str, start, end, days_per_batch: int = 92) -> list[dt.date]:
+def refresh_valuation(
+    spark: SparkSession, t, out: str, start, end, days_per_batch: int = 92, held: DataFrame | None = None
+) -> list[dt.date]:
     """Bring the valuation stored at ``out`` up to date for a range; returns the dates written.
 
     Dates whose inputs are as they were keep their files, so a second refresh writes nothing.
     Digests are added after the valuation, so a run that stops in between is repeated. A date
     that has lost all its positions is marked and no longer read. One row for each calendar
-    day reaches the driver.
+    day reaches the driver. ``held`` can be given as for :func:`input_digests`.
     """
     before = _valued_from(spark, out)
-    now = {r.date: r.digest for r in input_digests(t, start, end).collect()}
+    now = {r.date: r.digest for r in input_digests(t, start, end, held).collect()}
     changed = sorted(d for d, digest in now.items() if before.get(d, (0, None))[1] != digest)
     first, last = (d if isinstance(d, dt.date) else dt.date.fromisoformat(d) for d in (start, end))
     gone = [d for d, (_, digest) in before.items() if digest is not None and first <= d <= last and d not in now]
@@ -91,9 +116,7 @@ def refresh_valuation(spark: SparkSession, t, out: str, start, end, days_per_bat
         write_by_date(
             spark,
             lambda lo, hi: ops.market_value(t, lo, hi, days=[d for d in changed if lo <= d <= hi]),
-            positions_dates=t.positions.where(
-                (F.col("source_id") == config.POSITION_SOURCE_DEFAULT) & F.col("date").isin(changed)
-            ).select("date"),
+            positions_dates=spark.createDataFrame([(d,) for d in changed], "date date"),
             out=out, start=first, end=last, days_per_batch=days_per_batch, resume=False,
         )
     if changed or gone:
@@ -124,8 +147,9 @@ def valuation_refresh(
     start, end = start or span.first, end or span.last
     known = known or dt.datetime.combine(dt.date.fromisoformat(str(end)), dt.time())
     out = out or f"{shared_dir(spark)}/valuation-{uuid.uuid4().hex}"
-    refresh_valuation(spark, TablesKnownAt(t, known), out, start, end)
-    affected = refresh_valuation(spark, t, out, start, end)
+    held = held_securities(t, start, end)  # the same positions at both times
+    refresh_valuation(spark, TablesKnownAt(t, known), out, start, end, held=held)
+    affected = refresh_valuation(spark, t, out, start, end, held=held)
     return stored_valuation(spark, out).where(F.col("date").isin(affected))
 
 

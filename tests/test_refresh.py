@@ -6,7 +6,14 @@ import os
 from compare import differences
 
 from fundlens.operators.valuation import market_value
-from fundlens.plans.refresh import TablesKnownAt, refresh_valuation, stored_valuation
+from fundlens.plans.refresh import (
+    TablesKnownAt,
+    held_securities,
+    input_digests,
+    refresh_valuation,
+    stored_valuation,
+)
+from fundlens.sources.tables import Tables
 
 DAYS = [dt.date(2022, 6, d) for d in (1, 2, 3, 6)]
 A, B = "US000001EQ00001", "MX000002EQ00001"
@@ -54,3 +61,42 @@ def test_only_affected_dates_are_written(spark, tables, tmp_path):
     assert refresh_valuation(spark, fewer, out, DAYS[0], DAYS[-1]) == [] and holds(fewer)
     more = _tables(tables, prices, rate=25.0)
     assert refresh_valuation(spark, more, out, DAYS[0], DAYS[-1]) == [DAYS[0]] and holds(more)
+
+
+def _odd_tables(tables):
+    """Repeated rows, missing values, prices that nobody holds, and a day with rates only."""
+    first, second, third = DAYS[:3]
+    loaded = dt.datetime(2022, 6, 1, 20)
+    return tables(
+        positions=[
+            (1, A, first, 4, 10.0), (1, A, first, 4, 10.0), (1, A, first, 4, 11.0), (2, A, first, 4, 10.0),
+            (1, A, first, 2, 7.0), (1, B, second, 4, None), (1, B, second, 4, None), (2, B, second, 4, 0.0),
+            (2, B, second, 4, -0.0), (1, None, second, 4, 3.0), (None, B, second, 4, 3.0), (1, A, None, 4, 3.0),
+        ],
+        prices=[
+            (A, first, 9, 6, 5.0, loaded), (A, first, 9, 6, 5.0, loaded), (B, first, 9, 6, 5.0, loaded),
+            (B, second, 9, 6, None, loaded), (None, second, 9, 6, 5.0, loaded), (A, third, 9, 6, 5.0, loaded),
+        ],
+        fx_rates=[(14, first, 20.0), (14, first, 20.0), (14, second, None), (None, second, 1.0), (14, third, 20.0)],
+    )
+
+
+def test_digests_stay_comparable_with_stored_ones(tables):
+    got = {r.date: r.digest for r in input_digests(_odd_tables(tables), DAYS[0], DAYS[-1]).collect()}
+    assert got == {DAYS[0]: "17089879993291505426", DAYS[1]: "-250461427074498258"}
+    assert input_digests(tables(), DAYS[0], DAYS[-1]).collect() == []
+
+
+def test_later_digests_do_not_read_the_positions_again(tables, spark, tmp_path, capsys):
+    given = _odd_tables(tables)
+    for name in ("positions", "prices", "fx_rates"):
+        getattr(given, name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    t = Tables(spark, str(tmp_path))
+    held = held_securities(t, DAYS[0], DAYS[-1])
+    assert held.count() == 3  # a security and day each, one of them without an id
+    digests = input_digests(t, DAYS[0], DAYS[-1], held)
+    capsys.readouterr()
+    digests.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "prices.parquet" in plan and "positions.parquet" not in plan
+    assert sorted(digests.collect()) == sorted(input_digests(given, DAYS[0], DAYS[-1]).collect())
